@@ -1,0 +1,50 @@
+"""Bounded-memory frequency summaries.
+
+Spark has built-in sketches for distinct counts (HyperLogLog++) and
+quantiles (Greenwald-Khanna), but none that names heavy hitters. This module
+adds a mergeable Misra-Gries summary computed per task with pandas over Arrow
+batches; the summaries are small DataFrames that ordinary aggregation merges.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+
+def _prune(counts: pd.Series, counters: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (k+1)-th largest count from every
+    counter and drop those that reach zero. Total undercount per item grows by
+    at most (items seen) / (k + 1) over the whole stream."""
+    if len(counts) <= counters:
+        return counts
+    cut = counts.nlargest(counters + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def misra_gries_summaries(df: DataFrame, column: str, counters: int) -> DataFrame:
+    """One summary per task: rows (item, count, seen).
+
+    ``count`` is the item's Misra-Gries counter; one extra row with a NULL item
+    carries ``seen``, the number of rows the task read. NULL items in the input
+    are not counted.
+    """
+
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            values = batch[column].dropna()
+            seen += len(values)
+            summary = _prune(summary.add(values.value_counts(), fill_value=0), counters)
+        out = pd.DataFrame({
+            "item": list(summary.index) + [None],
+            "count": [int(v) for v in summary.values] + [0],
+            "seen": [0] * len(summary) + [seen],
+        })
+        yield out
+
+    return df.select(column).mapInPandas(summarize, "item string, count long, seen long")
