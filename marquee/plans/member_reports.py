@@ -46,7 +46,7 @@ def enrich_users(members: DataFrame, lookup: DataFrame, run_date: dt.date) -> Da
 
 def read_header_csv(spark: SparkSession, path: str, **options) -> DataFrame:
     """A header CSV read with every column as a string (no schema inference)."""
-    return spark.read.options(header=True, inferSchema=False, **options).csv(path)
+    return spark.read.options(**{"header": True, "inferSchema": False, **options}).csv(path)
 
 
 def enrich_users_from_csv(spark: SparkSession, members_path: str, lookup_path: str,

@@ -66,7 +66,7 @@ def preview(df: DataFrame, rows: int = 20, show: bool = False) -> DataFrame:
 
 def read_delivery_csv(spark: SparkSession, paths, **options) -> DataFrame:
     """A catalog delivery read as header CSV, every column a string."""
-    return spark.read.options(header=True, inferSchema=False, **options).csv(paths)
+    return spark.read.options(**{"header": True, "inferSchema": False, **options}).csv(paths)
 
 
 @dataclass
