@@ -49,7 +49,7 @@ def is_catalog_csv(path: Column, folder: str = "catalog") -> Column:
     """A path under a folder named ``folder`` whose file name ends in .csv in
     any case and does not start with '_' or '.'."""
     name = file_name(path)
-    return (path.contains(f"/{folder}/") & name.rlike(CSV_NAME)
+    return (F.concat(F.lit("/"), path).contains(f"/{folder}/") & name.rlike(CSV_NAME)
             & ~name.startswith("_") & ~name.startswith("."))
 
 

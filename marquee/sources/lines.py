@@ -69,6 +69,8 @@ def read_lines(spark: SparkSession, paths: list[str], max_lines: int | None = No
         for batch in batches:
             for uri in batch["path"]:
                 lines = _read_file(uri, max_lines)
+                if not lines:
+                    continue
                 yield pd.DataFrame({"path": [uri] * len(lines),
                                     "line_no": list(range(1, len(lines) + 1)),
                                     "line": lines})
