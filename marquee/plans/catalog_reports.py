@@ -716,3 +716,45 @@ def approx_duration_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_top_countries_job(spark: SparkSession, base: str) -> DataFrame:
     return approx_top_countries(_titles(spark, base))
+
+
+# ---------------------------------------------------------------------------
+# The cumulative-mean report written in Spark SQL over a named view, for teams
+# that keep their reports as SQL text. Same result as running_avg_range.
+
+SPARK_SQL_RUNNING_AVG_RANGE = """
+WITH triples AS (
+  SELECT DISTINCT type, country, duration FROM {view}
+  WHERE country IS NOT NULL AND duration LIKE '%min%'),
+minutes AS (
+  SELECT type, country, duration,
+         CASE WHEN length(duration) = 7 THEN
+                CASE WHEN trim(substring(duration, 1, 4)) RLIKE '^[+-]?[0-9]+$'
+                     THEN try_cast(trim(substring(duration, 1, 4)) AS INT) END
+              WHEN length(duration) < 7 THEN
+                CASE WHEN trim(substring(duration, 1, 3)) RLIKE '^[+-]?[0-9]+$'
+                     THEN try_cast(trim(substring(duration, 1, 3)) AS INT) END
+              ELSE 0 END AS minutes
+  FROM triples
+  WHERE country NOT LIKE '%,%' AND country NOT LIKE '%"%'),
+means AS (
+  SELECT type, country,
+         CASE WHEN minutes IS NOT NULL THEN
+           CAST(avg(minutes) OVER (PARTITION BY country ORDER BY minutes ASC NULLS FIRST
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INT)
+         END AS mean
+  FROM minutes)
+SELECT type, country, max(mean) AS max_avg_duration, min(mean) AS min_avg_duration
+FROM means GROUP BY type, country
+"""
+
+
+def running_avg_range_sql(spark: SparkSession, titles: DataFrame,
+                          view: str = "catalog_titles") -> DataFrame:
+    """``running_avg_range`` through a temporary view and Spark SQL text."""
+    titles.createOrReplaceTempView(view)
+    return spark.sql(SPARK_SQL_RUNNING_AVG_RANGE.format(view=view))
+
+
+def running_avg_range_sql_job(spark: SparkSession, base: str) -> DataFrame:
+    return running_avg_range_sql(spark, _titles(spark, base))

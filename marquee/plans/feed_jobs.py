@@ -18,7 +18,8 @@ from marquee.functions.feed import (
     parse_feed_lines,
     payload_columns,
 )
-from marquee.sources.tables import read_table
+from marquee.plans.snapshot_jobs import snapshot_latest
+from marquee.sources.tables import SNAPSHOT_COLUMNS, read_table
 
 
 def _arrival(lines: DataFrame):
@@ -146,3 +147,40 @@ def feed_arrival_lag_quantiles_job(spark: SparkSession, base: str) -> DataFrame:
 
 def feed_schema_drift_job(spark: SparkSession, base: str) -> DataFrame:
     return feed_schema_drift(_feed(spark, base))
+
+
+def apply_feed_to_snapshot(snapshots: DataFrame, lines: DataFrame, new_day: int) -> DataFrame:
+    """The snapshot of ``new_day`` (yyyyMMdd): each show's latest snapshot
+    rows with the change feed applied as of the end of that day (UTC).
+
+    A show whose latest record updated before the cutoff is a delete is
+    dropped; an upsert replaces the show's values (genres become the
+    comma list in ``listed_in``; the feed carries no description, so the
+    snapshot's is kept) and adds shows the snapshot lacks; other shows carry
+    over unchanged. Every output row is dated ``new_day``.
+    """
+    day = F.to_date(F.lit(str(new_day)), "yyyyMMdd")
+    cutoff_micros = F.unix_date(F.date_add(day, 1)).cast("long") * F.lit(86_400_000_000)
+    base = snapshot_latest(snapshots.where(F.col("date_issued") <= new_day))
+    valid = parse_feed_lines(lines).where("valid").where(F.unix_micros("updated_at") < cutoff_micros)
+    order = F.struct("updated_at", "arrived_at", "path", "line_no")
+    payload = F.struct("op", *payload_columns())
+    latest = (valid.groupBy("show_id").agg(F.max_by(payload, order).alias("r"))
+              .select("show_id", "r.*"))
+    carried = base.join(latest.select("show_id"), "show_id", "left_anti").withColumn(
+        "date_issued", F.lit(new_day))
+    kept_text = base.groupBy("show_id").agg(F.max("description").alias("description"),
+                                            F.max("listed_in").alias("old_listed_in"))
+    upserts = (latest.where(F.col("op") == "upsert").join(kept_text, "show_id", "left")
+               .select(F.lit(new_day).alias("date_issued"), "show_id",
+                       F.col("type").alias("media_type"), "title", "country", "release_year",
+                       "duration",
+                       F.coalesce(F.when(F.col("genres").isNotNull(), F.concat_ws(", ", "genres")),
+                                  F.col("old_listed_in"))
+                       .alias("listed_in"),
+                       "description", "rating"))
+    return carried.select(*SNAPSHOT_COLUMNS).unionByName(upserts.select(*SNAPSHOT_COLUMNS))
+
+
+def feed_apply_to_snapshot_job(spark: SparkSession, base: str) -> DataFrame:
+    return apply_feed_to_snapshot(read_table(spark, base, "snapshots"), _feed(spark, base), 20240102)

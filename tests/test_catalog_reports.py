@@ -111,3 +111,11 @@ def test_top_countries_uses_a_group_limit(spark, data_root):
     df = cr.top_countries_per_type(titles)
     df._jdf.queryExecution().optimizedPlan()
     assert "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sql_text_report_matches_dataframe_report(spark, tables_dir, edge_titles):
+    titles = spark.read.parquet(f"{tables_dir}/titles.parquet")
+    assert canon(cr.running_avg_range_sql(spark, titles).collect()) == canon(
+        cr.running_avg_range(titles).collect())
+    assert canon(cr.running_avg_range_sql(spark, edge_titles).collect()) == canon(
+        cr.running_avg_range(edge_titles).collect())

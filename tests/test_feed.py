@@ -127,3 +127,32 @@ def test_feed_jobs_against_brute_force(spark, tables_dir):
             keys[tuple(sorted(o))] += 1
     got = {tuple(r.keys): r.lines for r in fj.feed_schema_drift(feed).collect()}
     assert got == dict(keys)
+
+
+def test_apply_feed_to_snapshot(spark):
+    from marquee.sources.tables import SNAPSHOT_SCHEMA
+
+    snaps = spark.createDataFrame([
+        (20240101, "a", "Movie", "A", "Spain", 2001, "90 min", "Dramas", "desc a", "PG"),
+        (20231231, "a", "Movie", "A0", "Spain", 2001, "90 min", "Dramas", "old a", "PG"),
+        (20240101, "b", "Movie", "B", "Peru", 2002, "80 min", "Comedies", "desc b", "R"),
+        (20240101, "c", "TV Show", "C", "Chile", 2003, "1 Season", "Docuseries", "desc c", "G"),
+    ], SNAPSHOT_SCHEMA)
+    # Made-up feed lines: an upsert of a, a delete of b, a new show d, and an
+    # upsert of c that lands after the cutoff day.
+    values = [
+        '{"show_id": "a", "op": "upsert", "updated_at": "2024-01-02T10:00:00Z", "type": "Movie", '
+        '"title": "A2", "country": "Spain", "duration": "95 min", "rating": "PG", '
+        '"release_year": 2001, "genres": ["Dramas", "Thrillers"]}',
+        '{"show_id": "b", "op": "delete", "updated_at": "2024-01-02 11:00:00"}',
+        '{"show_id": "d", "op": "upsert", "updated_at": "2024-01-02T12:00:00Z", "title": "D"}',
+        '{"show_id": "c", "op": "delete", "updated_at": "2024-01-03T00:00:00Z"}',
+    ]
+    lines = spark.createDataFrame([("f", i + 1, T0, v) for i, v in enumerate(values)], SCHEMA)
+    got = {r.show_id: r for r in fj.apply_feed_to_snapshot(snaps, lines, 20240102).collect()}
+    assert set(got) == {"a", "c", "d"}
+    assert all(r.date_issued == 20240102 for r in got.values())
+    assert (got["a"].title, got["a"].listed_in, got["a"].description) == (
+        "A2", "Dramas, Thrillers", "desc a")
+    assert got["c"].title == "C" and got["d"].title == "D" and got["d"].description is None
+    assert got["d"].listed_in is None
