@@ -94,13 +94,21 @@ def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str
         return LoadResult(run_date, True, preview=preview(source))
 
     day = int(run_date.strftime("%Y%m%d"))
+    result = LoadResult(run_date, False, partitions=[day])
+    current = None
     if table_exists(spark, target_path):
-        target = read_partitioned(spark, target_path, SNAPSHOT_COLUMNS).where(
+        current = read_partitioned(spark, target_path, SNAPSHOT_COLUMNS).where(
             F.col("date_issued") == day)
-    else:
-        target = spark.createDataFrame([], source.schema)
-    plan = plan_upsert(target, source, SNAPSHOT_KEY)
-    result = LoadResult(run_date, False, partitions=[day])
+        if current.limit(1).count() == 0:
+            current = None
+    if current is None:
+        # The run day holds no rows yet: every source row is an insert, no
+        # conflict is possible and nothing of the table is read, so the new
+        # partition is written straight into the table (it appears at commit).
+        (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date_issued").parquet(target_path))
+        return result
+    plan = plan_upsert(current, source, SNAPSHOT_KEY)
     if quarantine_path is None:
         ensure_no_conflicts(plan, SNAPSHOT_KEY)
     else:
