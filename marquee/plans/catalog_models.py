@@ -48,7 +48,7 @@ def type_pipeline(features: int = 1 << 12) -> Pipeline:
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\s+"),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=features),
-        LogisticRegression(maxIter=50, regParam=1e-3, featuresCol="features", labelCol="label"),
+        LogisticRegression(maxIter=20, regParam=1e-3, featuresCol="features", labelCol="label"),
     ])
 
 
@@ -98,6 +98,10 @@ def _movie_rows(titles: DataFrame) -> DataFrame:
                     F.coalesce(strip_whitespace("country"), F.lit("")).alias("country")))
 
 
+# Keys the running-time model may condition on; none means the overall median.
+CANDIDATE_KEYS = (["genre"], ["rating"], ["country"], ["genre", "rating"])
+
+
 def _median(col: str) -> F.Column:
     return F.percentile_approx(col, 0.5, 10000).cast("double")
 
@@ -134,12 +138,18 @@ def train_duration_imputer(titles: DataFrame, held_out: float = 0.2, seed: int =
     train, test = labelled.randomSplit([1 - held_out, held_out], seed)
     fit, valid = train.randomSplit([0.8, 0.2], seed + 1)
     overall_fit = float(fit.agg(_median("minutes")).first()[0])
-    best_key: list[str] = []
-    best = _mae(_predict(valid, [], None, overall_fit))
-    for key in (["genre"], ["rating"], ["country"], ["genre", "rating"]):
-        err = _mae(_predict(valid, key, _fit_medians(fit, key, min_rows), overall_fit))
-        if err < best:
-            best, best_key = err, key
+    # Score every candidate key on the validation rows in one job.
+    scored_keys = [_predict(valid, [], None, overall_fit).withColumn("key", F.lit(""))]
+    for key in CANDIDATE_KEYS:
+        scored_keys.append(_predict(valid, key, _fit_medians(fit, key, min_rows), overall_fit)
+                           .withColumn("key", F.lit(",".join(key))))
+    errors = scored_keys[0].select("key", "pred", "minutes")
+    for part in scored_keys[1:]:
+        errors = errors.unionByName(part.select("key", "pred", "minutes"))
+    by_key = {r.key: r.mae for r in errors.groupBy("key").agg(
+        F.avg(F.abs(F.col("pred") - F.col("minutes"))).alias("mae")).collect()}
+    best_name = min(by_key, key=lambda k: (by_key[k], k != ""))
+    best_key = best_name.split(",") if best_name else []
     overall = float(train.agg(_median("minutes")).first()[0])
     medians = _fit_medians(train, best_key, min_rows) if best_key else None
     scored = _predict(test, best_key, medians, overall)

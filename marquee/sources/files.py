@@ -147,19 +147,25 @@ def named_extract(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str,
     its first dot). A later input with the same name replaces an earlier one;
     an unreadable input is logged and skipped.
 
-    A file whose name starts with '_' or '.' is invisible to Spark's file
-    sources, so it is read line by line instead (one record per line).
+    The header lines of all inputs are read in one distributed pass and turned
+    into explicit string schemas, so defining the datasets starts no job per
+    file. A file whose name starts with '_' or '.' is invisible to Spark's
+    file sources, so it is read line by line instead (one record per line).
     """
+    heads = {r.path: r.line for r in read_lines(spark, paths, max_lines=1).collect()}
     datasets: dict[str, tuple[str, DataFrame]] = {}
     for path in paths:
         name = path.rstrip("/").split("/")[-1].split(".")[0]
+        header = heads.get(path)
         try:
+            if header is None:
+                raise FileNotFoundError(f"no readable header line in {path}")
+            columns = header.split(",")
             if _is_hidden(path):
-                head = read_lines(spark, [path], max_lines=1).collect()
-                header = head[0].line.split(",") if head else []
-                df = csv_from_lines(read_lines(spark, [path]), header)
+                df = csv_from_lines(read_lines(spark, [path]), columns)
             else:
-                df = read_csv(spark, path)
+                schema = StructType([StructField(c, StringType()) for c in columns])
+                df = spark.read.schema(schema).options(header=True).csv(path)
         except Exception as exc:  # a missing or unreadable input is skipped
             log.warning("skipping unreadable input %s: %s", path, exc)
             continue

@@ -68,7 +68,10 @@ def read_lines(spark: SparkSession, paths: list[str], max_lines: int | None = No
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for uri in batch["path"]:
-                lines = _read_file(uri, max_lines)
+                try:
+                    lines = _read_file(uri, max_lines)
+                except (FileNotFoundError, IsADirectoryError):
+                    continue  # a missing input gives no lines; callers decide
                 if not lines:
                     continue
                 yield pd.DataFrame({"path": [uri] * len(lines),
