@@ -68,15 +68,17 @@ def plan_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> Upsert
 
     conflict = (F.col("target_rows") >= 1) & (F.col("source_rows") >= 2)
     kept_target = t_keyed.where((F.col("source_rows") == 0) | conflict).select(*columns)
-    inserted = s_keyed.where(F.col("target_rows") == 0).select(*columns)
-    # A target key held by several target rows is replaced in each of them.
-    replacing = (
-        s_keyed.where((F.col("target_rows") >= 1) & (F.col("source_rows") == 1))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("target_rows").cast("int"))))
-        .select(*columns)
-    )
+    # One pass over the source side: a row matching no target key is
+    # inserted once; a row that is its key's only source row replaces each
+    # target row of that key (a key held by several target rows is replaced
+    # in each of them); conflicting rows give no row here.
+    copies = (F.when(F.col("target_rows") == 0, F.lit(1))
+              .when(F.col("source_rows") == 1, F.col("target_rows"))
+              .otherwise(F.lit(0))).cast("int")
+    from_source = (s_keyed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
+                   .select(*columns))
     merged = (
-        kept_target.unionByName(inserted).unionByName(replacing)
+        kept_target.unionByName(from_source)
         .unionByName(target.where(~present)).unionByName(source.where(~present))
     )
     conflicts = s_keyed.where(conflict).select(*columns, "target_rows", "source_rows")
