@@ -119,3 +119,15 @@ def test_sql_text_report_matches_dataframe_report(spark, tables_dir, edge_titles
         cr.running_avg_range(titles).collect())
     assert canon(cr.running_avg_range_sql(spark, edge_titles).collect()) == canon(
         cr.running_avg_range(edge_titles).collect())
+
+
+def test_added_date_accepts_only_real_calendar_dates(spark):
+    from pyspark.sql import functions as F
+
+    cases = [("February 30, 2023", None), ("february 28, 2023", "2023-02-28"),
+             (" March 4, 2019 ", "2019-03-04"), ("March 04, 2019", "2019-03-04"),
+             ("Mar 4, 2019", None), ("March 4,2019", None), ("March 123, 2019", None),
+             ("February 29, 2024", "2024-02-29"), ("February 29, 2023", None), (None, None)]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "s string")
+    got = [r[0] for r in df.select(cr.added_date(F.col("s")).cast("string")).collect()]
+    assert got == [w for _, w in cases]
