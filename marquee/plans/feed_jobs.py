@@ -19,6 +19,7 @@ from marquee.functions.feed import (
     payload_columns,
 )
 from marquee.plans.snapshot_jobs import snapshot_latest
+from marquee.session import new_run_dir
 from marquee.sources.tables import SNAPSHOT_COLUMNS, read_table
 
 
@@ -126,7 +127,7 @@ def _feed(spark, base):
 
 
 def feed_parse_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
-    return feed_parse_quarantine(_feed(spark, base))
+    return split_feed(spark, _feed(spark, base), new_run_dir(spark, "feed-validation"))
 
 
 def feed_latest_state_job(spark: SparkSession, base: str) -> DataFrame:

@@ -138,6 +138,22 @@ def header_mismatches(spark: SparkSession, root: str, paths: list[str],
             .where(~F.coalesce(F.col("header") == expected, F.lit(False))))
 
 
+def load_checked_catalog(spark: SparkSession, root: str, paths: list[str],
+                         expected: str = CATALOG_HEADER) -> tuple[DataFrame, DataFrame]:
+    """Read the catalog files under ``root`` whose header is the expected one
+    (multi-line CSV, all strings, with each row's source file) and set the
+    others aside. Returns (rows, quarantined files with their headers)."""
+    bad = header_mismatches(spark, root, paths, expected)
+    rejected = {r.path for r in bad.select("path").collect()}
+    good = [f"{root.rstrip('/')}/{p}" for p in paths if p not in rejected and not _is_hidden(p)]
+    if not good:
+        raise FileNotFoundError(f"no catalog file under {root} has the expected header")
+    rows = read_csv(spark, good, multiline=True, enforceSchema=False)
+    rows = rows.select(*rows.columns, relative_path(F.col("_metadata.file_path"), root)
+                       .alias("source_file"))
+    return rows, bad
+
+
 def _is_hidden(path: str) -> bool:
     return path.rstrip("/").split("/")[-1].startswith(("_", "."))
 

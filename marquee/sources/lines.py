@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 LINES_SCHEMA = "path string, line_no long, line string"
 
 
-def _open(uri: str):
+def filesystem_for(uri: str):
+    """(pyarrow filesystem, path) for a local path, ``file:`` URI or any URI
+    pyarrow understands (HDFS, object stores)."""
     from pyarrow import fs
 
     if uri.startswith("file:"):
@@ -42,7 +44,7 @@ def _head(stream, max_lines: int, chunk: int = 1 << 16) -> bytes:
 
 
 def _read_file(uri: str, max_lines: int | None) -> list[str]:
-    filesystem, path = _open(uri)
+    filesystem, path = filesystem_for(uri)
     with filesystem.open_input_stream(path) as f:
         data = f.read() if max_lines is None else _head(f, max_lines)
     text = data.decode("utf-8", errors="replace")

@@ -156,3 +156,15 @@ def test_apply_feed_to_snapshot(spark):
         "A2", "Dramas, Thrillers", "desc a")
     assert got["c"].title == "C" and got["d"].title == "D" and got["d"].description is None
     assert got["d"].listed_in is None
+
+
+def test_split_feed_writes_quarantine_and_typed_records(spark, lines):
+    from marquee.session import new_run_dir
+
+    out = new_run_dir(spark, "test-feed-split")
+    quarantine = fj.split_feed(spark, lines, out)
+    assert quarantine.count() == 7
+    records = spark.read.parquet(f"{out}/records")
+    assert records.count() == 5
+    assert dict(records.dtypes)["updated_at"] == "timestamp"
+    assert dict(records.dtypes)["genres"] == "array<string>"

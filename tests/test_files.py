@@ -99,3 +99,10 @@ def test_json_keeps_corrupt_lines(spark):
     assert rows[0]._corrupt_record == '{"show_id": "s2", "op' and rows[0].show_id is None
     assert rows[1].release_year == "2019" and rows[1].extra.score == "7.5"
     assert len(rows) == 2
+
+
+def test_checked_load_sets_bad_headers_aside(spark, tree):
+    paths = ["catalog/a.csv", "legacy/old.csv", "catalog/sub/B.CSV"]
+    rows, bad = fs.load_checked_catalog(spark, tree, paths)
+    assert [r.path for r in bad.collect()] == ["legacy/old.csv"]
+    assert sorted({r.source_file for r in rows.collect()}) == ["catalog/a.csv", "catalog/sub/B.CSV"]
