@@ -204,20 +204,30 @@ def dataset_report(spark: SparkSession, datasets: dict[str, tuple[str, DataFrame
 
 def land_dataset(spark: SparkSession, manifest: DataFrame, root: str, dest: str,
                  manifest_only: bool = False) -> DataFrame:
-    """Land each stem's files as one Parquet table ``dest/<stem>``.
+    """Land each stem's files as one Parquet table ``dest/stem=<stem>``.
 
     The manifest (path relative to ``root``, stem, length, modified) is
-    returned either way; with ``manifest_only`` nothing is written. Source
-    files are only read, never moved.
+    returned either way; with ``manifest_only`` nothing is written. The
+    header lines of all files are read in one distributed pass; files that
+    share a header are then read by one scan and written by one job,
+    partitioned by stem, so the number of jobs follows the number of
+    distinct layouts, not the number of files. Source files are only read,
+    never moved.
     """
     if manifest_only:
         return manifest
-    groups: dict[str, list[str]] = {}
-    for r in manifest.select("stem", "path").collect():
-        groups.setdefault(r.stem, []).append(f"{root.rstrip('/')}/{r.path}")
-    for stem, files in sorted(groups.items()):
-        read_csv(spark, sorted(files), multiline=True, enforceSchema=False).write.mode(
-            "errorifexists").parquet(f"{dest.rstrip('/')}/{stem}")
+    prefix = f"{root.rstrip('/')}/"
+    files = [prefix + r.path for r in manifest.select("path").collect()]
+    heads = {r.path: r.line for r in read_lines(spark, files, max_lines=1).collect()}
+    layouts: dict[str, list[str]] = {}
+    for f in sorted(files):
+        if f in heads:
+            layouts.setdefault(heads[f], []).append(f)
+    for group in layouts.values():
+        df = read_csv(spark, group, multiline=True, enforceSchema=False)
+        stem = F.substring_index(file_name(F.col("_metadata.file_path")), ".", 1)
+        (df.select(*df.columns, stem.alias("stem")).write.mode("append")
+         .partitionBy("stem").parquet(dest))
     return manifest
 
 

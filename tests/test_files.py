@@ -78,8 +78,8 @@ def test_land_dataset_writes_one_table_per_stem(spark, tree):
     fs.land_dataset(spark, manifest, tree, dest, manifest_only=True)
     assert not os.path.exists(local_path(dest))
     fs.land_dataset(spark, manifest, tree, dest)
-    assert spark.read.parquet(f"{dest}/a").count() == 1
-    assert spark.read.parquet(f"{dest}/B").count() == 3
+    assert spark.read.parquet(f"{dest}/stem=a").count() == 1
+    assert spark.read.parquet(f"{dest}/stem=B").count() == 3
     assert os.path.exists(os.path.join(local_path(tree), "catalog/a.csv"))
 
 
