@@ -108,6 +108,13 @@ def split_list(c: Column | str) -> Column:
     return F.array_distinct(F.filter(pieces, lambda p: p != ""))
 
 
+def row_digest(*cols: Column | str) -> Column:
+    """SHA-256 of the JSON form of the given columns: equal for rows with
+    equal values (NULL equal to NULL), and a 32-byte stand-in for wide rows
+    in groupings, so shuffles carry the digest instead of the text."""
+    return F.sha2(F.to_json(F.struct(*[_col(c) for c in cols])), 256)
+
+
 # A lower-case version-4 UUID: 8-4-4-4-12 hex digits, version digit 4 and
 # variant digit 8, 9, a or b.
 UUID_V4_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"

@@ -28,6 +28,7 @@ from marquee.functions.columns import (
     is_blank,
     percent_half_up,
     reads_as_int,
+    row_digest,
     running_minutes,
     split_list,
 )
@@ -511,9 +512,12 @@ def catalog_show_revisions(titles: DataFrame) -> DataFrame:
 
     Two aggregations instead of a distinct count over many columns: the first
     collapses identical versions (NULL equal to NULL), the second counts them.
+    A version is identified by a digest of its values, so the shuffle carries
+    32 bytes per row instead of the long text columns.
     """
-    value_cols = [c for c in titles.columns if c != "source_file"]
-    versions = titles.groupBy(*value_cols).agg(F.count(F.lit(1)).alias("n"))
+    value_cols = [c for c in titles.columns if c not in ("source_file", "show_id")]
+    versions = titles.groupBy("show_id", row_digest(*value_cols).alias("version")).agg(
+        F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("show_id").agg(
             F.count(F.lit(1)).alias("versions"), F.sum("n").alias("rows"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import int_in_text, run_date_int
+from marquee.functions.columns import int_in_text, row_digest, run_date_int
 from marquee.operators.upsert import (
     UpsertConflictError,
     ensure_no_conflicts,
@@ -221,7 +221,7 @@ def snapshot_day_diff(snapshots: DataFrame, old_day: int, new_day: int) -> DataF
     equal when both days hold the same number of tuples and all are shared.
     """
     s = _non_null_show(snapshots).where(F.col("date_issued").isin(old_day, new_day))
-    tuples = s.groupBy("show_id", *SNAPSHOT_VALUE_COLUMNS).agg(
+    tuples = s.groupBy("show_id", row_digest(*SNAPSHOT_VALUE_COLUMNS).alias("t")).agg(
         F.max((F.col("date_issued") == old_day).cast("int")).alias("in_old"),
         F.max((F.col("date_issued") == new_day).cast("int")).alias("in_new"))
     per_show = tuples.groupBy("show_id").agg(
