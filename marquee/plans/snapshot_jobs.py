@@ -137,6 +137,24 @@ WHERE s.source_rows >= 2
 """
 
 
+KEYED_UPSERT_SQL = """
+WITH s AS (SELECT 20240101 AS date_issued, show_id, type AS media_type, title, country,
+                  CASE WHEN regexp_full_match(trim(release_year), '[+-]?[0-9]+')
+                       THEN TRY_CAST(trim(release_year) AS INTEGER) END AS release_year,
+                  duration, listed_in, description, rating FROM titles),
+sc AS (SELECT show_id, date_issued, count(*) AS n FROM s WHERE show_id IS NOT NULL GROUP BY ALL),
+tc AS (SELECT show_id, date_issued, count(*) AS n FROM snapshots WHERE show_id IS NOT NULL
+       GROUP BY ALL),
+kept AS (SELECT t.* FROM snapshots t LEFT JOIN sc USING (show_id, date_issued)
+         WHERE t.show_id IS NULL OR sc.n IS NULL OR sc.n >= 2),
+ins AS (SELECT s.* FROM s LEFT JOIN tc USING (show_id, date_issued)
+        WHERE s.show_id IS NULL OR tc.n IS NULL),
+rep AS (SELECT s.* FROM s JOIN sc USING (show_id, date_issued)
+        JOIN snapshots t USING (show_id, date_issued) WHERE sc.n = 1)
+SELECT * FROM kept UNION ALL SELECT * FROM ins UNION ALL SELECT * FROM rep
+"""
+
+
 @dataclass
 class BackfillResult:
     loaded: list[dt.date]
@@ -340,6 +358,14 @@ def snapshot_dry_run_job(spark: SparkSession, base: str) -> DataFrame:
     return result.preview
 
 
+def keyed_upsert_job(spark: SparkSession, base: str) -> DataFrame:
+    """The snapshot table with the normalised day merged in, computed without
+    writing; source rows of conflicting keys are left out (see
+    ``plan_upsert``)."""
+    source = normalize_catalog(_titles(spark, base), RUN_DATE)
+    return plan_upsert(_snapshots(spark, base), source, SNAPSHOT_KEY).merged
+
+
 def upsert_conflicts_job(spark: SparkSession, base: str) -> DataFrame:
     return upsert_conflicts(normalize_catalog(_titles(spark, base), RUN_DATE),
                             _snapshots(spark, base))
