@@ -17,6 +17,7 @@ from marquee.functions.feed import (
     epoch_micros,
     parse_feed_lines,
     payload_columns,
+    utc_date,
 )
 from marquee.plans.snapshot_jobs import snapshot_latest
 from marquee.session import new_run_dir
@@ -91,7 +92,7 @@ def feed_arrival_lag_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataF
     arrival day, from mergeable quantile summaries."""
     parsed = parse_feed_lines(lines).where("valid")
     lag = (_lag_micros(parsed, _arrival(lines)) / F.lit(1_000_000.0)).alias("lag")
-    day = F.to_date(as_instant(F.col("arrived_at"), _arrival(lines))).alias("arrival_date")
+    day = utc_date(F.col("arrived_at"), _arrival(lines)).alias("arrival_date")
     q = F.percentile_approx("lag", [0.5, 0.95], accuracy)
     return (parsed.select(day, lag).groupBy("arrival_date")
             .agg(F.count(F.lit(1)).alias("records"), q.alias("q"))

@@ -168,3 +168,19 @@ def test_split_feed_writes_quarantine_and_typed_records(spark, lines):
     assert records.count() == 5
     assert dict(records.dtypes)["updated_at"] == "timestamp"
     assert dict(records.dtypes)["genres"] == "array<string>"
+
+
+def test_feed_reports_do_not_depend_on_the_session_time_zone(spark, data_root):
+    feed = spark.read.parquet(f"{data_root}/sf0.01/title_feed.parquet")
+
+    def snapshot():
+        lags = sorted(tuple(r) for r in fj.feed_arrival_lag_quantiles(feed).collect())
+        late = sorted(tuple(r) for r in fj.feed_late_records(feed).collect())
+        return lags, late
+
+    utc = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
