@@ -3,7 +3,10 @@
 Two ids are linked when they share a key. Each round gives every key the
 smallest label among its ids, then every id the smallest label among its
 keys; labels start as the ids themselves, so at convergence each id carries
-the smallest id of its component. Both steps are hash aggregations combined
+the smallest id of its component. A label is itself an id of the same
+component, so each round also lets an id take its label's label (pointer
+jumping), which shortens long chains in a logarithmic number of rounds
+rather than one round per link. The steps are hash aggregations combined
 map-side, so a key shared by a large share of the ids costs one partial row
 per task. Labels are checkpointed each round to keep the plan short, and a
 round ends with one count of the ids whose label changed.
@@ -22,10 +25,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
     for _ in range(max_rounds):
         key_min = (edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label")))
-        fresh = (edges.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("new"))
-                 .join(labels, "id")
-                 .select("id", F.least("label", "new").alias("label"),
-                         (F.col("new") < F.col("label")).alias("changed"))
+        hop = (edges.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("new"))
+               .join(labels, "id")
+               .select("id", "label", F.least("label", "new").alias("hop")))
+        parent = labels.select(F.col("id").alias("hop"), F.col("label").alias("hop_label"))
+        fresh = (hop.join(parent, "hop", "left")
+                 .select("id", F.least("hop", F.coalesce("hop_label", "hop")).alias("next"), "label")
+                 .select("id", F.col("next").alias("label"),
+                         (F.col("next") < F.col("label")).alias("changed"))
                  .checkpoint())
         changed = fresh.where("changed").count()
         labels = fresh.select("id", "label")
