@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 # An optional sign followed by decimal digits, nothing else.
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
-# Java regex for "only white space", Unicode-aware.
-_BLANK_TEXT = r"(?U)^\s*$"
+# The characters Python's str.strip() and str.split() treat as white space,
+# as a Java regex class: ASCII white space, U+001C-U+001F, U+0085, U+00A0,
+# U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITESPACE_CLASS = (r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+                    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+
+_BLANK_TEXT = f"^{WHITESPACE_CLASS}*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,7 +33,7 @@ def strip_spaces(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Text with leading and trailing white space (tabs, line breaks too) removed."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
 
 def is_blank(c: Column | str) -> Column:

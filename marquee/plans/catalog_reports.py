@@ -31,6 +31,7 @@ from marquee.functions.columns import (
     row_digest,
     running_minutes,
     split_list,
+    strip_whitespace,
 )
 from marquee.sources.tables import read_table
 
@@ -383,7 +384,7 @@ MONTH_NAMES = [
 def added_date(c) -> "F.Column":
     """Parse 'Month D, YYYY' text (month name in any case, surrounding white
     space ignored) to a date; text that is not a real calendar date is NULL."""
-    text = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    text = strip_whitespace(c)
     pattern = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]),
                              F.lower(F.regexp_extract(text, pattern, 1)))

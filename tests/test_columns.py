@@ -61,3 +61,15 @@ def test_percent_half_up_matches_exact_fractions(spark, pairs):
         hundredths = Fraction(p * 10000, w) + Fraction(1, 2)
         want.append((hundredths.numerator // hundredths.denominator) / 100)
     assert got == want
+
+
+def test_whitespace_matches_python(spark):
+    from marquee.functions.columns import is_blank, strip_whitespace
+
+    # Every code point Python treats as white space, plus a few that it does not.
+    spaces = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+    texts = [spaces, "", " x ", spaces + "a b" + spaces, "​", "\x1c\x1dz"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(strip_whitespace("t").alias("s"), is_blank("t").alias("b")).collect()
+    assert [r.s for r in got] == [t.strip() for t in texts]
+    assert [r.b for r in got] == [t.strip() == "" for t in texts]
