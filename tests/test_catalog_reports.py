@@ -131,3 +131,37 @@ def test_added_date_accepts_only_real_calendar_dates(spark):
     df = spark.createDataFrame([(c,) for c, _ in cases], "s string")
     got = [r[0] for r in df.select(cr.added_date(F.col("s")).cast("string")).collect()]
     assert got == [w for _, w in cases]
+
+
+def test_profile_and_monthly_additions_against_brute_force(spark, tables_dir):
+    import calendar
+    import collections
+    import datetime as dt
+    import re
+
+    titles = spark.read.parquet(f"{tables_dir}/titles.parquet")
+    rows = titles.collect()
+    want = {}
+    for c in titles.columns:
+        values = [r[c] for r in rows]
+        want[c] = (len(values), sum(v is None for v in values),
+                   sum(v is not None and v.strip() == "" for v in values),
+                   len({v for v in values if v is not None}))
+    got = {r.column_name: (r.rows, r.nulls, r.blanks, r.distinct_values)
+           for r in cr.catalog_profile(titles).collect()}
+    assert got == want
+
+    months = {m.lower(): i for i, m in enumerate(calendar.month_name) if m}
+    pattern = re.compile(r"([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})")
+    counts = collections.Counter()
+    for r in rows:
+        m = pattern.fullmatch((r.date_added or "").strip())
+        if not m or m.group(1).lower() not in months:
+            continue
+        try:
+            day = dt.date(int(m.group(3)), months[m.group(1).lower()], int(m.group(2)))
+        except ValueError:
+            continue
+        counts[(day.replace(day=1), r.type)] += 1
+    got = {(r.month, r.type): r.titles for r in cr.shows_added_per_month(titles).collect()}
+    assert got == dict(counts)

@@ -184,3 +184,21 @@ def test_feed_reports_do_not_depend_on_the_session_time_zone(spark, data_root):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_arrival_lag_quantiles_rank_error(spark, tables_dir):
+    feed = spark.read.parquet(f"{tables_dir}/title_feed.parquet")
+    lags = collections.defaultdict(list)
+    for r in feed.collect():
+        reason, rec = _classify(r.value)
+        if reason is None:
+            lags[r.arrived_at.date()].append((r.arrived_at - rec[1]).total_seconds())
+    got = fj.feed_arrival_lag_quantiles(feed).collect()
+    assert {r.arrival_date for r in got} == set(lags)
+    for r in got:
+        values = sorted(lags[r.arrival_date])
+        n = len(values)
+        assert r.records == n
+        for v, q in ((r.p50_lag, 0.5), (r.p95_lag, 0.95)):
+            ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
