@@ -495,7 +495,9 @@ def catalog_profile(titles: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, blank values and distinct non-NULL values.
 
     The table is unpivoted to (column_name, value) once, so one scan and one
-    aggregation profile every column.
+    aggregation profile every column. Distinct values are counted by their
+    SHA-256 digests, so the shuffle carries 32 bytes per value instead of
+    long texts such as descriptions.
     """
     cols = titles.columns
     long = titles.unpivot([], cols, "column_name", "value")
@@ -504,7 +506,7 @@ def catalog_profile(titles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(v.isNull()).alias("nulls"),
         F.count_if(is_blank(v)).alias("blanks"),
-        F.countDistinct(v).alias("distinct_values"),
+        F.countDistinct(F.sha2(v, 256)).alias("distinct_values"),
     )
 
 
