@@ -211,8 +211,9 @@ def land_dataset(spark: SparkSession, manifest: DataFrame, root: str, dest: str,
     header lines of all files are read in one distributed pass; files that
     share a header are then read by one scan and written by one job,
     partitioned by stem, so the number of jobs follows the number of
-    distinct layouts, not the number of files. Source files are only read,
-    never moved.
+    distinct layouts, not the number of files. Landing again replaces the
+    stems it lands and leaves other stems as they are. Source files are only
+    read, never moved.
     """
     if manifest_only:
         return manifest
@@ -226,8 +227,8 @@ def land_dataset(spark: SparkSession, manifest: DataFrame, root: str, dest: str,
     for group in layouts.values():
         df = read_csv(spark, group, multiline=True, enforceSchema=False)
         stem = F.substring_index(file_name(F.col("_metadata.file_path")), ".", 1)
-        (df.select(*df.columns, stem.alias("stem")).write.mode("append")
-         .partitionBy("stem").parquet(dest))
+        (df.select(*df.columns, stem.alias("stem")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("stem").parquet(dest))
     return manifest
 
 
