@@ -113,7 +113,8 @@ def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str
         ensure_no_conflicts(plan, SNAPSHOT_KEY)
     else:
         (plan.conflicts.withColumn("reason", F.lit("several_source_rows_for_target_key"))
-         .write.mode("append").parquet(quarantine_path))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date_issued").parquet(quarantine_path))
         result.quarantined = spark.read.parquet(quarantine_path)
     replace_partitions(spark, plan.merged, target_path, "date_issued")
     return result
@@ -163,32 +164,50 @@ class BackfillResult:
     error: str | None = None
 
 
-def _marker(target_path: str, day: dt.date) -> str:
-    return f"{target_path.rstrip('/')}/_backfill/{day.strftime('%Y%m%d')}"
+def _marker(target_path: str, day: dt.date, stage: str) -> str:
+    return f"{target_path.rstrip('/')}/_backfill/{day.strftime('%Y%m%d')}/{stage}"
+
+
+def _day_present(spark: SparkSession, target_path: str, day: dt.date) -> bool:
+    if not table_exists(spark, target_path):
+        return False
+    stamp = int(day.strftime("%Y%m%d"))
+    return spark.read.parquet(target_path).where(F.col("date_issued") == stamp).limit(1).count() > 0
 
 
 def backfill(spark: SparkSession, delivery: DataFrame, target_path: str,
              run_days: list[dt.date]) -> BackfillResult:
     """Load the same delivery as the snapshot of each run day, in date order.
 
-    After a day commits, a small marker table records it; a rerun skips the
-    days already marked, so a stopped backfill resumes at the first day not
-    yet written. A conflict on a day stops the backfill, leaving the table as
+    Each day leaves two small marker tables: ``started`` (recording whether
+    the day's partition existed before the load) and ``done``. A rerun skips
+    done days; a day that started on an empty partition and whose partition
+    now exists had committed before the stop, so it is marked done without
+    loading it twice. A stopped backfill thus resumes at the first day not yet
+    written. A conflict on a day stops the backfill, leaving the table as
     after the previous day.
     """
     result = BackfillResult(loaded=[], skipped=[])
     for day in sorted(run_days):
-        if table_exists(spark, _marker(target_path, day)):
+        if table_exists(spark, _marker(target_path, day, "done")):
             result.skipped.append(day)
             continue
-        try:
-            load_snapshot_day(spark, delivery, target_path, day)
-        except UpsertConflictError as exc:
-            log.error("backfill stopped at %s: %s", day, exc)
-            result.stopped_at, result.error = day, str(exc)
-            break
+        started = _marker(target_path, day, "started")
+        if table_exists(spark, started):
+            existed = spark.read.parquet(started).first().existed
+        else:
+            existed = _day_present(spark, target_path, day)
+            spark.createDataFrame([(existed,)], "existed boolean").write.parquet(started)
+        committed = not existed and _day_present(spark, target_path, day)
+        if not committed:
+            try:
+                load_snapshot_day(spark, delivery, target_path, day)
+            except UpsertConflictError as exc:
+                log.error("backfill stopped at %s: %s", day, exc)
+                result.stopped_at, result.error = day, str(exc)
+                break
         spark.createDataFrame([(day.isoformat(),)], "run_day string").write.parquet(
-            _marker(target_path, day))
+            _marker(target_path, day, "done"))
         result.loaded.append(day)
     return result
 

@@ -170,3 +170,18 @@ def test_day_diff_against_brute_force(spark, tables_dir):
             want.add((s, "changed"))
     snaps = spark.read.parquet(f"{tables_dir}/snapshots.parquet")
     assert {tuple(r) for r in sj.snapshot_day_diff(snaps, 20231231, 20240101).collect()} == want
+
+
+def test_backfill_does_not_reload_a_committed_day(spark):
+    target = _write_target(spark, [_snap(20240101, "a", "old")])
+    # Two delivery rows share a show: loading the same day twice would conflict.
+    delivery = _catalog(spark, [("a", "x"), ("a", "y")])
+    day = dt.date(2024, 1, 2)
+    sj.backfill(spark, delivery, target, [day])
+    # Simulate a stop after the load committed but before the day was marked done.
+    from marquee.sinks.partitioned import remove_own_folder
+    remove_own_folder(f"{target}/_backfill/20240102/done")
+    again = sj.backfill(spark, delivery, target, [day])
+    assert again.stopped_at is None and again.loaded == [day]
+    got = sorted(r.title for r in read_partitioned(spark, target, SNAPSHOT_COLUMNS).collect())
+    assert got == ["old", "x", "y"]
