@@ -250,17 +250,20 @@ JOIN (SELECT show_id, max(date_issued) AS d FROM snapshots
 """
 
 
-def snapshot_day_diff(snapshots: DataFrame, old_day: int, new_day: int) -> DataFrame:
-    """Shows added, removed or changed between two days, comparing each show's
-    set of distinct value tuples (NULL equal to NULL).
-
-    Grouping on the full tuple treats NULLs as equal; per show, the sets are
-    equal when both days hold the same number of tuples and all are shared.
+def value_set_changes(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Per show, compare its set of distinct value tuples in two row sets
+    (NULL equal to NULL): 'added' when only the new set is non-empty,
+    'removed' when only the old one is, 'changed' when both are and differ.
+
+    Grouping on a digest of the tuple treats NULLs as equal and keeps the
+    shuffle narrow; per show the sets are equal when both hold the same number
+    of tuples and all are shared.
     """
-    s = _non_null_show(snapshots).where(F.col("date_issued").isin(old_day, new_day))
-    tuples = s.groupBy("show_id", row_digest(*SNAPSHOT_VALUE_COLUMNS).alias("t")).agg(
-        F.max((F.col("date_issued") == old_day).cast("int")).alias("in_old"),
-        F.max((F.col("date_issued") == new_day).cast("int")).alias("in_new"))
+    digest = row_digest(*SNAPSHOT_VALUE_COLUMNS).alias("t")
+    tagged = (old_rows.select("show_id", digest, F.lit(1).alias("o"), F.lit(0).alias("n"))
+              .unionByName(new_rows.select("show_id", digest, F.lit(0).alias("o"), F.lit(1).alias("n")))
+              .where(F.col("show_id").isNotNull()))
+    tuples = tagged.groupBy("show_id", "t").agg(F.max("o").alias("in_old"), F.max("n").alias("in_new"))
     per_show = tuples.groupBy("show_id").agg(
         F.sum("in_old").alias("n_old"), F.sum("in_new").alias("n_new"),
         F.sum(F.col("in_old") * F.col("in_new")).alias("n_both"))
@@ -273,6 +276,39 @@ def snapshot_day_diff(snapshots: DataFrame, old_day: int, new_day: int) -> DataF
     return per_show.select("show_id", change.alias("change")).where(F.col("change").isNotNull())
 
 
+def snapshot_day_diff(snapshots: DataFrame, old_day: int, new_day: int) -> DataFrame:
+    """Shows added, removed or changed between two snapshot days."""
+    return value_set_changes(snapshots.where(F.col("date_issued") == old_day),
+                             snapshots.where(F.col("date_issued") == new_day))
+
+
+def delivery_vs_snapshot(titles: DataFrame, snapshots: DataFrame, run_date: dt.date) -> DataFrame:
+    """Before a load: shows the normalised delivery adds, drops or changes
+    relative to each show's latest snapshot rows."""
+    return value_set_changes(snapshot_latest(snapshots), normalize_catalog(titles, run_date))
+
+
+DELIVERY_VS_SNAPSHOT_SQL = """
+WITH new AS (SELECT DISTINCT show_id, type AS media_type, title, country,
+                    CASE WHEN regexp_full_match(trim(release_year), '[+-]?[0-9]+')
+                         THEN TRY_CAST(trim(release_year) AS INTEGER) END AS release_year,
+                    duration, listed_in, description, rating
+             FROM titles WHERE show_id IS NOT NULL),
+latest AS (SELECT s.* FROM snapshots s
+           JOIN (SELECT show_id, max(date_issued) AS d FROM snapshots WHERE show_id IS NOT NULL
+                 GROUP BY show_id) m ON s.show_id = m.show_id AND s.date_issued = m.d),
+old AS (SELECT DISTINCT show_id, media_type, title, country, release_year, duration, listed_in,
+               description, rating FROM latest),
+diff AS (SELECT show_id FROM (SELECT * FROM old EXCEPT SELECT * FROM new)
+         UNION SELECT show_id FROM (SELECT * FROM new EXCEPT SELECT * FROM old))
+SELECT show_id,
+       CASE WHEN show_id NOT IN (SELECT show_id FROM old) THEN 'added'
+            WHEN show_id NOT IN (SELECT show_id FROM new) THEN 'removed'
+            ELSE 'changed' END AS change
+FROM diff
+"""
+
+
 def _shows_with_one_row_per_day(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows of shows that never hold two rows on one day."""
     s = _non_null_show(snapshots)
@@ -402,6 +438,10 @@ def snapshot_day_diff_job(spark: SparkSession, base: str) -> DataFrame:
     return snapshot_day_diff(_snapshots(spark, base), 20231231, 20240101)
 
 
+def delivery_vs_snapshot_job(spark: SparkSession, base: str) -> DataFrame:
+    return delivery_vs_snapshot(_titles(spark, base), _snapshots(spark, base), RUN_DATE)
+
+
 def snapshot_changes_job(spark: SparkSession, base: str) -> DataFrame:
     return snapshot_changes(_snapshots(spark, base))
 

@@ -115,7 +115,7 @@ def test_backfill_resumes_after_a_stop(spark):
 
 @pytest.mark.parametrize("name", ["snapshot_latest", "snapshot_as_of", "snapshot_day_counts",
                                   "snapshot_key_audit", "upsert_conflicts", "normalize_catalog",
-                                  "keyed_upsert"])
+                                  "keyed_upsert", "delivery_vs_snapshot"])
 def test_snapshot_views_match_sql(spark, tables_dir, name):
     got = getattr(sj, name + "_job")(spark, tables_dir).collect()
     want = duck_for(tables_dir).execute(getattr(sj, name.upper() + "_SQL")).fetchall()
