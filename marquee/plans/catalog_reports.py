@@ -495,9 +495,10 @@ def catalog_profile(titles: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, blank values and distinct non-NULL values.
 
     The table is unpivoted to (column_name, value) once, so one scan and one
-    aggregation profile every column. Distinct values are counted by their
-    SHA-256 digests, so the shuffle carries 32 bytes per value instead of
-    long texts such as descriptions.
+    aggregation profile every column. Values longer than 32 characters are
+    counted by their SHA-256 digests (64 hex characters, so they never equal
+    a shorter raw value), so the shuffle carries no long texts such as
+    descriptions while short values are not hashed at all.
     """
     cols = titles.columns
     long = titles.unpivot([], cols, "column_name", "value")
@@ -506,7 +507,8 @@ def catalog_profile(titles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(v.isNull()).alias("nulls"),
         F.count_if(is_blank(v)).alias("blanks"),
-        F.countDistinct(F.sha2(v, 256)).alias("distinct_values"),
+        F.countDistinct(F.when(F.length(v) > 32, F.sha2(v, 256)).otherwise(v))
+        .alias("distinct_values"),
     )
 
 
