@@ -2,6 +2,8 @@ import collections
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from conftest import canon, duck_for
 from marquee.operators.upsert import UpsertConflictError, keyed_upsert, plan_upsert
 from marquee.plans import snapshot_jobs as sj
@@ -185,3 +187,43 @@ def test_backfill_does_not_reload_a_committed_day(spark):
     assert again.stopped_at is None and again.loaded == [day]
     got = sorted(r.title for r in read_partitioned(spark, target, SNAPSHOT_COLUMNS).collect())
     assert got == ["old", "x", "y"]
+
+
+_keys = st.sampled_from(["a", "b", "c", None])
+_row_lists = st.lists(st.tuples(_keys, st.sampled_from([1, 2]), st.sampled_from(["x", "y", None])),
+                 max_size=6)
+
+
+def _brute_merge(target, source):
+    present = [r for r in source if r[0] is not None]
+    counts = collections.Counter((r[0], r[1]) for r in present)
+    tkeys = collections.Counter((r[0], r[1]) for r in target if r[0] is not None)
+    out = []
+    for r in target:
+        k = (r[0], r[1])
+        if r[0] is None or counts[k] == 0 or counts[k] >= 2:
+            out.append(r)
+    for r in source:
+        k = (r[0], r[1])
+        if r[0] is None or tkeys[k] == 0:
+            out.append(r)
+        elif counts[k] == 1:
+            out.extend([r] * tkeys[k])
+    return canon(out)
+
+
+@settings(max_examples=10, deadline=None)
+@given(_row_lists, _row_lists)
+def test_upsert_matches_brute_force_and_keeps_target_keys(spark, target, source):
+    t = spark.createDataFrame(target, SCHEMA)
+    s = spark.createDataFrame(source, SCHEMA)
+    merged = plan_upsert(t, s, KEYS).merged
+    got = _rows(merged)
+    assert got == _brute_merge(target, source)
+    target_keys = {(r[0], r[1]) for r in target if r[0] is not None}
+    assert target_keys <= {(r[0], r[1]) for r in got if r[0] is not None}
+    unique = {(r[0], r[1]): r for r in source if r[0] is not None}
+    if len(unique) == len([r for r in source if r[0] is not None]) and unique:
+        s_unique = spark.createDataFrame(list(unique.values()), SCHEMA)
+        once = keyed_upsert(t, s_unique, KEYS)
+        assert _rows(keyed_upsert(once, s_unique, KEYS)) == _rows(once)
