@@ -202,3 +202,10 @@ def test_arrival_lag_quantiles_rank_error(spark, tables_dir):
         for v, q in ((r.p50_lag, 0.5), (r.p95_lag, 0.95)):
             ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) < 1e-6]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_each_line_is_parsed_once(spark, data_root):
+    feed = spark.read.parquet(f"{data_root}/sf0.01/title_feed.parquet")
+    for df in (fj.feed_latest_state(feed), fj.feed_parse_quarantine(feed), fj.feed_late_records(feed)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson") == 1
