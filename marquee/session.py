@@ -7,7 +7,6 @@ is a convenience for scripts and tests with the settings the jobs assume
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,6 +65,3 @@ def local_path(path: str) -> str:
         return path[len("file:"):]
     return path
 
-
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path and os.path.isabs(path)

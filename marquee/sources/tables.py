@@ -28,11 +28,6 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     return df
 
 
-CATALOG_COLUMNS = [
-    "show_id", "type", "title", "director", "cast", "country", "date_added",
-    "release_year", "duration", "listed_in", "description", "rating",
-]
-
 SNAPSHOT_COLUMNS = [
     "date_issued", "show_id", "media_type", "title", "country", "release_year",
     "duration", "listed_in", "description", "rating",
