@@ -134,28 +134,33 @@ def train_duration_imputer(titles: DataFrame, held_out: float = 0.2, seed: int =
     predicting the training median.
     """
     rows = _movie_rows(titles)
-    labelled = rows.where(F.col("minutes").isNotNull())
-    train, test = labelled.randomSplit([1 - held_out, held_out], seed)
-    fit, valid = train.randomSplit([0.8, 0.2], seed + 1)
-    overall_fit = float(fit.agg(_median("minutes")).first()[0])
-    # Score every candidate key on the validation rows in one job.
-    scored_keys = [_predict(valid, [], None, overall_fit).withColumn("key", F.lit(""))]
-    for key in CANDIDATE_KEYS:
-        scored_keys.append(_predict(valid, key, _fit_medians(fit, key, min_rows), overall_fit)
-                           .withColumn("key", F.lit(",".join(key))))
-    errors = scored_keys[0].select("key", "pred", "minutes")
-    for part in scored_keys[1:]:
-        errors = errors.unionByName(part.select("key", "pred", "minutes"))
-    by_key = {r.key: r.mae for r in errors.groupBy("key").agg(
-        F.avg(F.abs(F.col("pred") - F.col("minutes"))).alias("mae")).collect()}
-    best_name = min(by_key, key=lambda k: (by_key[k], k != ""))
-    best_key = best_name.split(",") if best_name else []
-    overall = float(train.agg(_median("minutes")).first()[0])
-    medians = _fit_medians(train, best_key, min_rows) if best_key else None
-    scored = _predict(test, best_key, medians, overall)
-    model_mae = _mae(scored)
-    baseline_mae = _mae(test.withColumn("pred", F.lit(overall)))
-    n = scored.count()
+    # Training reads the labelled rows several times (splits, candidate keys,
+    # evaluation); they are kept for the duration of training only.
+    labelled = rows.where(F.col("minutes").isNotNull()).persist()
+    try:
+        train, test = labelled.randomSplit([1 - held_out, held_out], seed)
+        fit, valid = train.randomSplit([0.8, 0.2], seed + 1)
+        overall_fit = float(fit.agg(_median("minutes")).first()[0])
+        # Score every candidate key on the validation rows in one job.
+        scored_keys = [_predict(valid, [], None, overall_fit).withColumn("key", F.lit(""))]
+        for key in CANDIDATE_KEYS:
+            scored_keys.append(_predict(valid, key, _fit_medians(fit, key, min_rows), overall_fit)
+                               .withColumn("key", F.lit(",".join(key))))
+        errors = scored_keys[0].select("key", "pred", "minutes")
+        for part in scored_keys[1:]:
+            errors = errors.unionByName(part.select("key", "pred", "minutes"))
+        by_key = {r.key: r.mae for r in errors.groupBy("key").agg(
+            F.avg(F.abs(F.col("pred") - F.col("minutes"))).alias("mae")).collect()}
+        best_name = min(by_key, key=lambda k: (by_key[k], k != ""))
+        best_key = best_name.split(",") if best_name else []
+        overall = float(train.agg(_median("minutes")).first()[0])
+        medians = _fit_medians(train, best_key, min_rows) if best_key else None
+        scored = _predict(test, best_key, medians, overall)
+        model_mae = _mae(scored)
+        baseline_mae = _mae(test.withColumn("pred", F.lit(overall)))
+        n = scored.count()
+    finally:
+        labelled.unpersist()
     predictions = _predict(rows.where(F.col("minutes").isNull()), best_key, medians, overall).select(
         "show_id", "source_file", F.col("pred").alias("predicted_minutes"))
     return DurationModelReport(best_key, model_mae, baseline_mae, n, predictions)
