@@ -78,7 +78,7 @@ class LoadResult:
     partitions: list[int] = field(default_factory=list)
 
 
-def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str,
+def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str | None,
                       run_date: dt.date, dry_run: bool = False,
                       quarantine_path: str | None = None) -> LoadResult:
     """Normalise one day's delivery and upsert it into the snapshot table.
@@ -87,11 +87,14 @@ def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str
     ``quarantine_path`` unset, a target key matched by several source rows
     fails the load before anything is written; with it set, those source rows
     are written there with a reason and the rest is merged. ``dry_run``
-    returns a preview of the normalised rows and writes nothing.
+    returns a preview of the normalised rows and writes nothing (the target
+    may then be None).
     """
     source = normalize_catalog(delivery, run_date)
     if dry_run:
         return LoadResult(run_date, True, preview=preview(source))
+    if target_path is None:
+        raise ValueError("a load that writes needs a target path")
 
     day = int(run_date.strftime("%Y%m%d"))
     result = LoadResult(run_date, False, partitions=[day])
@@ -408,8 +411,7 @@ def normalize_catalog_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def snapshot_dry_run_job(spark: SparkSession, base: str) -> DataFrame:
-    result = load_snapshot_day(spark, _titles(spark, base), "unused-in-dry-run",
-                               RUN_DATE, dry_run=True)
+    result = load_snapshot_day(spark, _titles(spark, base), None, RUN_DATE, dry_run=True)
     return result.preview
 
 
