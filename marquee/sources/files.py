@@ -158,7 +158,8 @@ def _is_hidden(path: str) -> bool:
     return path.rstrip("/").split("/")[-1].startswith(("_", "."))
 
 
-def named_extract(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, DataFrame]]:
+def named_extract(spark: SparkSession, paths: list[str],
+                  skip_unreadable: bool = True) -> dict[str, tuple[str, DataFrame]]:
     """Read CSV inputs into datasets named by file stem (the file name up to
     its first dot). A later input with the same name replaces an earlier one;
     an unreadable input is logged and skipped.
@@ -167,6 +168,7 @@ def named_extract(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str,
     into explicit string schemas, so defining the datasets starts no job per
     file. A file whose name starts with '_' or '.' is invisible to Spark's
     file sources, so it is read line by line instead (one record per line).
+    With ``skip_unreadable`` off, an unreadable input raises instead.
     """
     heads = {r.path: r.line for r in read_lines(spark, paths, max_lines=1).collect()}
     datasets: dict[str, tuple[str, DataFrame]] = {}
@@ -183,6 +185,8 @@ def named_extract(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str,
                 schema = StructType([StructField(c, StringType()) for c in columns])
                 df = spark.read.schema(schema).options(header=True).csv(path)
         except Exception as exc:  # a missing or unreadable input is skipped
+            if not skip_unreadable:
+                raise
             log.warning("skipping unreadable input %s: %s", path, exc)
             continue
         datasets[name] = (path, df)
@@ -253,6 +257,17 @@ FEED_JSON_SCHEMA = StructType([
 ])
 
 
+def read_json(spark: SparkSession, paths, schema: StructType | None = None) -> DataFrame:
+    """Line-delimited JSON. Without a schema, Spark infers one in a first pass
+    over the data (give a schema to skip that pass); lines that do not parse
+    keep their text in ``_corrupt_record``."""
+    reader = spark.read.option("mode", "PERMISSIVE").option(
+        "columnNameOfCorruptRecord", "_corrupt_record")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(paths)
+
+
 def read_feed_json(spark: SparkSession, paths, schema: StructType = FEED_JSON_SCHEMA,
                    recursive: bool = False) -> DataFrame:
     """Line-delimited JSON with a declared schema; a line that does not parse

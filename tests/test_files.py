@@ -108,3 +108,20 @@ def test_checked_load_sets_bad_headers_aside(spark, tree):
     rows, bad = fs.load_checked_catalog(spark, tree, paths)
     assert [r.path for r in bad.collect()] == ["legacy/old.csv"]
     assert sorted({r.source_file for r in rows.collect()}) == ["catalog/a.csv", "catalog/sub/B.CSV"]
+
+
+def test_json_schema_inference_keeps_corrupt_lines(spark):
+    root = new_run_dir(spark, "test-json-infer")
+    # Made-up lines: one object and one broken line.
+    _write(root, "x.json", '{"z":1,"a":{"b":[1.5]}}\n{bad\n')
+    df = fs.read_json(spark, root)
+    assert df.dtypes == [("_corrupt_record", "string"), ("a", "struct<b:array<double>>"),
+                         ("z", "bigint")]
+    assert sorted((r._corrupt_record or "") for r in df.collect()) == ["", "{bad"]
+
+
+def test_named_extract_can_raise_on_unreadable_inputs(spark, tree):
+    root = local_path(tree)
+    with pytest.raises(Exception):
+        fs.named_extract(spark, [f"{root}/catalog/a.csv", f"{root}/missing.csv"],
+                         skip_unreadable=False)
