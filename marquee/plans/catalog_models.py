@@ -48,7 +48,7 @@ def type_pipeline(features: int = 1 << 12) -> Pipeline:
         StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\s+"),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=features),
-        LogisticRegression(maxIter=20, regParam=1e-3, featuresCol="features", labelCol="label"),
+        LogisticRegression(maxIter=10, regParam=1e-3, featuresCol="features", labelCol="label"),
     ])
 
 
