@@ -196,12 +196,15 @@ def backfill(spark: SparkSession, delivery: DataFrame, target_path: str,
             result.skipped.append(day)
             continue
         started = _marker(target_path, day, "started")
+        committed = False
         if table_exists(spark, started):
+            # Resuming this day: it committed if it began on an empty partition
+            # that now holds rows.
             existed = spark.read.parquet(started).first().existed
+            committed = not existed and _day_present(spark, target_path, day)
         else:
             existed = _day_present(spark, target_path, day)
             spark.createDataFrame([(existed,)], "existed boolean").write.parquet(started)
-        committed = not existed and _day_present(spark, target_path, day)
         if not committed:
             try:
                 load_snapshot_day(spark, delivery, target_path, day)
