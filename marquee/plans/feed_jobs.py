@@ -15,6 +15,7 @@ from marquee.functions.feed import (
     LATEST_STATE_COLUMNS,
     as_instant,
     epoch_micros,
+    is_json_object_line,
     parse_feed_lines,
     payload_columns,
     utc_date,
@@ -104,7 +105,11 @@ def feed_schema_drift(lines: DataFrame) -> DataFrame:
     """Distinct sorted top-level key sets of JSON-object lines, with line
     counts and first arrival."""
     keys = F.array_sort(F.array_distinct(F.call_function("json_object_keys", F.col("value"))))
-    return (lines.select(keys.alias("keys"), "arrived_at").where(F.col("keys").isNotNull())
+    # The whole line must be one JSON object: key listing alone tolerates
+    # trailing text.
+    return (lines.select(F.when(is_json_object_line(F.col("value")), keys).alias("keys"),
+                         "arrived_at")
+            .where(F.col("keys").isNotNull())
             .groupBy("keys").agg(F.count(F.lit(1)).alias("lines"),
                                  F.min("arrived_at").alias("first_arrival"))
             .select("keys", "lines", as_instant(F.col("first_arrival"), _arrival(lines))

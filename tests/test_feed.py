@@ -209,3 +209,20 @@ def test_each_line_is_parsed_once(spark, data_root):
     for df in (fj.feed_latest_state(feed), fj.feed_parse_quarantine(feed), fj.feed_late_records(feed)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("parseJson") == 1
+
+
+def test_schema_drift_needs_the_whole_line_to_be_json(spark):
+    # Made-up lines: a valid object, one with trailing text, and a cut-off one.
+    values = ['{"a": 1, "b": null}', '{"a": 1} trailing', '{"a": 1, "b"']
+    lines = spark.createDataFrame([("f", i + 1, T0, v) for i, v in enumerate(values)], SCHEMA)
+    got = [(tuple(r.keys), r.lines) for r in fj.feed_schema_drift(lines).collect()]
+    assert got == [(("a", "b"), 1)]
+
+
+def test_trailing_text_makes_a_line_invalid(spark):
+    # Made-up lines: valid, then the same object followed by extra text.
+    good = '{"show_id": "s1", "op": "upsert", "updated_at": "2024-01-03 06:00:00"}'
+    values = [good, good + " extra", good + ", 5", "  " + good + "  "]
+    lines = spark.createDataFrame([("f", i + 1, T0, v) for i, v in enumerate(values)], SCHEMA)
+    got = {r.line_no: r.reason for r in fj.feed_parse_quarantine(lines).collect()}
+    assert got == {2: "not_json", 3: "not_json"}
