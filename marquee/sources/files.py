@@ -271,7 +271,10 @@ def read_json(spark: SparkSession, paths, schema: StructType | None = None) -> D
 def read_feed_json(spark: SparkSession, paths, schema: StructType = FEED_JSON_SCHEMA,
                    recursive: bool = False) -> DataFrame:
     """Line-delimited JSON with a declared schema; a line that does not parse
-    keeps its text in ``_corrupt_record`` with every other field NULL."""
+    keeps its text in ``_corrupt_record`` with every other field NULL. Text
+    fields keep JSON numbers exactly as written ('9.50' stays '9.50'). Spark's
+    reader takes a line holding an object followed by more text as that
+    object."""
     return (spark.read.schema(schema).option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", "_corrupt_record")
             .option("recursiveFileLookup", str(recursive).lower()).json(paths))

@@ -125,3 +125,11 @@ def test_named_extract_can_raise_on_unreadable_inputs(spark, tree):
     with pytest.raises(Exception):
         fs.named_extract(spark, [f"{root}/catalog/a.csv", f"{root}/missing.csv"],
                          skip_unreadable=False)
+
+
+def test_feed_json_keeps_numbers_as_written(spark):
+    root = new_run_dir(spark, "test-json-numbers")
+    # Made-up line with a number written with a trailing zero.
+    _write(root, "f.jsonl", '{"show_id": "s2", "release_year": 2019.50, "extra": {"score": 9.50}}\n')
+    row = fs.read_feed_json(spark, root).first()
+    assert (row.release_year, row.extra.score) == ("2019.50", "9.50")
