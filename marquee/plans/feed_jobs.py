@@ -189,5 +189,16 @@ def apply_feed_to_snapshot(snapshots: DataFrame, lines: DataFrame, new_day: int)
     return carried.select(*SNAPSHOT_COLUMNS).unionByName(upserts.select(*SNAPSHOT_COLUMNS))
 
 
+def write_feed_snapshot_day(spark: SparkSession, snapshots: DataFrame, lines: DataFrame,
+                            new_day: int, target_path: str) -> None:
+    """Build ``new_day`` with ``apply_feed_to_snapshot`` and make it that
+    day's partition of the snapshot table at ``target_path`` (staged, then
+    swapped in; other days untouched)."""
+    from marquee.sinks.partitioned import replace_partitions
+
+    replace_partitions(spark, apply_feed_to_snapshot(snapshots, lines, new_day), target_path,
+                       "date_issued")
+
+
 def feed_apply_to_snapshot_job(spark: SparkSession, base: str) -> DataFrame:
     return apply_feed_to_snapshot(read_table(spark, base, "snapshots"), _feed(spark, base), 20240102)

@@ -123,6 +123,20 @@ def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str
     return result
 
 
+def load_snapshot_day_jdbc(spark: SparkSession, delivery: DataFrame, url: str, target_table: str,
+                           run_date: dt.date, options: dict[str, str], connect,
+                           schema: str | None = None) -> str:
+    """Normalise one day's delivery and upsert it into a database table
+    through a per-run staging table and one merge transaction (see
+    ``marquee.sinks.jdbc.staged_merge``). ``connect`` returns a DB-API
+    connection; credentials travel only in ``options`` and the factory.
+    Returns the staging table name used."""
+    from marquee.sinks.jdbc import staged_merge
+
+    source = normalize_catalog(delivery, run_date)
+    return staged_merge(source, url, target_table, SNAPSHOT_KEY, options, connect, schema=schema)
+
+
 def upsert_conflicts(source: DataFrame, target: DataFrame) -> DataFrame:
     """Target keys that two or more source rows would update."""
     return key_counts(target, source, SNAPSHOT_KEY).where(

@@ -226,3 +226,21 @@ def test_trailing_text_makes_a_line_invalid(spark):
     lines = spark.createDataFrame([("f", i + 1, T0, v) for i, v in enumerate(values)], SCHEMA)
     got = {r.line_no: r.reason for r in fj.feed_parse_quarantine(lines).collect()}
     assert got == {2: "not_json", 3: "not_json"}
+
+
+def test_feed_day_is_written_as_its_own_partition(spark):
+    from marquee.session import new_run_dir
+    from marquee.sinks.partitioned import read_partitioned
+    from marquee.sources.tables import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+
+    snaps = spark.createDataFrame(
+        [(20240101, "a", "Movie", "A", "Spain", 2001, "90 min", "Dramas", "d", "PG")], SNAPSHOT_SCHEMA)
+    target = new_run_dir(spark, "test-feed-day")
+    snaps.write.partitionBy("date_issued").parquet(target)
+    # A made-up feed line that renames show a.
+    line = ('{"show_id": "a", "op": "upsert", "updated_at": "2024-01-02T10:00:00Z", '
+            '"title": "A2"}')
+    lines = spark.createDataFrame([("f", 1, T0, line)], SCHEMA)
+    fj.write_feed_snapshot_day(spark, snaps, lines, 20240102, target)
+    got = sorted((r.date_issued, r.title) for r in read_partitioned(spark, target, SNAPSHOT_COLUMNS).collect())
+    assert got == [(20240101, "A"), (20240102, "A2")]

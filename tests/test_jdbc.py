@@ -68,3 +68,29 @@ def test_staged_merge_rolls_back_drops_staging_and_raises(no_bulk_write):
     with pytest.raises(RuntimeError):
         jdbc.staged_merge(_Frame(), "jdbc:x", "t", ["show_id", "date_issued"], {}, lambda: rec)
     assert rec.log == ["MERGE", "ROLLBACK", "DROP", "COMMIT", "CLOSE"]
+
+
+def test_daily_jdbc_load_normalises_then_merges(spark, monkeypatch):
+    import datetime as dt
+
+    from marquee.plans import snapshot_jobs as sj
+
+    seen = {}
+
+    def fake_staging(df, url, base, options, schema=None, run_id=None):
+        seen["columns"] = df.columns
+        seen["rows"] = df.count()
+        return "stg_snapshots_1"
+
+    monkeypatch.setattr(jdbc, "create_staging", fake_staging)
+    cols = ["show_id", "type", "title", "director", "cast", "country", "date_added",
+            "release_year", "duration", "listed_in", "description", "rating", "source_file"]
+    delivery = spark.createDataFrame(
+        [("s1", "Movie", "T", None, None, "Spain", None, " 2019", "90 min", "D", "d", "PG", "f")],
+        ", ".join(f"`{c}` string" for c in cols))
+    rec = _Recorder()
+    name = sj.load_snapshot_day_jdbc(spark, delivery, "jdbc:x", "snapshots", dt.date(2024, 1, 1),
+                                     {}, lambda: rec)
+    assert name == "stg_snapshots_1"
+    assert seen == {"columns": sj.SNAPSHOT_COLUMNS, "rows": 1}
+    assert rec.log == ["MERGE", "ANALYZE", "DROP", "COMMIT", "CLOSE"]
