@@ -73,3 +73,43 @@ def test_whitespace_matches_python(spark):
     got = df.select(strip_whitespace("t").alias("s"), is_blank("t").alias("b")).collect()
     assert [r.s for r in got] == [t.strip() for t in texts]
     assert [r.b for r in got] == [t.strip() == "" for t in texts]
+
+
+def _py_int_in(text):
+    t = text.strip(" ")
+    body = t[1:] if t[:1] in "+-" else t
+    if not body or not all("0" <= ch <= "9" for ch in body):
+        return None
+    value = int(t)
+    return value if -2**31 <= value < 2**31 else None
+
+
+def _py_minutes(d):
+    if d is None:
+        return 0
+    if len(d) == 7:
+        return _py_int_in(d[:4])
+    if len(d) < 7:
+        return _py_int_in(d[:3])
+    return 0
+
+
+_texts = st.one_of(st.none(), st.text(alphabet=" 0123456789+-minSeasons.\t", max_size=10))
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(_texts, min_size=1, max_size=50))
+def test_running_minutes_and_int_in_text_match_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    got = df.select(running_minutes("d").alias("m"), int_in_text("d").alias("i")).collect()
+    assert [r.m for r in got] == [_py_minutes(t) for t in texts]
+    assert [r.i for r in got] == [None if t is None else _py_int_in(t) for t in texts]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="ab ,\t 　", max_size=12), min_size=1, max_size=40))
+def test_split_list_matches_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "c string")
+    got = [r[0] for r in df.select(split_list("c")).collect()]
+    want = [list(dict.fromkeys(p.strip() for p in t.split(",") if p.strip())) for t in texts]
+    assert got == want
