@@ -33,27 +33,42 @@ def filesystem_for(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
-def _head(stream, max_lines: int, chunk: int = 1 << 16) -> bytes:
-    data = b""
-    while data.count(b"\n") < max_lines:
-        part = stream.read(chunk)
-        if not part:
-            break
-        data += part
-    return data
-
-
-def _read_file(uri: str, max_lines: int | None) -> list[str]:
+def iter_lines(uri: str, max_lines: int | None = None, chunk: int = 1 << 23,
+               batch: int = 100_000):
+    """Lists of up to ``batch`` lines of a file, read ``chunk`` bytes at a
+    time, so memory stays bounded whatever the file size. Lines are UTF-8
+    text without their line break (a trailing carriage return is dropped);
+    with ``max_lines`` set, reading stops after that many lines."""
     filesystem, path = filesystem_for(uri)
+    out: list[str] = []
+    seen = 0
+    rest = b""
     with filesystem.open_input_stream(path) as f:
-        data = f.read() if max_lines is None else _head(f, max_lines)
-    text = data.decode("utf-8", errors="replace")
-    lines = text.split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    if max_lines is not None:
-        lines = lines[:max_lines]
-    return [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
+        while True:
+            data = f.read(chunk)
+            if not data:
+                break
+            parts = (rest + data).split(b"\n")
+            rest = parts.pop()
+            for raw in parts:
+                out.append(_decode(raw))
+                seen += 1
+                if max_lines is not None and seen >= max_lines:
+                    yield out
+                    return
+                if len(out) >= batch:
+                    yield out
+                    out = []
+    if rest:
+        # Fewer than max_lines were seen, so the unterminated last line fits.
+        out.append(_decode(rest))
+    if out:
+        yield out
+
+
+def _decode(raw: bytes) -> str:
+    text = raw.decode("utf-8", errors="replace")
+    return text[:-1] if text.endswith("\r") else text
 
 
 def read_lines(spark: SparkSession, paths: list[str], max_lines: int | None = None,
@@ -70,15 +85,15 @@ def read_lines(spark: SparkSession, paths: list[str], max_lines: int | None = No
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for uri in batch["path"]:
+                first = 1
                 try:
-                    lines = _read_file(uri, max_lines)
+                    for lines in iter_lines(uri, max_lines):
+                        yield pd.DataFrame({"path": [uri] * len(lines),
+                                            "line_no": list(range(first, first + len(lines))),
+                                            "line": lines})
+                        first += len(lines)
                 except (FileNotFoundError, IsADirectoryError):
                     continue  # a missing input gives no lines; callers decide
-                if not lines:
-                    continue
-                yield pd.DataFrame({"path": [uri] * len(lines),
-                                    "line_no": list(range(1, len(lines) + 1)),
-                                    "line": lines})
 
     listed = spark.createDataFrame([(p,) for p in paths], "path string").repartition(n, "path")
     return listed.mapInPandas(read, LINES_SCHEMA)

@@ -133,3 +133,20 @@ def test_feed_json_keeps_numbers_as_written(spark):
     _write(root, "f.jsonl", '{"show_id": "s2", "release_year": 2019.50, "extra": {"score": 9.50}}\n')
     row = fs.read_feed_json(spark, root).first()
     assert (row.release_year, row.extra.score) == ("2019.50", "9.50")
+
+
+def test_line_reader_streams_in_bounded_chunks(tmp_path):
+    from marquee.sources.lines import iter_lines
+
+    cases = {"a": "x\ny\n", "b": "x\r\ny", "c": "", "d": "\n\n", "e": "solo"}
+    for name, text in cases.items():
+        path = tmp_path / name
+        path.write_bytes(text.encode("utf-8"))
+        want = text.split("\n")
+        if want[-1] == "":
+            want.pop()
+        want = [w[:-1] if w.endswith("\r") else w for w in want]
+        got = [line for part in iter_lines(str(path), chunk=3, batch=2) for line in part]
+        assert got == want
+        assert all(len(part) <= 2 for part in iter_lines(str(path), chunk=3, batch=2))
+        assert [line for part in iter_lines(str(path), max_lines=1, chunk=2) for line in part] == want[:1]
