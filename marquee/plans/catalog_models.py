@@ -74,6 +74,18 @@ def train_type_classifier(spark: SparkSession, titles: DataFrame, model_path: st
     return TypeModelReport(fitted, model_path, float(acc["a"] or 0.0), int(acc["n"]), predictions)
 
 
+def predict_types(titles: DataFrame, model_path: str) -> DataFrame:
+    """Predict the type of rows whose type is missing or unrecognised with a
+    model saved by ``train_type_classifier``; no retraining."""
+    fitted = PipelineModel.load(model_path)
+    to_text = IndexToString(inputCol="prediction", outputCol="predicted_type",
+                            labels=fitted.stages[0].labels)
+    rows = titles.select("show_id", "source_file", canonical_type("type").alias("label_text"),
+                         _type_text().alias("text")).where(F.col("label_text").isNull())
+    return to_text.transform(fitted.transform(rows)).select(
+        "show_id", "source_file", "predicted_type")
+
+
 @dataclass
 class DurationModelReport:
     key: list[str]

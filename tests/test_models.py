@@ -14,6 +14,8 @@ def test_type_classifier_accuracy_and_saved_model(spark, data_root):
     unlabelled = titles.where(cm.canonical_type("type").isNull()).count()
     assert len(preds) == unlabelled
     assert {p.predicted_type for p in preds} <= {"Movie", "TV Show"}
+    reused = sorted(tuple(r) for r in cm.predict_types(titles, path).collect())
+    assert reused == sorted(tuple(r) for r in preds)
 
 
 def test_duration_imputer_beats_the_median_bar(spark, data_root):
