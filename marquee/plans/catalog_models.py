@@ -34,12 +34,19 @@ class TypeModelReport:
     predictions: DataFrame
 
 
+def _tagger(name: str):
+    prefix = F.lit(f"{name}_")
+    return lambda word: F.concat(prefix, word)
+
+
 def _type_text():
-    # Each field is tagged with its name so that, say, a rating token and a
-    # title word of the same spelling stay different features.
+    # Each word is tagged with its field's name ("duration_season",
+    # "rating_pg") so that equal words from different fields stay different
+    # features, and the text is the same in every session.
     parts = [F.concat_ws(" ", F.transform(
-        F.split(F.lower(F.coalesce(F.col(c), F.lit(""))), r"[^\p{L}]+"),
-        lambda w, name=c: F.concat(F.lit(f"{name}_"), w))) for c in TYPE_TEXT_COLUMNS]
+        F.filter(F.split(F.lower(F.coalesce(F.col(c), F.lit(""))), r"[^\p{L}]+"),
+                 lambda w: w != ""),
+        _tagger(c))) for c in TYPE_TEXT_COLUMNS]
     return F.concat_ws(" ", *parts)
 
 
