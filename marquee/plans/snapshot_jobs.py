@@ -80,7 +80,8 @@ class LoadResult:
 
 def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str | None,
                       run_date: dt.date, dry_run: bool = False,
-                      quarantine_path: str | None = None) -> LoadResult:
+                      quarantine_path: str | None = None,
+                      day_present: bool | None = None) -> LoadResult:
     """Normalise one day's delivery and upsert it into the snapshot table.
 
     Only the run day's partition is read and rewritten. With
@@ -88,7 +89,8 @@ def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str
     fails the load before anything is written; with it set, those source rows
     are written there with a reason and the rest is merged. ``dry_run``
     returns a preview of the normalised rows and writes nothing (the target
-    may then be None).
+    may then be None). ``day_present`` may pass on what the caller already
+    knows about the run day's partition, saving one check.
     """
     source = normalize_catalog(delivery, run_date)
     if dry_run:
@@ -99,11 +101,11 @@ def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str
     day = int(run_date.strftime("%Y%m%d"))
     result = LoadResult(run_date, False, partitions=[day])
     current = None
-    if table_exists(spark, target_path):
+    if day_present is None:
+        day_present = _day_present(spark, target_path, run_date)
+    if day_present:
         current = read_partitioned(spark, target_path, SNAPSHOT_COLUMNS).where(
             F.col("date_issued") == day)
-        if current.limit(1).count() == 0:
-            current = None
     if current is None:
         # The run day holds no rows yet: every source row is an insert, no
         # conflict is possible and nothing of the table is read, so the new
@@ -221,7 +223,7 @@ def backfill(spark: SparkSession, delivery: DataFrame, target_path: str,
             spark.createDataFrame([(existed,)], "existed boolean").write.parquet(started)
         if not committed:
             try:
-                load_snapshot_day(spark, delivery, target_path, day)
+                load_snapshot_day(spark, delivery, target_path, day, day_present=existed)
             except UpsertConflictError as exc:
                 log.error("backfill stopped at %s: %s", day, exc)
                 result.stopped_at, result.error = day, str(exc)
