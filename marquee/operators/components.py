@@ -17,13 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import shared_root
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for every id of ``edges`` (id, key); the component is
-    the smallest id reachable through shared keys."""
-    edges = edges.select("id", "key").distinct().checkpoint()
+    the smallest id reachable through shared keys. Rows with a null id or key
+    link nothing and are left out."""
+    shared_root(edges.sparkSession)
+    edges = edges.select("id", "key").dropna().distinct().checkpoint()
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_min = (edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label")))
         hop = (edges.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("new"))
                .join(labels, "id")
@@ -38,4 +42,3 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = fresh.select("id", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
