@@ -33,6 +33,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.storage import in_slices
+
 # Pieces that are encoded separately: contractions, words, numbers, other
 # characters and white space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -40,8 +42,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 
 SPACE_AFTER_SPACE = re.compile(r"\s ").search
 
-REMEMBERED = 600_000
-REMEMBERED_PAIRS = 400_000
+REMEMBERED = 400_000
+REMEMBERED_PAIRS = 600_000
 LONGEST_REMEMBERED = 40
 
 
@@ -71,7 +73,7 @@ class Vocabulary:
         self.automaton.make_automaton()
         self.lengths = [len(t) for t in self.tokens]
         self.token_bytes = [t.encode("latin-1") for t in self.tokens]
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._compatible: dict[int, bool] = {}
 
     def merge(self, piece: str) -> list[int]:
         """The defining procedure: join the neighbours of lowest rank until
@@ -89,7 +91,7 @@ class Vocabulary:
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the bytes of both tokens gives back the two; a left
         of -1 asks whether merging the right one's bytes gives it."""
-        known = self._compatible.get((left, right))
+        known = self._compatible.get((left << 32) + right)
         if known is None:
             if len(self._compatible) >= REMEMBERED_PAIRS:
                 self._compatible.clear()
@@ -97,7 +99,7 @@ class Vocabulary:
                 known = self.merge(self.tokens[right]) == [right]
             else:
                 known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self._compatible[left, right] = known
+            self._compatible[(left << 32) + right] = known
         return known
 
     def encode_piece(self, piece: str) -> list[int]:
@@ -119,7 +121,7 @@ class Vocabulary:
                 end = at + lengths[token]
                 if given_up[end]:
                     continue
-                fits = known.get((previous, token))
+                fits = known.get((previous << 32) + token)
                 if fits or fits is None and self.compatible(previous, token):
                     out.append(token)
                     at, previous = end, token
@@ -163,10 +165,15 @@ class TextEncoder:
     def __init__(self, rank_file: bytes):
         self.vocabulary = Vocabulary(rank_file)
         self.pieces = regex.compile(SPLIT_PATTERN).findall
-        self.piece = Remembered(
-            lambda p: array("i", self.vocabulary.encode_piece(p.encode().decode("latin-1"))).tobytes(),
-            REMEMBERED)
-        self.spaced_word = Remembered(lambda w: self.by_pieces(" " + w), REMEMBERED)
+        self.piece = Remembered(self.encode_piece, REMEMBERED // 2)
+        self.spaced_word = Remembered(self.encode_spaced, REMEMBERED)
+
+    def encode_piece(self, piece: str) -> bytes:
+        return array("i", self.vocabulary.encode_piece(piece.encode().decode("latin-1"))).tobytes()
+
+    def encode_spaced(self, word: str) -> bytes:
+        """Letters with a leading space are one piece."""
+        return self.encode_piece(" " + word) if word.isalpha() else self.by_pieces(" " + word)
 
     def by_pieces(self, text: str) -> bytes:
         return b"".join(map(self.piece.__getitem__, self.pieces(text)))
@@ -196,7 +203,7 @@ def encoder(spark: SparkSession, rank_file: bytes):
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids_of = text_encoder(shared.value).encode
-        for texts in batches:
+        for texts in in_slices(batches):
             packed = [ids_of(t.as_py() or "") for t in texts]
             ends = np.cumsum([0] + [len(p) // 4 for p in packed], dtype=np.int64)
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
@@ -213,7 +220,7 @@ def decoder(spark: SparkSession, rank_file: bytes):
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = text_encoder(shared.value).vocabulary.token_bytes.__getitem__
-        for ids in batches:
+        for ids in in_slices(batches):
             yield pa.array([None if i is None else b"".join(map(token, i)) for i in ids.to_pylist()],
                            pa.binary())
 

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.storage import saved
+from marquee.llm.storage import in_slices, saved
 from marquee.operators.components import connected_components
 
 WORDS = 5
@@ -116,7 +116,7 @@ def described(docs: DataFrame, id_column: str, text: str, words: int) -> DataFra
     schema = "id long, n_shingles long, digest binary, bands array<long>, sketch binary"
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows: list[tuple] = []
             for text in batch["text"]:
                 found = shingles(text.as_py(), words)

@@ -1,7 +1,10 @@
-"""Results of a step, kept in the shared folder."""
+"""Results of a step in the shared folder, and Arrow batches in small parts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marquee.session import new_run_dir
@@ -18,3 +21,12 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_slices(batches: Iterator[pa.Array | pa.RecordBatch],
+              rows: int = 500) -> Iterator[pa.Array | pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, without copying, so that
+    what a task makes of them stays small. An empty batch stays one part."""
+    for batch in batches:
+        for at in range(0, max(1, len(batch)), rows):
+            yield batch.slice(at, rows)

@@ -27,14 +27,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.storage import in_slices
+
 FEATURES = 1 << 16
 LEXICON = 300
 SAMPLE_TEXTS = 200  # training texts for each language, on average
 SAMPLE_WORDS = 150  # consecutive words of each, from a place hashed from the text
 SEQUENCE = 40
 STEPS = 40
-REMEMBERED_WORDS = 400_000
-CELLS = 400_000  # words, with padding, that run side by side
+REMEMBERED_WORDS = 250_000
+TEXTS = 3000  # whose words are looked up together
+CELLS = 200_000  # words, with padding, that run side by side
 UNDETERMINED = "und"
 
 
@@ -256,7 +259,7 @@ def predicted(docs: DataFrame, model: Model, id_column: str = "doc_id", text: st
     def tag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tagger = Tagger(shared.value)
         names = np.array([*shared.value.languages, UNDETERMINED], object)
-        for texts in batches:
+        for texts in in_slices(batches, TEXTS):
             profile = tagger.profile([t.as_py() or "" for t in texts])
             best = profile.argmax(axis=1) if len(names) > 1 else np.zeros(len(profile), np.int64)
             score = profile.max(axis=1, initial=0)
