@@ -172,8 +172,10 @@ class TextEncoder:
         return array("i", self.vocabulary.encode_piece(piece.encode().decode("latin-1"))).tobytes()
 
     def encode_spaced(self, word: str) -> bytes:
-        """Letters with a leading space are one piece."""
-        return self.encode_piece(" " + word) if word.isalpha() else self.by_pieces(" " + word)
+        """Letters with a leading space are one piece. Beyond the scripts up to
+        Cyrillic, only the pattern knows which characters are letters."""
+        one_piece = word.isalpha() and max(word) < "\u0500"
+        return self.encode_piece(" " + word) if one_piece else self.by_pieces(" " + word)
 
     def by_pieces(self, text: str) -> bytes:
         return b"".join(map(self.piece.__getitem__, self.pieces(text)))
