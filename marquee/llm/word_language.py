@@ -173,6 +173,10 @@ def fit(texts: list[tuple[str, list[str]]], seed: int = 0) -> Model:
         for word, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:LEXICON]:
             lexicon.setdefault(word, []).append(FEATURES + i)
 
+    shape = (FEATURES + len(languages), len(languages))
+    if not any(tokens for _, tokens in words):
+        return Model(languages, lexicon, np.zeros(shape, np.float32), np.zeros((len(languages),) * 2))
+
     # Sequences of runs of 5 to 20 words, most runs followed by one of the same text.
     random = np.random.default_rng(seed)
     runs: list[list[tuple[int, str]]] = []
@@ -194,8 +198,7 @@ def fit(texts: list[tuple[str, list[str]]], seed: int = 0) -> Model:
 
     features = [word_features(w, lexicon) for w in number]
     owner = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    feature = np.concatenate(features) if features else np.empty(0, np.int64)
-    shape = (FEATURES + len(languages), len(languages))
+    feature = np.concatenate(features)
     weights, moves = np.zeros(shape), np.zeros((len(languages),) * 2)
     squares, move_squares = np.full(shape, 1e-8), np.full(moves.shape, 1e-8)
     one = np.eye(len(languages))
