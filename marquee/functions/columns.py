@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by decimal digits, nothing else.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 # The characters Python's str.strip() and str.split() treat as white space,
 # as a Java regex class: ASCII white space, U+001C-U+001F, U+0085, U+00A0,
@@ -122,7 +122,7 @@ def row_digest(*cols: Column | str) -> Column:
 
 # A lower-case version-4 UUID: 8-4-4-4-12 hex digits, version digit 4 and
 # variant digit 8, 9, a or b.
-UUID_V4_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
+UUID_V4_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}\z"
 
 
 def is_uuid_v4(c: Column | str) -> Column:

@@ -102,7 +102,7 @@ class DurationModelReport:
     predictions: DataFrame
 
 
-DURATION_LABEL = r"^([0-9]+) min$"
+DURATION_LABEL = r"^([0-9]+) min\z"
 
 
 def _movie_rows(titles: DataFrame) -> DataFrame:
@@ -125,9 +125,12 @@ def _median(col: str) -> F.Column:
     return F.percentile_approx(col, 0.5, 10000).cast("double")
 
 
-def _fit_medians(train: DataFrame, key: list[str], min_rows: int) -> DataFrame:
-    return (train.groupBy(*key).agg(_median("minutes").alias("pred"), F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") >= min_rows).select(*key, "pred"))
+def _fit_medians(train: DataFrame, key: list[str], overall: float, prior_rows: float) -> DataFrame:
+    """Each key's median, drawn towards the overall one as if ``prior_rows``
+    more rows had that value."""
+    blended = (F.col("n") * F.col("own") + F.lit(prior_rows * overall)) / (F.col("n") + prior_rows)
+    return (train.groupBy(*key).agg(_median("minutes").alias("own"), F.count(F.lit(1)).alias("n"))
+            .select(*key, blended.alias("pred")))
 
 
 def _predict(rows: DataFrame, key: list[str], medians: DataFrame | None, fallback: float) -> DataFrame:
@@ -142,12 +145,12 @@ def _mae(scored: DataFrame) -> float:
 
 
 def train_duration_imputer(titles: DataFrame, held_out: float = 0.2, seed: int = 11,
-                           min_rows: int = 30) -> DurationModelReport:
+                           prior_rows: float = 10.0) -> DurationModelReport:
     """Estimate movie running times that are missing or unreadable.
 
     The model is a conditional median: the median running time of the
     training rows that share a key (first genre, rating, country, or none),
-    falling back to the overall median for rare keys. Medians minimise the
+    drawn towards the overall median the fewer they are. Medians minimise the
     absolute error. The key is chosen on a validation share of the training
     rows; quality is then measured once on the held-out rows against always
     predicting the training median.
@@ -163,7 +166,7 @@ def train_duration_imputer(titles: DataFrame, held_out: float = 0.2, seed: int =
         # Score every candidate key on the validation rows in one job.
         scored_keys = [_predict(valid, [], None, overall_fit).withColumn("key", F.lit(""))]
         for key in CANDIDATE_KEYS:
-            scored_keys.append(_predict(valid, key, _fit_medians(fit, key, min_rows), overall_fit)
+            scored_keys.append(_predict(valid, key, _fit_medians(fit, key, overall_fit, prior_rows), overall_fit)
                                .withColumn("key", F.lit(",".join(key))))
         errors = scored_keys[0].select("key", "pred", "minutes")
         for part in scored_keys[1:]:
@@ -173,7 +176,7 @@ def train_duration_imputer(titles: DataFrame, held_out: float = 0.2, seed: int =
         best_name = min(by_key, key=lambda k: (by_key[k], k != ""))
         best_key = best_name.split(",") if best_name else []
         overall = float(train.agg(_median("minutes")).first()[0])
-        medians = _fit_medians(train, best_key, min_rows) if best_key else None
+        medians = _fit_medians(train, best_key, overall, prior_rows) if best_key else None
         scored = _predict(test, best_key, medians, overall)
         model_mae = _mae(scored)
         baseline_mae = _mae(test.withColumn("pred", F.lit(overall)))

@@ -170,16 +170,16 @@ def country_share(titles: DataFrame) -> DataFrame:
     """Each country's percentage of a type's rows, countries with one row left
     out after the type total is taken; smallest share first.
 
-    One aggregate and one window over its (type, country) rows replace a
-    self-join of the table with its per-type totals: the table is scanned once.
+    The totals sum the (type, country) counts, a few partial sums a task, and
+    join them again, so no task holds all countries of a type.
     """
     counts = (
         titles.where(F.col("country").isNotNull() & F.col("type").isNotNull())
         .groupBy("type", "country").agg(F.count(F.lit(1)).alias("n"))
     )
-    whole = F.sum("n").over(Window.partitionBy("type"))
+    totals = counts.groupBy("type").agg(F.sum("n").alias("whole"))
     return (
-        counts.withColumn("whole", whole).where(F.col("n") > 1)
+        counts.where(F.col("n") > 1).join(totals, "type")
         .select("type", "country", percent_half_up("n", "whole").alias("percentage"))
         .orderBy("percentage", "type", "country")
     )
@@ -385,7 +385,7 @@ def added_date(c) -> "F.Column":
     """Parse 'Month D, YYYY' text (month name in any case, surrounding white
     space ignored) to a date; text that is not a real calendar date is NULL."""
     text = strip_whitespace(c)
-    pattern = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
+    pattern = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})\z"
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_NAMES]),
                              F.lower(F.regexp_extract(text, pattern, 1)))
     day = F.regexp_extract(text, pattern, 2)
@@ -594,30 +594,17 @@ def approx_duration_quantiles(titles: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
-def approx_top_countries(titles: DataFrame, counters: int = 1000,
-                         support: float = 0.015) -> DataFrame:
-    """Heavy-hitter countries from mergeable Misra-Gries summaries.
+def approx_top_countries(titles: DataFrame, support: float = 0.015) -> DataFrame:
+    """Heavy-hitter countries from one pass with a bounded-memory summary.
 
-    Each task keeps at most ``counters`` counters while it streams its rows
-    (memory bounded regardless of the number of countries) and emits its
-    summary; summaries are merged by addition. Every estimate undercounts by
-    at most n / (counters + 1), so reporting estimates of at least
-    ``support * n`` keeps every country above ``support + 1/(counters+1)``
-    of the rows and none below ``support``.
+    Spark's frequent-items sketch tracks 10,000 countries and returns the 100
+    most frequent, so every country above ``support`` of the rows is there
+    with a count that is off by a small share of a thousandth of them.
     """
-    from marquee.operators.sketches import misra_gries_summaries
-
-    summaries = misra_gries_summaries(
-        titles.where(F.col("country").isNotNull()).select("country"), "country", counters)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("est"))
-    total = (summaries.where(F.col("item").isNull())
-             .agg(F.sum("seen").alias("n")).withColumn("one", F.lit(1)))
-    return (
-        merged.where(F.col("item").isNotNull()).withColumn("one", F.lit(1))
-        .join(F.broadcast(total), "one")
-        .where(F.col("est") >= F.col("n") * support)
-        .select(F.col("item").alias("country"), F.col("est").cast("long").alias("est_titles"))
-    )
+    known = titles.where(F.col("country").isNotNull())
+    found = known.agg(F.count("*").alias("n"), F.expr("approx_top_k(country, 100, 10000)").alias("top"))
+    return (found.select("n", F.inline("top")).where(F.col("count") >= F.col("n") * support)
+            .select(F.col("item").alias("country"), F.col("count").cast("long").alias("est_titles")))
 
 
 # ---------------------------------------------------------------------------
@@ -738,10 +725,10 @@ WITH triples AS (
 minutes AS (
   SELECT type, country, duration,
          CASE WHEN length(duration) = 7 THEN
-                CASE WHEN trim(substring(duration, 1, 4)) RLIKE '^[+-]?[0-9]+$'
+                CASE WHEN trim(substring(duration, 1, 4)) RLIKE '^[+-]?[0-9]+\\\\z'
                      THEN try_cast(trim(substring(duration, 1, 4)) AS INT) END
               WHEN length(duration) < 7 THEN
-                CASE WHEN trim(substring(duration, 1, 3)) RLIKE '^[+-]?[0-9]+$'
+                CASE WHEN trim(substring(duration, 1, 3)) RLIKE '^[+-]?[0-9]+\\\\z'
                      THEN try_cast(trim(substring(duration, 1, 3)) AS INT) END
               ELSE 0 END AS minutes
   FROM triples

@@ -22,7 +22,13 @@ from marquee.operators.upsert import (
     key_counts,
     plan_upsert,
 )
-from marquee.sinks.partitioned import read_partitioned, replace_partitions, table_exists
+from marquee.sinks.partitioned import (
+    finish_interrupted_swaps,
+    finished_swaps,
+    read_partitioned,
+    replace_partitions,
+    table_exists,
+)
 from marquee.sources.tables import SNAPSHOT_COLUMNS, SNAPSHOT_VALUE_COLUMNS, read_table
 
 log = logging.getLogger(__name__)
@@ -100,6 +106,7 @@ def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str
 
     day = int(run_date.strftime("%Y%m%d"))
     result = LoadResult(run_date, False, partitions=[day])
+    finish_interrupted_swaps(spark, target_path)
     current = None
     if day_present is None:
         day_present = _day_present(spark, target_path, run_date)
@@ -117,10 +124,11 @@ def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str
     if quarantine_path is None:
         ensure_no_conflicts(plan, SNAPSHOT_KEY)
     else:
-        (plan.conflicts.withColumn("reason", F.lit("several_source_rows_for_target_key"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        set_aside = plan.conflicts.withColumn("reason", F.lit("several_source_rows_for_target_key"))
+        (set_aside.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date_issued").parquet(quarantine_path))
-        result.quarantined = spark.read.parquet(quarantine_path)
+        # A clean delivery writes no file, so the schema is given.
+        result.quarantined = spark.read.schema(set_aside.schema).parquet(quarantine_path)
     replace_partitions(spark, plan.merged, target_path, "date_issued")
     return result
 
@@ -202,7 +210,8 @@ def backfill(spark: SparkSession, delivery: DataFrame, target_path: str,
     the day's partition existed before the load) and ``done``. A rerun skips
     done days; a day that started on an empty partition and whose partition
     now exists had committed before the stop, so it is marked done without
-    loading it twice. A stopped backfill thus resumes at the first day not yet
+    loading it twice. The same holds if the table has finished a partition swap
+    since the day started. A stopped backfill thus resumes at the first day not yet
     written. A conflict on a day stops the backfill, leaving the table as
     after the previous day.
     """
@@ -216,11 +225,15 @@ def backfill(spark: SparkSession, delivery: DataFrame, target_path: str,
         if table_exists(spark, started):
             # Resuming this day: it committed if it began on an empty partition
             # that now holds rows.
-            existed = spark.read.parquet(started).first().existed
-            committed = not existed and _day_present(spark, target_path, day)
+            begun = spark.read.parquet(started).first()
+            existed = begun.existed
+            finish_interrupted_swaps(spark, target_path)
+            committed = (finished_swaps(spark, target_path) > begun.swaps
+                         or not existed and _day_present(spark, target_path, day))
         else:
             existed = _day_present(spark, target_path, day)
-            spark.createDataFrame([(existed,)], "existed boolean").write.parquet(started)
+            spark.createDataFrame([(existed, finished_swaps(spark, target_path))],
+                                  "existed boolean, swaps long").write.parquet(started)
         if not committed:
             try:
                 load_snapshot_day(spark, delivery, target_path, day, day_present=existed)

@@ -39,14 +39,17 @@ def build_session(master: str | None = None, app_name: str = "marquee",
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the session. Only when none is set (a local test session) is a
-    fresh local folder created and registered as the checkpoint folder.
+    Read from the session. Only a session with a local master gets a fresh
+    local folder when none is set; on a cluster that is an error, as other
+    machines wouldn't see such a folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="marquee-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -79,9 +79,11 @@ def staged_merge(df: DataFrame, url: str, target: str, keys: Sequence[str],
     staging table is dropped, and the error is raised. Returns the staging
     table name that was used.
     """
-    staging = create_staging(df, url, target, options, schema=schema, run_id=run_id)
+    run_id = run_id or uuid.uuid4().hex[:12]
+    staging = ".".join(filter(None, [schema, staging_name(target, run_id)]))
     conn = connect()
     try:
+        staging = create_staging(df, url, target, options, schema=schema, run_id=run_id)
         cur = conn.cursor()
         cur.execute(merge_statement(target, staging, keys, df.columns))
         cur.execute(f"ANALYZE {quote_ident(target)}")

@@ -8,6 +8,7 @@ sources skip names starting with ``_`` or ``.`` when they list a folder.
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ log = logging.getLogger(__name__)
 CATALOG_HEADER = ("show_id,type,title,director,cast,country,date_added,release_year,"
                   "duration,listed_in,description,rating")
 
-CSV_NAME = r"(?i)\.csv$"
+CSV_NAME = r"(?i)\.csv\z"
 
 # A CSV dialect that round-trips every string exactly: all fields quoted,
 # doubled quotes, white space kept, and NULL written as \N so that it stays
@@ -80,12 +81,20 @@ def file_name_clashes(listing: DataFrame) -> DataFrame:
 
 
 def relative_path(file_path: Column, root: str) -> Column:
-    """The part of a file URI after ``root`` (given with or without scheme)."""
+    """The part of a file URI after ``root`` (given with or without scheme),
+    with escaped characters as they are in the file's name."""
+    file_path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     root_path = root.split(":", 1)[1] if root.startswith("file:") else root
     root_path = "/" + root_path.lstrip("/")
     return F.regexp_extract(file_path, r"^.*?\Q" + root_path.rstrip("/") + r"\E/(.*)$", 1)
 
 
+def _after_root(path: Column, root: str) -> Column:
+    """The part of a listed path after ``root``; listings don't escape names."""
+    folder = re.sub(r"\Afile:/*", "/", root).rstrip("/")
+    return F.substring(path, F.instr(path, F.lit(folder + "/")) + len(folder) + 1, F.length(path))
+
+
 def read_csv(spark: SparkSession, paths, multiline: bool = False, **options) -> DataFrame:
     """Header CSV with every column a string. ``multiline`` reads quoted
     fields that span lines and doubled quotes inside quotes, at the cost of
@@ -103,8 +112,9 @@ def catalog_file_paths(spark: SparkSession, root: str, folder: str = "catalog")
     The list is file metadata (one entry per file), gathered the same way
     Spark's own file index lists a folder before planning a scan.
     """
-    listing = select_catalog_files(list_files(spark, root, "*.[cC][sS][vV]"), folder)
-    return sorted(r.path for r in listing.select("path").collect())
+    listing = list_files(spark, root, "*.[cC][sS][vV]").select(
+        F.col("path").alias("full"), _after_root(F.col("path"), root).alias("path"), "length")
+    return sorted(r.full for r in select_catalog_files(listing, folder).select("full").collect())
 
 
 def scan_csv_tree(spark: SparkSession, root: str, folder: str = "catalog",
@@ -112,13 +122,15 @@ def scan_csv_tree(spark: SparkSession, root: str, folder: str = "catalog",
     """Every catalog CSV file under ``root`` as one table, with each row's
     source file relative to ``root``.
 
-    Headers are checked file by file (``enforceSchema`` off): a file whose
-    header names or orders the columns differently fails the scan instead of
-    being bound by position.
+    All files must have the same header line, letter case included; the scan
+    fails otherwise.
     """
     paths = catalog_file_paths(spark, root, folder)
     if not paths:
         raise FileNotFoundError(f"no catalog CSV files under {root}")
+    headers = [r.line for r in read_lines(spark, paths, max_lines=1).select("line").distinct().limit(2).collect()]
+    if len(headers) > 1:
+        raise ValueError(f"catalog CSV files under {root} have different headers: {headers}")
     df = read_csv(spark, paths, multiline=multiline, enforceSchema=False)
     return df.select(*df.columns, relative_path(F.col("_metadata.file_path"), root)
                      .alias("source_file"))
@@ -145,7 +157,12 @@ def load_checked_catalog(spark: SparkSession, root: str, paths: list[str],
     others aside. Returns (rows, quarantined files with their headers)."""
     bad = header_mismatches(spark, root, paths, expected)
     rejected = {r.path for r in bad.select("path").collect()}
-    good = [f"{root.rstrip('/')}/{p}" for p in paths if p not in rejected and not _is_hidden(p)]
+    # Spark's reader doesn't see these files, so they are set aside too.
+    hidden = [p for p in paths if _is_hidden(p) and p not in rejected]
+    if hidden:
+        bad = bad.unionByName(spark.createDataFrame([(p, expected) for p in hidden], "path string, header string"))
+        rejected.update(hidden)
+    good = [f"{root.rstrip('/')}/{p}" for p in paths if p not in rejected]
     if not good:
         raise FileNotFoundError(f"no catalog file under {root} has the expected header")
     rows = read_csv(spark, good, multiline=True, enforceSchema=False)
@@ -158,37 +175,50 @@ def _is_hidden(path: str) -> bool:
     return path.rstrip("/").split("/")[-1].startswith(("_", "."))
 
 
+def _numbered(names: list[str]) -> list[str]:
+    """The names, with a number after those that occur before, whatever their
+    letter case."""
+    seen: set[str] = set()
+    out = []
+    for name in names:
+        fresh, n = name, 1
+        while fresh.lower() in seen:
+            n += 1
+            fresh = f"{name}_{n}"
+        seen.add(fresh.lower())
+        out.append(fresh)
+    return out
+
+
 def named_extract(spark: SparkSession, paths: list[str],
                   skip_unreadable: bool = True) -> dict[str, tuple[str, DataFrame]]:
     """Read CSV inputs into datasets named by file stem (the file name up to
     its first dot). A later input with the same name replaces an earlier one;
-    an unreadable input is logged and skipped.
+    a missing or empty input is logged and skipped. Header names that occur
+    before in the line get a number: ``id, id`` becomes ``id, id_2``.
 
     The header lines of all inputs are read in one distributed pass and turned
     into explicit string schemas, so defining the datasets starts no job per
     file. A file whose name starts with '_' or '.' is invisible to Spark's
     file sources, so it is read line by line instead (one record per line).
-    With ``skip_unreadable`` off, an unreadable input raises instead.
+    With ``skip_unreadable`` off, a missing input raises instead.
     """
     heads = {r.path: r.line for r in read_lines(spark, paths, max_lines=1).collect()}
     datasets: dict[str, tuple[str, DataFrame]] = {}
     for path in paths:
         name = path.rstrip("/").split("/")[-1].split(".")[0]
         header = heads.get(path)
-        try:
-            if header is None:
-                raise FileNotFoundError(f"no readable header line in {path}")
-            columns = header.split(",")
-            if _is_hidden(path):
-                df = csv_from_lines(read_lines(spark, [path]), columns)
-            else:
-                schema = StructType([StructField(c, StringType()) for c in columns])
-                df = spark.read.schema(schema).options(header=True).csv(path)
-        except Exception as exc:  # a missing or unreadable input is skipped
+        if header is None:
             if not skip_unreadable:
-                raise
-            log.warning("skipping unreadable input %s: %s", path, exc)
+                raise FileNotFoundError(f"no readable header line in {path}")
+            log.warning("skipping %s: no readable header line", path)
             continue
+        columns = _numbered(header.split(","))
+        if _is_hidden(path):
+            df = csv_from_lines(read_lines(spark, [path]), columns)
+        else:
+            schema = StructType([StructField(c, StringType()) for c in columns])
+            df = spark.read.schema(schema).options(header=True).csv(path)
         datasets[name] = (path, df)
     return datasets
 
@@ -213,9 +243,10 @@ def land_dataset(spark: SparkSession, manifest: DataFrame, root: str, dest: str,
     The manifest (path relative to ``root``, stem, length, modified) is
     returned either way; with ``manifest_only`` nothing is written. The
     header lines of all files are read in one distributed pass; files that
-    share a header are then read by one scan and written by one job,
-    partitioned by stem, so the number of jobs follows the number of
-    distinct layouts, not the number of files. Landing again replaces the
+    share a header are then read by one scan. The scans are joined by column
+    name, with NULL for what a file lacks, and written by one job partitioned
+    by stem, so files of one stem land together whatever their headers.
+    Landing again replaces the
     stems it lands and leaves other stems as they are. Source files are only
     read, never moved.
     """
@@ -228,11 +259,15 @@ def land_dataset(spark: SparkSession, manifest: DataFrame, root: str, dest: str,
     for f in sorted(files):
         if f in heads:
             layouts.setdefault(heads[f], []).append(f)
+    landed: DataFrame | None = None
     for group in layouts.values():
         df = read_csv(spark, group, multiline=True, enforceSchema=False)
-        stem = F.substring_index(file_name(F.col("_metadata.file_path")), ".", 1)
-        (df.select(*df.columns, stem.alias("stem")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("stem").parquet(dest))
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        part = df.select(*df.columns, F.substring_index(file_name(path), ".", 1).alias("stem"))
+        landed = part if landed is None else landed.unionByName(part, allowMissingColumns=True)
+    if landed is not None:
+        (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("stem").parquet(dest))
     return manifest
 
 

@@ -17,17 +17,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over the cluster's cores when it has fewer
-    partitions than cores, ahead of CPU-heavy per-row work. Large inputs,
-    which already have more partitions than cores, are returned unchanged,
-    so no shuffle is added where the scan already parallelises."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 SNAPSHOT_COLUMNS = [
     "date_issued", "show_id", "media_type", "title", "country", "release_year",
     "duration", "listed_in", "description", "rating",

@@ -1,13 +1,9 @@
-import datetime as dt
 import os
 
-import duckdb
 import pytest
 
 from marquee.session import build_session, shared_root
 
-TABLES = ["titles", "snapshots", "members", "member_ids", "title_feed", "csv_lines", "files"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -27,23 +23,3 @@ def tables_dir(request, data_root) -> str:
     """A folder of test tables; the odd copy carries NULLs, repeats and
     repeated keys."""
     return os.path.join(data_root, request.param)
-
-
-def duck_for(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
-def canon(rows):
-    def norm(v):
-        if isinstance(v, float):
-            return round(v, 9)
-        if isinstance(v, (list, tuple)):
-            return tuple(norm(x) for x in v)
-        if isinstance(v, dt.datetime):
-            return v.replace(tzinfo=None)
-        return v
-    return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)

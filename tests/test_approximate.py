@@ -35,7 +35,7 @@ def test_approx_top_countries_within_bounds(spark, tables_dir):
         assert abs(est - counts[c]) <= 0.005 * n
 
 
-def test_misra_gries_on_a_skewed_stream(spark):
+def test_top_countries_of_a_skewed_column(spark):
     # One value holds a third of the rows; many rare values follow.
     rows = [("hot",)] * 3000 + [(f"v{i % 400}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "country string").repartition(6)
@@ -45,9 +45,9 @@ def test_misra_gries_on_a_skewed_stream(spark):
     titles = titles.toDF("show_id", "type", "title", "director", "cast", "country", "date_added",
                          "release_year", "duration", "listed_in", "description", "rating",
                          "source_file")
-    got = {r.country: r.est_titles for r in cr.approx_top_countries(titles, counters=50).collect()}
+    got = {r.country: r.est_titles for r in cr.approx_top_countries(titles, support=0.02).collect()}
     assert set(got) == {"hot"}
-    assert abs(got["hot"] - 3000) <= len(rows) / 51
+    assert abs(got["hot"] - 3000) <= 0.005 * len(rows)
     assert df.count() == 9000
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import canon, duck_for
+from duck_tables import canon, duck_for
 from marquee.plans import catalog_reports as cr
 
 # Hand-built catalog rows covering the edge cases of the running-time rules:
@@ -101,7 +101,9 @@ def test_plans_stay_in_the_jvm(spark, data_root):
 
 def test_country_share_scans_once_and_prunes_columns(spark, data_root):
     titles = spark.read.parquet(f"{data_root}/sf0.01/titles.parquet")
-    plan = _plan(cr.country_share(titles))
+    report = cr.country_share(titles)
+    report.collect()
+    plan = _plan(report).split("Initial Plan")[0]  # what ran: the counts are read again, not the table
     assert plan.count("FileScan parquet") == 1
     assert "ReadSchema: struct<type:string,country:string>" in plan
 

@@ -113,3 +113,11 @@ def test_split_list_matches_python(spark, texts):
     got = [r[0] for r in df.select(split_list("c")).collect()]
     want = [list(dict.fromkeys(p.strip() for p in t.split(",") if p.strip())) for t in texts]
     assert got == want
+
+
+def test_a_trailing_line_break_is_not_part_of_a_number(spark):
+    from marquee.functions.columns import UUID_V4_PATTERN, int_in_text
+
+    row = spark.createDataFrame([("2019\n", "0a0a0a0a-0a0a-4a0a-8a0a-0a0a0a0a0a0a\n")], "y string, u string").select(
+        int_in_text("y").alias("y"), F.col("u").rlike(UUID_V4_PATTERN).alias("u")).first()
+    assert tuple(row) == (None, False)

@@ -150,3 +150,39 @@ def test_line_reader_streams_in_bounded_chunks(tmp_path):
         assert got == want
         assert all(len(part) <= 2 for part in iter_lines(str(path), chunk=3, batch=2))
         assert [line for part in iter_lines(str(path), max_lines=1, chunk=2) for line in part] == want[:1]
+
+
+def test_files_of_one_stem_with_different_headers_land_together(spark):
+    root, dest = new_run_dir(spark, "test-stems"), new_run_dir(spark, "test-landed")
+    _write(root, "catalog/1/x.csv", "a,b\n1,2\n")
+    _write(root, "catalog/2/x.csv", "b,c\n3,4\n")
+    manifest = spark.createDataFrame([(f"catalog/{i}/x.csv", "x", 8, None) for i in (1, 2)],
+                                     "path string, stem string, length long, modified timestamp")
+    fs.land_dataset(spark, manifest, root, dest)
+    landed = spark.read.parquet(dest)
+    assert sorted(map(tuple, landed.select("a", "b", "c").collect()), key=str) == [
+        ("1", "2", None), (None, "3", "4")]
+
+
+def test_repeated_header_names_are_numbered(spark):
+    root = new_run_dir(spark, "test-repeated")
+    _write(root, "r.csv", "id,id,v\n1,2,3\n")
+    _, df = fs.named_extract(spark, [f"{root}/r.csv"])["r"]
+    assert df.columns == ["id", "id_2", "v"]
+    assert [tuple(r) for r in df.collect()] == [("1", "2", "3")]
+
+
+def test_tree_scan_keeps_file_names_and_compares_headers_exactly(spark):
+    root = new_run_dir(spark, "test-names") + "/catalog/in"
+    _write(root, "other/z.csv", "q\n1\n")
+    _write(root, "catalog/my file+1.csv", HEADER + "\ns1,Movie\n")
+    rows = fs.scan_csv_tree(spark, root).collect()
+    assert [(r.show_id, r.source_file) for r in rows] == [("s1", "catalog/my file+1.csv")]
+    _write(root, "catalog/upper.csv", HEADER.upper() + "\ns2,Movie\n")
+    with pytest.raises(ValueError):
+        fs.scan_csv_tree(spark, root)
+
+
+def test_unseen_file_with_a_good_header_is_set_aside(spark, tree):
+    rows, bad = fs.load_checked_catalog(spark, tree, ["catalog/a.csv", "catalog/_h.csv"])
+    assert rows.count() == 1 and [r.path for r in bad.collect()] == ["catalog/_h.csv"]

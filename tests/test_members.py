@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from conftest import canon, duck_for
+from duck_tables import canon, duck_for
 from marquee.plans import member_reports as mr
 from marquee.session import new_run_dir
 from marquee.sources.files import EXACT_CSV_OPTIONS

@@ -4,7 +4,7 @@ import datetime as dt
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from conftest import canon, duck_for
+from duck_tables import canon, duck_for
 from marquee.operators.upsert import UpsertConflictError, keyed_upsert, plan_upsert
 from marquee.plans import snapshot_jobs as sj
 from marquee.session import new_run_dir
@@ -227,3 +227,30 @@ def test_upsert_matches_brute_force_and_keeps_target_keys(spark, target, source)
         s_unique = spark.createDataFrame(list(unique.values()), SCHEMA)
         once = keyed_upsert(t, s_unique, KEYS)
         assert _rows(keyed_upsert(once, s_unique, KEYS)) == _rows(once)
+
+
+def test_clean_delivery_in_quarantine_mode(spark):
+    target, aside = new_run_dir(spark, "test-target"), new_run_dir(spark, "test-aside")
+    day = dt.date(2024, 1, 1)
+    sj.load_snapshot_day(spark, _catalog(spark, [("s1", "old")]), target, day)
+    result = sj.load_snapshot_day(spark, _catalog(spark, [("s1", "new")]), target, day, quarantine_path=aside)
+    assert result.quarantined.count() == 0
+    assert [r.title for r in read_partitioned(spark, target, SNAPSHOT_COLUMNS).collect()] == ["new"]
+
+
+def test_swap_that_stopped_half_way_is_finished_by_the_next_load(spark, monkeypatch):
+    from marquee.sinks import partitioned
+
+    target, day = new_run_dir(spark, "test-swap"), dt.date(2024, 1, 1)
+    sj.load_snapshot_day(spark, _catalog(spark, [("s1", "old")]), target, day)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(partitioned, "_swap_in", stop)
+        with pytest.raises(KeyboardInterrupt):
+            sj.load_snapshot_day(spark, _catalog(spark, [("s1", "new")]), target, day)
+    assert partitioned.finish_interrupted_swaps(spark, target) == 1
+    assert [r.title for r in read_partitioned(spark, target, SNAPSHOT_COLUMNS).collect()] == ["new"]
+    assert partitioned.finish_interrupted_swaps(spark, target) == 0
