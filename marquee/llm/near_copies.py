@@ -7,12 +7,13 @@
    Jaccard similarity, best where it is high, at 128 bytes a text.
 2. Texts with equal sets are one candidate from here on, so exact copies cost
    nothing.
-3. Candidates that share a band meet in blocks of bounded size. The estimate
-   rules out most pairs. Of the others, a block first reports only enough to
-   connect what looks alike: fewer links than texts, not all pairs.
-4. Reported links are confirmed on the full sets. A second pass reports every
-   remaining pair between texts that are not connected yet, so a link that
-   failed hides no other one.
+3. Candidates that share a band meet in blocks of bounded size. A block reports
+   only enough of the pairs that look alike to connect what they connect: fewer
+   pairs than texts. What is connected this way is a cluster, and every link
+   lies within one.
+4. The full sets of each cluster meet in blocks again, once and not once a
+   band. There the sets decide, and again a block reports only the links that
+   connect something new. So neither step writes all pairs of a large group.
 
 A pair of similarity 0.8 shares no band with probability 3 in a million. The
 threshold of the estimate lies four standard deviations below the limit.
@@ -24,11 +25,11 @@ most. No task holds more than two blocks of sketches.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import in_slices, saved
@@ -40,6 +41,8 @@ VALUES = 512
 BANDS, ROWS = 32, 5
 BITS = 1024
 BLOCK = 4096
+# Hashes of full sets on each side of a block, 8 MB.
+BLOCK_ITEMS = 1 << 20
 
 # A-Z to lower case, white space to a space, all other bytes to themselves.
 PLAIN_BYTES = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -135,42 +138,78 @@ def described(docs: DataFrame, id_column: str, text: str, words: int) -> DataFra
                        F.col(text).alias("text")).mapInArrow(describe, schema)
 
 
-def links_in_block(ids: np.ndarray, sides: np.ndarray, labels: np.ndarray, sketches: np.ndarray,
-                   most: int, every: bool) -> Iterator[tuple[int, int]]:
-    """Pairs of differently labelled texts that differ in ``most`` bits at
-    most; each pair is from both sides if there are two. Without ``every``,
-    only enough of them to connect what they connect, most similar first."""
-    labels, crossing = labels.copy(), len(np.unique(sides)) > 1
+def links_in_block(ids: np.ndarray, sides: np.ndarray, sketches: np.ndarray, most: int,
+                   linked: Callable[[int, np.ndarray], np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
+    """Enough pairs to connect what all pairs of the block connect, most similar
+    first. A pair differs in ``most`` bits at most, passes ``linked``, which
+    compares one text with several, and is from both sides if there are two."""
+    labels, crossing = np.arange(len(ids)), len(np.unique(sides)) > 1
     for i in range(len(ids) - 1):
         bits = np.bitwise_count(sketches[i + 1:] ^ sketches[i]).sum(axis=1, dtype=np.int64)
         close = (bits <= most) & (labels[i + 1:] != labels[i])
         if crossing:
             close &= sides[i + 1:] != sides[i]
         found = np.flatnonzero(close)
-        if not len(found):
-            continue
-        if not every:
-            found = found[np.argsort(bits[found], kind="stable")]
-            joined, first = np.unique(labels[i + 1:][found], return_index=True)
-            found = found[first]
+        found = found[np.argsort(bits[found], kind="stable")] + i + 1
+        if linked is not None and len(found):
+            found = found[linked(i, found)]
+        if len(found):
+            joined, first = np.unique(labels[found], return_index=True)
             labels[np.isin(labels, joined)] = labels[i]
-        for j in found:
-            yield int(ids[i]), int(ids[i + 1 + j])
+            for j in found[first]:
+                yield int(ids[i]), int(ids[j])
 
 
-def candidate_links(members: DataFrame, most: int, every: bool) -> DataFrame:
-    """(a, b) with a < b: pairs worth confirming among ``members`` (band, low,
-    high, side, id, label, sketch), of which the first three name a block."""
+def similar_to(items: np.ndarray, ends: np.ndarray, similar_percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Compares a block's sets, which lie one after the other in ``items``."""
+    codes = np.unique(items, return_inverse=True)[1]
+    sizes, marked = np.diff(ends), np.zeros(len(items), bool)
+
+    def linked(i: int, others: np.ndarray) -> np.ndarray:
+        own = codes[ends[i]:ends[i + 1]]
+        marked[own] = True
+        common = np.array([np.count_nonzero(marked[codes[ends[j]:ends[j + 1]]]) for j in others])
+        marked[own] = False
+        return 100 * common >= similar_percent * (sizes[i] + sizes[others] - common)
+
+    return linked
+
+
+def in_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
+    """The rows of groups that are dealt to ``blocks`` sides each, once for
+    every two sides (``low``, ``high``) that include their own (``side``)."""
+    return (rows.withColumn("blocks", blocks.cast("int"))
+            .withColumn("side", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other"))
+            .drop("blocks", "other"))
+
+
+def links(members: DataFrame, group: str, most: int, similar_percent: int | None = None) -> DataFrame:
+    """(a, b) with a < b: connecting pairs among ``members`` (group, low, high,
+    side, id, sketch), of which the first three name a block. With
+    ``similar_percent``, their sets (``items``) decide."""
+    blocks = [group, "low", "high"]
+    columns = [*blocks, "side", "id", "sketch", *(["items"] if similar_percent else [])]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
 
-        def links(table: pa.Table) -> pa.RecordBatch:
-            keys = np.stack([table[c].to_numpy() for c in ("band", "low", "high")], axis=1)
+        def found(table: pa.Table) -> pa.RecordBatch:
+            keys = np.stack([table[c].to_numpy() for c in blocks], axis=1)
             cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-            ids, sides, labels = (table[c].to_numpy() for c in ("id", "side", "label"))
+            ids, sides = table["id"].to_numpy(), table["side"].to_numpy()
             sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
-            pairs = {(min(p), max(p)) for a, b in zip([0, *cuts], [*cuts, len(ids)], strict=True) if b - a > 1
-                     for p in links_in_block(ids[a:b], sides[a:b], labels[a:b], sketches[a:b], most, every)}
+            pairs = set()
+            for a, b in zip([0, *cuts], [*cuts, len(ids)], strict=True):
+                if b - a > 1:
+                    linked = None
+                    if similar_percent:
+                        sets = table["items"].slice(a, b - a).combine_chunks()
+                        ends = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
+                        linked = similar_to(sets.flatten().to_numpy(), ends, similar_percent)
+                    pairs.update((min(p), max(p)) for p in links_in_block(
+                        ids[a:b], sides[a:b], sketches[a:b], most, linked))
             a, b = zip(*sorted(pairs), strict=True) if pairs else ((), ())
             return pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -178,22 +217,21 @@ def candidate_links(members: DataFrame, most: int, every: bool) -> DataFrame:
             table = pa.Table.from_batches([batch])
             if rest is not None:
                 table = pa.concat_tables([rest, table])
-            last = [table[c][-1] for c in ("band", "low", "high")] if len(table) else None
+            last = [table[c][-1] for c in blocks] if len(table) else None
             if last is None:
                 continue
             # The last block may go on in the next batch.
             same = np.logical_and.reduce([table[c].to_numpy() == v.as_py()
-                                          for c, v in zip(("band", "low", "high"), last, strict=True)])
+                                          for c, v in zip(blocks, last, strict=True)])
             begins = int(np.argmax(same))
             rest = table.slice(begins)
             if begins:
-                yield links(table.slice(0, begins))
+                yield found(table.slice(0, begins))
         if rest is not None:
-            yield links(rest)
+            yield found(rest)
 
-    blocks = ["band", "low", "high"]
-    return (members.repartition(*blocks).sortWithinPartitions(*blocks)
-            .select(*blocks, "side", "id", "label", "sketch").mapInArrow(find, "a long, b long").distinct())
+    return (members.repartition(*blocks).sortWithinPartitions(*blocks).select(*columns)
+            .mapInArrow(find, "a long, b long").distinct())
 
 
 def similar_sets(docs: DataFrame, id_column: str = "doc_id", text: str = "text", words: int = WORDS,
@@ -212,41 +250,26 @@ def similar_sets(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     sets = saved(described(docs, id_column, text, words), "shingle-sets")
     equal = saved(sets.where("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest")
                   .agg(F.min("id").alias("set_id")), "equal-sets")
-    one_each = saved(sets.select("id", "digest", "bands", "sketch").join(equal, "digest")
-                     .where("id = set_id").dropDuplicates(["digest"]).select("id", "bands", "sketch"),
+    one_each = saved(sets.join(equal, "digest")
+                     .where("id = set_id").dropDuplicates(["digest"])
+                     .select("id", "n_shingles", "bands", "sketch"),
                      "distinct-sets")
 
     in_bands = one_each.select("id", F.explode("bands").alias("band"))
     shared = in_bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(in_bands.join(shared, "band")
-                    .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-                    .withColumn("side", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                    .select("id", "band", "side", F.least("side", "other").alias("low"),
-                            F.greatest("side", "other").alias("high"))
-                    .join(one_each.select("id", "sketch"), "id"), "band-members")
-
-    candidates = saved(members.select("id").distinct(), "candidates")
-    full_sets = saved(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
-                      .join(candidates, "id").dropDuplicates(["id"])
-                      .select("id", _shingle_array(words)("text").alias("items")), "candidate-sets")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        common = F.size(F.array_intersect("items_a", "items_b"))
-        union = F.size("items_a") + F.size("items_b") - common
-        return (pairs.join(full_sets.select(F.col("id").alias("a"), F.col("items").alias("items_a")), "a")
-                .join(full_sets.select(F.col("id").alias("b"), F.col("items").alias("items_b")), "b")
-                .where(100 * common >= similar_percent * union).select("a", "b"))
-
+    members = (in_blocks(in_bands.join(shared, "band"), F.ceil(F.col("n") / BLOCK))
+               .join(one_each.select("id", "sketch"), "id"))
     most = most_different_bits(similar_percent)
-    links = saved(confirmed(candidate_links(members.withColumn("label", F.col("id")), most, every=False)),
-                  "first-links")
-    groups = _groups(links)
-    labelled = (members.join(groups, "id", "left")
-                .withColumn("label", F.coalesce("component", "id")).drop("component"))
-    more = saved(confirmed(candidate_links(labelled, most, every=True)), "more-links")
-    if not more.isEmpty():
-        groups = _groups(links.unionByName(more))
+    clusters = saved(_groups(saved(links(members, "band", most), "alike")), "clusters")
+
+    sizes = (clusters.join(one_each.select("id", "n_shingles"), "id").groupBy("component")
+             .agg(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_ITEMS).alias("size")))
+    full_sets = saved(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
+                      .join(clusters, "id").dropDuplicates(["id"])
+                      .select("id", "component", _shingle_array(words)("text").alias("items")), "cluster-sets")
+    compared = (in_blocks(full_sets.join(sizes, "component"), F.ceil("size"))
+                .join(one_each.select("id", "sketch").dropDuplicates(["id"]), "id"))
+    groups = _groups(saved(links(compared, "component", most, similar_percent), "links"))
 
     found = equal.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "digest", F.coalesce("component", "set_id").alias("component"))
@@ -265,9 +288,9 @@ def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text: str =
     return docs.join(dropped, docs[id_column] == dropped["dropped_id"], "left_anti")
 
 
-def _groups(links: DataFrame) -> DataFrame:
+def _groups(pairs: DataFrame) -> DataFrame:
     """(id, component) of the linked ids."""
-    return connected_components(links.select(F.explode(F.array("a", "b")).alias("id"),
+    return connected_components(pairs.select(F.explode(F.array("a", "b")).alias("id"),
                                              F.col("a").alias("key")))
 
 
