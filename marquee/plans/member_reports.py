@@ -168,6 +168,25 @@ def assign_uuid(spark: SparkSession, members: DataFrame, out_path: str | None =
     return spark.read.parquet(out_path)
 
 
+def member_daily_load(spark: SparkSession, members: DataFrame, lookup: DataFrame, run_date: dt.date,
+                      out_dir: str) -> DataFrame:
+    """Give every new member id a UUID, then enrich all members.
+
+    Writes the extended lookup (id, uuid, is_new) to ``out_dir/lookup`` and,
+    with the UUIDs read back from it, the enriched members to
+    ``out_dir/enriched``. Returns the extended lookup. With that as the next
+    run's lookup, known ids keep their UUIDs.
+    """
+    known = lookup.select("id").where(F.col("id").isNotNull()).distinct()
+    fresh = (members.select("id").where(F.col("id").isNotNull()).distinct()
+             .join(known, "id", "left_anti").select("id", F.uuid().alias("uuid"), F.lit(True).alias("is_new")))
+    (lookup.select("id", "uuid", F.lit(False).alias("is_new")).unionByName(fresh)
+     .write.mode("errorifexists").parquet(f"{out_dir}/lookup"))
+    extended = spark.read.parquet(f"{out_dir}/lookup")
+    enrich_users(members, extended, run_date).write.mode("errorifexists").parquet(f"{out_dir}/enriched")
+    return extended
+
+
 def uuid_format_issues(lookup: DataFrame) -> DataFrame:
     """Lookup rows whose uuid is missing or not a lower-case version-4 UUID."""
     issue = (F.when(F.col("uuid").isNull(), F.lit("missing"))
@@ -240,5 +259,10 @@ def assign_uuid_job(spark: SparkSession, base: str) -> DataFrame:
     return assign_uuid(spark, _members(spark, base))
 
 
+def member_daily_load_job(spark: SparkSession, base: str) -> DataFrame:
+    return member_daily_load(spark, _members(spark, base), _lookup(spark, base), RUN_DATE,
+                             new_run_dir(spark, "member-load"))
+
+
 def uuid_format_check_job(spark: SparkSession, base: str) -> DataFrame:
     return quarantine_lookup(spark, _lookup(spark, base), new_run_dir(spark, "lookup-check"))

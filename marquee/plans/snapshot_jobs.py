@@ -29,6 +29,8 @@ from marquee.sinks.partitioned import (
     replace_partitions,
     table_exists,
 )
+from marquee.session import new_run_dir
+from marquee.sources.files import delivery_days, header_mismatches, read_csv
 from marquee.sources.tables import SNAPSHOT_COLUMNS, SNAPSHOT_VALUE_COLUMNS, read_table
 
 log = logging.getLogger(__name__)
@@ -133,6 +135,53 @@ def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str
     return result
 
 
+def load_landed_days(spark: SparkSession, root: str, target_path: str,
+                     quarantine_path: str) -> list[LoadResult]:
+    """Load every delivery below ``root``/.../catalog/yyyy/MM/dd into the
+    snapshot table, each under the day of its folder, in date order.
+
+    A file without the expected header is set aside whole and listed, with its
+    header, in ``quarantine_path/files``; source rows that share a key the
+    target holds go to ``quarantine_path/rows``. A day without a good file
+    changes nothing.
+    """
+    days = delivery_days(spark, root)
+    bad = header_mismatches(spark, root, [p for paths in days.values() for p in paths])
+    (bad.withColumn("reason", F.lit("unexpected_header"))
+     .write.mode("overwrite").parquet(f"{quarantine_path}/files"))
+    aside = {r.path for r in spark.read.parquet(f"{quarantine_path}/files").select("path").collect()}
+    results = []
+    for day, paths in days.items():
+        good = [f"{root.rstrip('/')}/{p}" for p in paths if p not in aside]
+        if good:
+            delivery = read_csv(spark, good, multiline=True, enforceSchema=False)
+            results.append(load_snapshot_day(spark, delivery, target_path, dt.datetime.strptime(day, "%Y%m%d").date(),
+                                             quarantine_path=f"{quarantine_path}/rows"))
+    return results
+
+
+def drop_old_days(spark: SparkSession, target_path: str, run_date: dt.date, keep_days: int) -> DataFrame:
+    """Remove snapshot days more than ``keep_days`` calendar days before
+    ``run_date``; returns (date_issued, rows) of each day removed.
+
+    Each such partition is overwritten with no rows, so no other day is read
+    or written. Rows whose ``date_issued`` spells no calendar date stay. The
+    report is written first: a run that stops in between can be repeated and
+    then reports what was left.
+    """
+    finish_interrupted_swaps(spark, target_path)
+    table = spark.read.parquet(target_path)
+    day = F.try_to_timestamp(F.lpad(F.col("date_issued").cast("string"), 8, "0"), F.lit("yyyyMMdd")).cast("date")
+    report = new_run_dir(spark, "dropped-days")
+    (table.where(day < F.lit(run_date - dt.timedelta(days=keep_days)))
+     .groupBy("date_issued").agg(F.count(F.lit(1)).alias("rows")).write.parquet(report))
+    dropped = spark.read.schema("date_issued int, rows long").parquet(report)
+    nothing = spark.createDataFrame([], table.drop("date_issued").schema)
+    for row in dropped.collect():
+        nothing.write.mode("overwrite").parquet(f"{target_path.rstrip('/')}/date_issued={row.date_issued}")
+    return dropped
+
+
 def load_snapshot_day_jdbc(spark: SparkSession, delivery: DataFrame, url: str, target_table: str,
                            run_date: dt.date, options: dict[str, str], connect,
                            schema: str | None = None) -> str:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from marquee.functions.columns import is_blank
+from marquee.functions.feed import is_json_object_line
 from marquee.sources.lines import csv_from_lines, read_lines
 
 log = logging.getLogger(__name__)
@@ -117,6 +119,34 @@ def catalog_file_paths(spark: SparkSession, root: str, folder: str = "catalog")
     return sorted(r.full for r in select_catalog_files(listing, folder).select("full").collect())
 
 
+def delivery_days(spark: SparkSession, root: str, folder: str = "catalog") -> dict[str, list[str]]:
+    """The catalog files below ``folder``/yyyy/MM/dd, relative to ``root``, by
+    day (yyyyMMdd) in date order. File metadata only, like the other listings."""
+    path = _after_root(F.col("path"), root)
+    day = F.regexp_replace(F.regexp_extract(path, rf"(?:^|/)\Q{folder}\E/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/", 1), "/", "")
+    found = select_catalog_files(list_files(spark, root, "*.[cC][sS][vV]")
+                                 .select(path.alias("path"), day.alias("day"), "length"), folder)
+    days: dict[str, list[str]] = {}
+    for row in found.where("day <> ''").select("day", "path").orderBy("day", "path").collect():
+        days.setdefault(row.day, []).append(row.path)
+    return days
+
+
+def csv_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """(path relative to ``root``, stem, length, modified) of every non-empty
+    CSV file in any folder whose name doesn't start with '_' or '.'."""
+    listing = list_files(spark, root, "*.[cC][sS][vV]")
+    return listing.where("length > 0").select(
+        _after_root(F.col("path"), root).alias("path"),
+        F.substring_index(file_name(F.col("path")), ".", 1).alias("stem"), "length", "modified")
+
+
+def read_landed(spark: SparkSession, dest: str, columns: list[str]) -> DataFrame:
+    """The tables that ``land_dataset`` wrote, with each row's stem; all text."""
+    schema = StructType([StructField(c, StringType()) for c in [*columns, "stem"]])
+    return spark.read.schema(schema).parquet(dest).select("stem", *columns)
+
+
 def scan_csv_tree(spark: SparkSession, root: str, folder: str = "catalog",
                   multiline: bool = True) -> DataFrame:
     """Every catalog CSV file under ``root`` as one table, with each row's
@@ -303,13 +333,22 @@ def read_json(spark: SparkSession, paths, schema: StructType | None = None) -> D
     return reader.json(paths)
 
 
+# What stands before a JSON number (no digits outside strings), and the number.
+JSON_NUMBER = (r'\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+               r'(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)')
+
+
 def read_feed_json(spark: SparkSession, paths, schema: StructType = FEED_JSON_SCHEMA,
                    recursive: bool = False) -> DataFrame:
-    """Line-delimited JSON with a declared schema; a line that does not parse
-    keeps its text in ``_corrupt_record`` with every other field NULL. Text
-    fields keep JSON numbers exactly as written ('9.50' stays '9.50'). Spark's
-    reader takes a line holding an object followed by more text as that
-    object."""
-    return (spark.read.schema(schema).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt_record")
-            .option("recursiveFileLookup", str(recursive).lower()).json(paths))
+    """Line-delimited JSON with a declared schema of text fields. Blank lines
+    give no row; a line that is not exactly one JSON object keeps its text in
+    ``_corrupt_record`` with every other field NULL. Numbers are put in quotes
+    before parsing, so they stay as written ('9.50' stays '9.50')."""
+    lines = (spark.read.option("recursiveFileLookup", str(recursive).lower()).text(paths)
+             .where(~is_blank("value")))
+    fields = StructType([f for f in schema if f.name != "_corrupt_record"])
+    whole = F.coalesce(is_json_object_line(F.col("value")), F.lit(False))
+    quoted = F.regexp_replace("value", JSON_NUMBER, '$1"$2"')
+    return (lines.select(F.when(~whole, F.col("value")).alias("_corrupt_record"),
+                         F.from_json(F.when(whole, quoted), fields).alias("_record"))
+            .select("_corrupt_record", "_record.*").select(*schema.names))
