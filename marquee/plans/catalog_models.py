@@ -8,6 +8,7 @@ running-time model), so training scales with the catalog.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +21,8 @@ from marquee.functions.columns import canonical_type, strip_whitespace
 from marquee.session import new_run_dir
 from marquee.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Fields the type model reads. Free text (title, description, cast) carries
 # no type signal and only adds noise to a hashed bag of words.
 TYPE_TEXT_COLUMNS = ["duration", "listed_in", "rating"]
@@ -188,14 +191,26 @@ def train_duration_imputer(titles: DataFrame, held_out: float = 0.2, seed: int =
     return DurationModelReport(best_key, model_mae, baseline_mae, n, predictions)
 
 
+def save_quality(spark: SparkSession, out_path: str, **figures: float) -> None:
+    """Log a model's held-out figures and keep them as a one-row table."""
+    log.info("model quality: %s", figures)
+    (spark.createDataFrame([tuple(map(float, figures.values()))], ", ".join(f"{name} double" for name in figures))
+     .coalesce(1).write.mode("errorifexists").parquet(out_path))
+
+
 # ---------------------------------------------------------------------------
 # Runners over a warehouse folder.
 
 def type_classifier_job(spark: SparkSession, base: str) -> DataFrame:
     report = train_type_classifier(spark, read_table(spark, base, "titles"),
                                    model_path=new_run_dir(spark, "type-model"))
+    save_quality(spark, new_run_dir(spark, "type-model-quality"), held_out_accuracy=report.held_out_accuracy,
+                 held_out_rows=report.held_out_rows)
     return report.predictions
 
 
 def duration_imputer_job(spark: SparkSession, base: str) -> DataFrame:
-    return train_duration_imputer(read_table(spark, base, "titles")).predictions
+    report = train_duration_imputer(read_table(spark, base, "titles"))
+    save_quality(spark, new_run_dir(spark, "duration-model-quality"), held_out_mae=report.held_out_mae,
+                 baseline_mae=report.baseline_mae, held_out_rows=report.held_out_rows)
+    return report.predictions
