@@ -1,9 +1,9 @@
 """Secrets in texts: broad candidates, and a random forest that removes false
 positives.
 
-A candidate is a run of 12 to 200 characters as keys, passwords and tokens have
-them, with a digit in it. Many are something else: numbers, addresses, names of
-files. The forest judges by what holds for formats it has never seen: length,
+A candidate is a run of 12 or more characters as keys, passwords and tokens have
+them, with a digit in it, or any value assigned to a password, secret or token.
+Many are something else: numbers, addresses, names of files, words of a sentence. The forest judges by what holds for formats it has never seen: length,
 how often the kind of character changes, how much of it dictionary words cover,
 whether its path speaks of tests, and the words before and after it.
 
@@ -23,11 +23,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHARACTERS = r"A-Za-z0-9+/_@.:=-"
+# An assigned value can have these too. White space, quotes, brackets and the
+# signs that separate values end it.
+ASSIGNED_CHARACTERS = r"!$%^*#~?|\\" + CHARACTERS
 NEARBY = 32  # characters looked at before and after a candidate
+ASSIGNED_NAME = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|api[_-]?key)[A-Za-z0-9_-]{0,24}"
+# The name and its value in one run, and a value after a space or quote.
+ASSIGNED_WITHIN = rf"(?=[A-Za-z0-9+/_@.-]*+[=:])(?=[{CHARACTERS}]*?{ASSIGNED_NAME}+[=:]{{1,2}}+[{ASSIGNED_CHARACTERS}])"
+ASSIGNED_BEFORE = (rf"(?=[{ASSIGNED_CHARACTERS}])(?<=[\s\"'>])(?<=[=:]>?\s{{0,16}}[\"']?)"
+                   rf"(?<={ASSIGNED_NAME}[\"']?\s{{0,16}}[=:]{{1,2}}>?\s{{0,16}}[\"']?)")
+ASSIGNED = rf"(?:{ASSIGNED_BEFORE}|{ASSIGNED_WITHIN})"
+LONG_RUN = rf"(?=[{CHARACTERS}]{{12}})(?=[{CHARACTERS}]*?[0-9])"
 # Groups: what stands before a candidate, the candidate, what stands after it.
 # Cheap conditions come first, so that most places in a text fail at once.
-CANDIDATE = (rf"(?s)(?<![{CHARACTERS}])(?=[{CHARACTERS}]{{12,200}}+(?![{CHARACTERS}]))(?=[{CHARACTERS}]*?[0-9])"
-             rf"(?<=(\A.{{0,{NEARBY - 1}}}|.{{{NEARBY}}}))([{CHARACTERS}]++)(?=(.{{0,{NEARBY}}}))")
+CANDIDATE = (rf"(?s)(?<![{CHARACTERS}])(?:{LONG_RUN}|{ASSIGNED})(?<=(\A.{{0,{NEARBY - 1}}}|.{{{NEARBY}}}))"
+             rf"({ASSIGNED}[{ASSIGNED_CHARACTERS}]++|[{CHARACTERS}]++)(?=(.{{0,{NEARBY}}}))")
 
 # Words next to a value that call it secret, or call it an example.
 SECRET_WORDS = r"(?i)secret|token|passw|pwd|api.?key|auth|credential|private|bearer"
@@ -48,7 +58,7 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", p
         return F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(number))
 
     found = docs.select(F.col(id_column).alias("id"), F.col(path).cast("string").alias("path"),
-                        F.col(text).alias("text")).where(F.col("text").rlike("[0-9]"))
+                        F.col(text).alias("text")).where(F.col("text").rlike(f"[0-9]|{ASSIGNED_NAME}"))
     return found.select("id", "path", F.posexplode(F.arrays_zip(
         group(1).alias("before"), group(2).alias("value"), group(3).alias("after")))).select(
             "id", "path", F.col("pos").alias("place"), "col.value", "col.before", "col.after")
@@ -80,9 +90,13 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
 
 def labelled_by_format(found: DataFrame) -> DataFrame:
     """The candidates of known formats, with ``label`` 1 for secrets."""
-    assigned = (F.concat("before", "value").rlike(r"(?i)(?:passw(?:or)?d|secret|token|api_?key)[\"']?\s*[=:]\s*[\"']?[^\s]{12,}\z")
-                & ~F.col("value").rlike(EXAMPLE_WORDS))
-    label = F.when(F.col("value").rlike(KNOWN_SECRET) | assigned, 1.0).when(F.col("value").rlike(KNOWN_OTHER), 0.0)
+    def assigned(value: str) -> Column:
+        return F.concat("before", "value").rlike(rf"{ASSIGNED_NAME}[\"']?\s*[=:]{{1,2}}>?\s*[\"']?{value}\z")
+
+    # Without digits and such signs, an assigned value may be a name in a program.
+    password = assigned(r"[^\s]{12,}") & F.col("value").rlike("[0-9!$%^*#~?]") & ~F.col("value").rlike(EXAMPLE_WORDS)
+    other = F.col("value").rlike(KNOWN_OTHER) & ~assigned(r"[^\s]+") | assigned("[A-Za-z]{1,3}")
+    label = F.when(F.col("value").rlike(KNOWN_SECRET) | password, 1.0).when(other, 0.0)
     return found.withColumn("label", label).where("label IS NOT NULL")
 
 

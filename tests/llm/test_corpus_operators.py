@@ -204,3 +204,18 @@ def test_secret_scan(spark):
     got = secret_findings.scanned(spark.createDataFrame(rows_, "doc_id long, text string, source string")).collect()
     assert {r.doc_id for r in got if r.secret} == {*range(40), 82}
     assert {r.doc_id for r in got if not r.secret} == set(range(40, 80))
+
+
+def test_long_tokens_and_assigned_passwords_are_found(spark):
+    draw = random.Random(8)
+
+    def key(n):  # made-up credentials
+        return "".join(draw.choices("0123456789abcdef", k=n))
+
+    values = {100: "eyJ" + key(700), 101: "correct-horse!", 102: "ab!cd$ef%gh", 103: "hunter$", 104: key(9)}
+    rows_ = [(i, f"text before password={key(18)} and after", "s") for i in range(40)]
+    rows_ += [(i, f"write to some.person{i}@mail.example.com or call 004912345{i:05d} now", "s") for i in range(40, 80)]
+    rows_ += [(i, f'password = "{value}"', "s") for i, value in values.items()] + [(105, "the token is here", "s")]
+    got = secret_findings.scanned(spark.createDataFrame(rows_, "doc_id long, text string, source string"))
+    assert {r.doc_id: r.value_sha256 for r in got.where("secret AND doc_id >= 100").collect()} == {
+        i: hashlib.sha256(value.encode()).hexdigest() for i, value in values.items()}
