@@ -22,6 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.storage import saved
+
 CHARACTERS = r"A-Za-z0-9+/_@.:=-"
 # An assigned value can have these too. White space, quotes, brackets and the
 # signs that separate values end it.
@@ -101,13 +103,21 @@ def labelled_by_format(found: DataFrame) -> DataFrame:
 
 
 def trained(findings: DataFrame, most: int = TRAINING_FINDINGS) -> RandomForestClassificationModel | None:
-    """A forest from described findings with a ``label``, at most ``most`` of
-    them. None unless there are findings of both labels."""
-    sample = findings.select(*FEATURES, "label").limit(most)
-    if sample.select("label").distinct().count() < 2:
+    """A forest from described findings with a ``label``. None unless there are
+    findings of both labels.
+
+    It learns from about half of ``most`` findings of each label, chosen by a
+    hash over all of them, and weighs them by the labels' true shares."""
+    labelled = saved(findings.select(*FEATURES, "label", F.xxhash64(*findings.columns).alias("hash")), "labelled-findings")
+    sizes = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if len(sizes) < 2:
         return None
+    share = F.lit(1.0)
+    for label, size in sizes.items():
+        share = F.when(F.col("label") == label, min(1.0, most / 2 / size)).otherwise(share)
+    sample = labelled.withColumn("weight", 1 / share).where(F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
-    return RandomForestClassifier(numTrees=30, maxDepth=6, seed=1).fit(vectors)
+    return RandomForestClassifier(numTrees=30, maxDepth=6, seed=1, weightCol="weight").fit(vectors)
 
 
 def judged(found: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:

@@ -219,3 +219,12 @@ def test_long_tokens_and_assigned_passwords_are_found(spark):
     got = secret_findings.scanned(spark.createDataFrame(rows_, "doc_id long, text string, source string"))
     assert {r.doc_id: r.value_sha256 for r in got.where("secret AND doc_id >= 100").collect()} == {
         i: hashlib.sha256(value.encode()).hexdigest() for i, value in values.items()}
+
+
+def test_findings_of_both_labels_teach_whatever_comes_first(spark):
+    found = spark.range(3000, numPartitions=4).select("id", (F.col("id") >= 2900).cast("double").alias("label"), *[
+        (F.col("id") >= 2900).cast("double").alias(name) for name in secret_findings.FEATURES])
+    model = secret_findings.trained(found, most=200)
+    assert [r.secret for r in secret_findings.judged(found.where("id IN (5, 2950)"), model).orderBy("id").collect()] == [
+        False, True]
+    assert model.featureImportances.numNonzeros() > 0
