@@ -82,7 +82,10 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
 
 def without_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the rows that ``copy_groups`` doesn't keep, all
-    columns unchanged."""
+    columns unchanged. An id alone doesn't tell a row: null ids and repeated
+    ones have several texts, so the text's hash decides with it."""
     dropped = saved(copy_groups(docs, id_column, text).where("NOT kept")
-                    .select(F.col(id_column).alias("dropped_id")).distinct(), "copies")
-    return docs.join(dropped, docs[id_column].eqNullSafe(dropped["dropped_id"]), "left_anti")
+                    .select(F.col(id_column).alias("dropped_id"), F.col("text_sha256").alias("dropped_text")).distinct(),
+                    "copies")
+    same_text = F.sha2(one_spaced(docs[text]), 256) == dropped["dropped_text"]
+    return docs.join(dropped, docs[id_column].eqNullSafe(dropped["dropped_id"]) & same_text, "left_anti")

@@ -79,6 +79,12 @@ def test_exact_copies(docs, texts):
     assert {r.doc_id for r in chunk_recipes.without_copies(docs).collect()} == {i for i in got if got[i].kept}
 
 
+def test_other_texts_under_the_id_of_a_copy_stay(spark):
+    rows_ = [(1, "same"), (None, "same"), (None, "only here"), (2, "same"), (2, "other")]
+    left = chunk_recipes.without_copies(spark.createDataFrame(rows_, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in left} == {(1, "same"), (None, "only here"), (2, "other")}
+
+
 def test_hashes_that_two_contents_share_are_told_apart(spark):
     pair = spark.createDataFrame([("one",), ("two",)], "text string")
     hashes = [r[0] for r in pair.select(F.xxhash64("text")).collect()]
