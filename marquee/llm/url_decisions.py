@@ -14,13 +14,19 @@ grouped by suffix and each URL meets one row for each of its suffixes.
 
 from __future__ import annotations
 
+import html
+import re
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.storage import saved
 from marquee.operators.components import connected_components
 
 TRACKING = r"[?&](?:utm_[^=&#]*|fbclid|gclid|ref)=[^&#]*"
-TAG = r"(?is)<(?:link|meta)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+TAG = r"(?is)<(?:link|meta|base)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -44,20 +50,42 @@ def plain_form(url: Column) -> Column:
     return F.regexp_replace(kept, r"(?<=[^/:])/\z", "")
 
 
+def resolved(page: str, base: str, target: str) -> str | None:
+    """The full URL that ``target`` means on the page, whose ``base`` element
+    may name another place to start from; None for mail addresses and the like,
+    malformed targets, and relative ones where the start has no host."""
+    target = html.unescape(target)
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", target):
+        return target if "://" in target else None
+    start = (resolved(page, "", base) if base else page) or page
+    scheme, _, place = start.partition("://")
+    try:  # urljoin knows the common schemes only, and all follow the same rules
+        return scheme + urljoin("http://" + place, target).removeprefix("http") if place else None
+    except ValueError:
+        return None
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(url, alias) from canonical links and redirects in the pages' markup.
-    Relative targets belong to the page's host."""
-    tags = pages.where(F.col(url).isNotNull()).select(
-        F.col(url).alias("url"), F.explode(F.regexp_extract_all(F.col(html), F.lit(TAG), F.lit(0))).alias("tag"))
-    canonical = F.when(F.col("tag").rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"),
-                       F.regexp_extract("tag", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1))
+    Targets may be relative to the page and have character references."""
+    @F.arrow_udf("string")
+    def resolve(pages: pa.Array, bases: pa.Array, targets: pa.Array) -> pa.Array:
+        return pa.array([resolved(*row) for row in zip(pages.to_pylist(), bases.to_pylist(), targets.to_pylist(),
+                                                       strict=True)], pa.string())
+
+    def href(tag: Column) -> Column:
+        return F.regexp_extract(tag, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
+
+    found = pages.where(F.col(url).isNotNull()).select(
+        F.col(url).alias("url"), F.regexp_extract_all(F.col(html), F.lit(TAG), F.lit(0)).alias("tags"))
+    bases = F.filter(F.transform(F.filter("tags", lambda t: t.rlike(r"(?i)\A<base\b")), href), lambda b: b != "")
+    tags = found.select("url", F.coalesce(F.get(bases, F.lit(0)), F.lit("")).alias("base"), F.explode("tags").alias("tag"))
+    canonical = F.when(F.col("tag").rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"), href(F.col("tag")))
     redirect = F.when(F.col("tag").rlike(r"(?i)\bhttp-equiv\s*=\s*[\"']?refresh\b"),
-                      F.regexp_extract("tag", r"(?i)\burl\s*=\s*'?([^\"'\s>;]+)", 1))
-    target = F.coalesce(canonical, redirect)
-    site = F.regexp_extract("url", r"\A[^/]*://[^/?#]*", 0)
-    full = F.when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*://"), target).when(
-        target.startswith("/"), F.concat(site, target))
-    return tags.select("url", full.alias("alias")).where(F.length("alias") > 0)
+                      F.regexp_extract("tag", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1))
+    targets = tags.select("url", "base", F.coalesce(canonical, redirect).alias("target")).where("target <> ''")
+    links = targets.select("url", resolve("url", "base", "target").alias("alias")).where("alias IS NOT NULL")
+    return saved(links, "links")  # their users read them many times, and the markup once
 
 
 def ruled(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -173,6 +173,23 @@ def test_url_decisions(spark):
     assert {r.alias for r in url_decisions.declared_links(page).collect()} == {"http://h.org/b", "http://x.org/"}
 
 
+def test_link_targets_are_resolved_against_their_page(spark):
+    wanted = {"index.html": "http://h.org/a/index.html", "../x": "http://h.org/x", "?id=3": "http://h.org/a/b?id=3",
+              "/r": "http://h.org/r", "//other.net/es/x": "http://other.net/es/x", "mailto:me": None,
+              "https://x.org/?a=1&amp;b=2": "https://x.org/?a=1&b=2", "http://[bad": "http://[bad", "//[bad": None}
+    forms = ['<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">']
+    pages = [("http://h.org/a/b?q=1", form.format(target)) for target in wanted for form in forms]
+    pages += [("s3://h/a/b", forms[0].format("c")), ("no url", forms[0].format("/c")),
+              ("http://h.org/a", '<base href="/deep/">' + forms[0].format("d"))]
+    got = url_decisions.declared_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(r.alias for r in got) == sorted(
+        [full for full in wanted.values() if full] * 2 + ["s3://h/a/c", "http://h.org/deep/d"])
+    page = spark.createDataFrame([(1, "http://h.org/a", forms[0].format("//other.net/es/x"))],
+                                 "page_id long, url string, html string")
+    rules = spark.createDataFrame([("net", "/es/", "block")], "host string, path string, verdict string")
+    assert url_decisions.decided(page, rules, url_decisions.declared_links(page)).first().verdict == "block"
+
+
 def test_main_text(spark):
     page = ('<html><head><title>T</title><script>var a="</p>"</script></head><body><nav><a>menu one</a></nav>'
             '<div class="ad">buy this now please</div><{0}><h1>Head &amp; all</h1><p>First  part<br>more'
