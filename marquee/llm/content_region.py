@@ -13,7 +13,9 @@ a bounded sample of labelled pages, made by Spark; the driver gets one number
 for each kind.
 
 Elements that never hold main text, such as scripts, forms, asides and
-comments, are left out of a region that spans them.
+comments, are left out of a region that spans them. Each costs the region as
+much as one of its words, however long it is, so an advert in the middle of an
+article doesn't cut off what stands before or after it.
 """
 
 from __future__ import annotations
@@ -40,6 +42,9 @@ BLOCKS = frozenset("address article aside blockquote body dd details dialog div
                    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section "
                    "summary table tbody td tfoot th thead tr ul".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Blocks of text. As for inline elements, their ids and classes tell what they
+# speak of or look like, not what part of the page they are.
+TEXT_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 hgroup p pre blockquote".split())
 # Elements, and words in class, id or role, that mark what is not main text.
 ASIDE = frozenset("nav footer aside form button select menu dialog search head".split())
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
@@ -51,7 +56,7 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb b
 def is_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in ASIDE or name == "header" and not in_article:
         return True
-    if "=" not in attributes or name in ("body", "html", "article", "main"):
+    if "=" not in attributes or name not in BLOCKS - TEXT_BLOCKS or name in ("body", "html", "article", "main"):
         return False
     return any(word in ASIDE_NAMES for found in NAMES.findall(attributes)
                for word in re.split(r"[^a-z]+", "".join(found).lower()))
@@ -133,9 +138,13 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     with single spaces. Empty if no token scores above zero."""
     found = list(tokens(page or ""))
     best, begin, end, total, start = 0.0, 0, 0, 0.0, 0
+    removed = False
     for i, (kind, text, _, _) in enumerate(found):
-        words = len(text.split()) if kind in ("text", "aside") else 1
-        total += words * weights.get(kind, -1.0 if kind else 0.0)
+        if kind.startswith("aside"):
+            total += 0.0 if removed else weights.get("aside", -1.0)
+        else:
+            total += (len(text.split()) if kind == "text" else 1) * weights.get(kind, -1.0 if kind else 0.0)
+        removed = kind.startswith("aside")
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

@@ -201,6 +201,19 @@ def test_main_text(spark):
     assert [r.text for r in found] == [wanted] * 4 + ["", ""]
 
 
+def test_long_adverts_and_telling_ids_cut_nothing_off(spark):
+    menu = "<nav>" + "<a>menu words</a>" * 20 + "</nav>"
+    page = (f'<html><body>{menu}<article><h1>Head</h1><p>Before the box</p>{{}}<p>After the box</p></article>'
+            f'<div class="comments">{"I like it " * 20}</div></body></html>')
+    box = f'<div class="advert"><p>{"buy this " * 60}</p></div>'
+    pages = spark.createDataFrame([(page.format("<p>and so on</p>"),)] * 20 + [
+        (page.format(box),), (page.format('<h2 id="related-work">Related <b class="share">work</b></h2>'),)], "html string")
+    found = [r.text for r in content_region.extracted(pages, content_region.learned_weights(pages)).collect()]
+    assert found[-2:] == ["Head\nBefore the box\nAfter the box", "Head\nBefore the box\nRelated work\nAfter the box"]
+    plain = {"text": 13.0, "aside": -10.0, "div": -8.0}
+    assert content_region.main_text(f"<p>one two three{box}<p>four five six", plain) == "one two three\nfour five six"
+
+
 def test_severity_rises_with_insults():
     draw = random.Random(5)
     plain = [f"w{c}" for c in "abcdefghijklmnop"]
