@@ -19,13 +19,15 @@ from marquee.llm import (
     secret_findings,
     severity,
     source_mixing,
+    token_alignment,
+    token_files,
     url_decisions,
     weighted_fingerprint,
     word_language,
 )
+from marquee.session import new_run_dir
 from marquee.sources.tables import read_table
 
-
 # Host, path and verdict of the URL rules.
 URL_RULES = [
     ("com", "/", "allow"),
@@ -41,6 +43,12 @@ def rank_file() -> bytes:
     return byte_pair.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def tokenizer_file(name: str) -> bytes:
+    """Content of a file of the folder TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """One document in five, never used for training."""
     return F.crc32(F.col(id_column).cast("string").cast("binary")) % 5 == 0
@@ -106,3 +114,25 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 def fingerprint_likeness(spark: SparkSession, base: str) -> DataFrame:
     """Every document's fingerprint beside that of its half-replaced text."""
     return weighted_fingerprint.edited_likeness(read_table(spark, base, "documents"))
+
+
+def token_link_support(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how
+    many documents support each overlap."""
+    return token_alignment.link_support(read_table(spark, base, "documents"),
+                                        tokenizer_file("byte_bpe_50k.json").decode(),
+                                        tokenizer_file("piece_bpe_32k.model"))
+
+
+# Follows the ids of each document.
+END_TOKEN = 2
+
+
+def token_file_contents(spark: SparkSession, base: str) -> DataFrame:
+    """Where each document's ids stand after all documents were written to
+    token files, and a checksum of what the files give back."""
+    docs = read_table(spark, base, "documents")
+    files = token_files.write_token_files(docs, tokenizer_file("word_bpe_49k.json").decode(),
+                                          new_run_dir(spark, "token-files"), END_TOKEN)
+    found = token_files.read_token_files(spark, files, docs.schema["doc_id"].dataType.simpleString())
+    return found.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
