@@ -44,8 +44,8 @@ from marquee.sources.lines import filesystem_for
 SIGNATURE = b"WMX1"
 TAIL = struct.Struct("<QQ4s")
 BLOCK_BITS = 1 << 16
-SHARD_TOKENS = 1 << 23
-REMEMBERED = 300_000
+SHARD_TOKENS = 1 << 22
+REMEMBERED = 800_000
 
 # Texts whose lower case lies below this character need no composing, and a letter's lower case
 # doesn't depend on its neighbours.
@@ -119,6 +119,7 @@ def packed_file(ids: np.ndarray, documents: pa.Array, ends: list[int]) -> list[b
     that end after so many of them."""
     parts, block_ends, ones_before, written = [], [], [], 0
     digits = max(1, int(ids.max()).bit_length())
+    ids = ids.astype(narrow_type(digits))
     for digit in reversed(range(digits)):
         ones = (ids >> digit & 1).astype(bool)
         bits, counted = np.packbits(ones, bitorder="little").tobytes(), 0
@@ -129,12 +130,17 @@ def packed_file(ids: np.ndarray, documents: pa.Array, ends: list[int]) -> list[b
             block_ends.append(written)
             ones_before.append(counted)
             counted += int(np.count_nonzero(ones[at:at + BLOCK_BITS]))
-        ids = np.concatenate([ids[~ones], ids[ones]])
+        ids = np.concatenate([np.compress(~ones, ids), np.compress(ones, ids)])
     index = _stream(end=pa.array(block_ends, pa.int64()), ones_before=pa.array(ones_before, pa.int64()))
     contents = _stream(id=documents, end=pa.array(ends, pa.int64()))
     return [*parts, index, contents, TAIL.pack(written, written + len(index), SIGNATURE)]
 
 
+def narrow_type(digits: int) -> type[np.unsignedinteger]:
+    """Ids of so many binary digits move twice as fast in 16 bits as in 32."""
+    return np.uint16 if digits <= 16 else np.uint32
+
+
 def _stream(**columns: pa.Array) -> bytes:
     table, out = pa.table(columns), pa.BufferOutputStream()
     with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
@@ -231,13 +237,14 @@ class TokenFile:
 
     def all_tokens(self) -> np.ndarray:
         """All ids in order, by one pass over the planes, lowest digit first."""
-        ids = np.zeros(self.length, np.uint32)
+        kind = narrow_type(self.digits)
+        ids = np.zeros(self.length, kind)
         for plane in reversed(range(self.digits)):
             bits = b"".join(self._read_block(plane, b) for b in range(self.blocks))
             ones = np.unpackbits(np.frombuffer(bits, np.uint8), count=self.length, bitorder="little").astype(bool)
             above = np.empty_like(ids)
             above[~ones] = ids[:self.zeros[plane]]
-            above[ones] = ids[self.zeros[plane]:] | np.uint32(1 << self.digits - 1 - plane)
+            above[ones] = ids[self.zeros[plane]:] | kind(1 << self.digits - 1 - plane)
             ids = above
         return ids
 
@@ -312,7 +319,7 @@ def read_token_files(spark: SparkSession, files: DataFrame, id_type: str = "long
         for batch in batches:
             for row in batch.to_pylist():
                 with TokenFile(row["file"]) as found:
-                    ids = found.all_tokens().astype("<u4", copy=False)
+                    ids = found.all_tokens().astype("<u4")
                     ends = found.documents["end"].to_numpy()
                     documents = pa.RecordBatch.from_arrays(
                         [found.documents["id"].combine_chunks(), pa.array(np.append(0, ends[:-1])), pa.array(ends)],
