@@ -7,6 +7,7 @@ sources skip names starting with ``_`` or ``.`` when they list a folder.
 
 from __future__ import annotations
 
+import functools
 import logging
 import re
 
@@ -91,9 +92,18 @@ def relative_path(file_path: Column, root: str) -> Column:
     return F.regexp_extract(file_path, r"^.*?\Q" + root_path.rstrip("/") + r"\E/(.*)$", 1)
 
 
+def _decoded(uri: str) -> Column:
+    """A file URI with escaped characters as they are in the file's name."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _without_scheme(path: str) -> str:
+    return re.sub(r"\Afile:/*", "/", path)
+
+
 def _after_root(path: Column, root: str) -> Column:
     """The part of a listed path after ``root``; listings don't escape names."""
-    folder = re.sub(r"\Afile:/*", "/", root).rstrip("/")
+    folder = _without_scheme(root).rstrip("/")
     return F.substring(path, F.instr(path, F.lit(folder + "/")) + len(folder) + 1, F.length(path))
 
 
@@ -108,15 +118,51 @@ def read_csv(spark: SparkSession, paths, multiline: bool = False, **options) ->
     return spark.read.options(**opts).csv(paths)
 
 
-def catalog_file_paths(spark: SparkSession, root: str, folder: str = "catalog") -> list[str]:
-    """Paths of the non-empty catalog CSV files under ``root``.
+def catalog_files(spark: SparkSession, root: str, folder: str = "catalog") -> dict[str, int]:
+    """Paths of the non-empty catalog CSV files under ``root``, with their lengths.
 
     The list is file metadata (one entry per file), gathered the same way
     Spark's own file index lists a folder before planning a scan.
     """
     listing = list_files(spark, root, "*.[cC][sS][vV]").select(
         F.col("path").alias("full"), _after_root(F.col("path"), root).alias("path"), "length")
-    return sorted(r.full for r in select_catalog_files(listing, folder).select("full").collect())
+    return {r.full: r.length for r in
+            select_catalog_files(listing, folder).select("full", "length").orderBy("full").collect()}
+
+
+def catalog_file_paths(spark: SparkSession, root: str, folder: str = "catalog") -> list[str]:
+    """Paths of the non-empty catalog CSV files under ``root``."""
+    return list(catalog_files(spark, root, folder))
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark reads a file in one task."""
+    size, unit = re.fullmatch(r"([0-9]+) *([kmgt]?)b?", spark.conf.get("spark.sql.files.maxPartitionBytes").lower()).groups()
+    return int(size) * 1024 ** " kmgt".index(unit or " ")
+
+
+def files_to_read_whole(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Those of ``paths`` whose records may span lines.
+
+    A quoted field goes on in the next line only where a line holds an odd
+    number of quotes, and that is seen in any part of a file. Lines of white space also
+    count, since they are records of a file read whole and none of one read by lines.
+    """
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("uri"), "value")
+    found = (lines.where((F.regexp_count("value", F.lit('"')) % 2 == 1) | F.col("value").rlike(r"\A[\x00-\x20]+\z"))
+             .select(_decoded("uri").alias("path")).distinct())
+    whole = {_without_scheme(r.path) for r in found.collect()}
+    return {p for p in paths if _without_scheme(p) in whole}
+
+
+def quoted_csv_scans(spark: SparkSession, files: dict[str, int]) -> list[DataFrame]:
+    """``read_csv`` with ``multiline`` over files (path and length) of one header, with
+    equal rows, in up to two scans: files above the split size whose
+    records each stand in one line are split over several tasks."""
+    large = [p for p, length in files.items() if length > split_bytes(spark)]
+    by_lines = set(large) - files_to_read_whole(spark, large) if large else set()
+    parts = [(True, [p for p in files if p not in by_lines]), (False, sorted(by_lines))]
+    return [read_csv(spark, paths, multiline=whole, escape='"', enforceSchema=False) for whole, paths in parts if paths]
 
 
 def delivery_days(spark: SparkSession, root: str, folder: str = "catalog") -> dict[str, list[str]]:
@@ -153,17 +199,18 @@ def scan_csv_tree(spark: SparkSession, root: str, folder: str = "catalog",
     source file relative to ``root``.
 
     All files must have the same header line, letter case included; the scan
-    fails otherwise.
+    fails otherwise. Large files are read by several tasks where their
+    records allow it (see ``quoted_csv_scans``).
     """
-    paths = catalog_file_paths(spark, root, folder)
-    if not paths:
+    files = catalog_files(spark, root, folder)
+    if not files:
         raise FileNotFoundError(f"no catalog CSV files under {root}")
-    headers = [r.line for r in read_lines(spark, paths, max_lines=1).select("line").distinct().limit(2).collect()]
+    headers = [r.line for r in read_lines(spark, list(files), max_lines=1).select("line").distinct().limit(2).collect()]
     if len(headers) > 1:
         raise ValueError(f"catalog CSV files under {root} have different headers: {headers}")
-    df = read_csv(spark, paths, multiline=multiline, enforceSchema=False)
-    return df.select(*df.columns, relative_path(F.col("_metadata.file_path"), root)
-                     .alias("source_file"))
+    scans = quoted_csv_scans(spark, files) if multiline else [read_csv(spark, list(files), enforceSchema=False)]
+    return functools.reduce(DataFrame.unionByName, (
+        df.select(*df.columns, relative_path(F.col("_metadata.file_path"), root).alias("source_file")) for df in scans))
 
 
 def header_mismatches(spark: SparkSession, root: str, paths: list[str],
@@ -229,9 +276,7 @@ def named_extract(spark: SparkSession, paths: list[str],
 
     The header lines of all inputs are read in one distributed pass and turned
     into explicit string schemas, so defining the datasets starts no job per
-    file. A file whose name starts with '_' or '.' is invisible to Spark's
-    file sources, so it is read line by line instead (one record per line).
-    With ``skip_unreadable`` off, a missing input raises instead.
+    file. With ``skip_unreadable`` off, a missing input raises instead.
     """
     heads = {r.path: r.line for r in read_lines(spark, paths, max_lines=1).collect()}
     datasets: dict[str, tuple[str, DataFrame]] = {}
@@ -243,27 +288,39 @@ def named_extract(spark: SparkSession, paths: list[str],
                 raise FileNotFoundError(f"no readable header line in {path}")
             log.warning("skipping %s: no readable header line", path)
             continue
-        columns = _numbered(header.split(","))
-        if _is_hidden(path):
-            df = csv_from_lines(read_lines(spark, [path]), columns)
-        else:
-            schema = StructType([StructField(c, StringType()) for c in columns])
-            df = spark.read.schema(schema).options(header=True).csv(path)
-        datasets[name] = (path, df)
+        datasets[name] = (path, _read_layout(spark, [path], _numbered(header.split(","))))
     return datasets
 
 
+def _read_layout(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
+    """Files of one header, one record per line. Spark doesn't see files whose
+    names start with '_' or '.', so those are read line by line."""
+    if _is_hidden(paths[0]):
+        return csv_from_lines(read_lines(spark, paths), columns)
+    return spark.read.schema(StructType([StructField(c, StringType()) for c in columns])).options(header=True).csv(paths)
+
+
 def dataset_report(spark: SparkSession, datasets: dict[str, tuple[str, DataFrame]]) -> DataFrame:
-    """(name, path, records) for each kept dataset, counted by Spark."""
-    parts = [df.agg(F.count(F.lit(1)).alias("records")).select(
-        F.lit(name).alias("name"), F.lit(path).alias("path"), "records")
-        for name, (path, df) in datasets.items()]
-    if not parts:
-        return spark.createDataFrame([], "name string, path string, records long")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(name, path, records) for each kept dataset, counted by Spark in one
+    scan for each header, however many files have it."""
+    schema = "name string, path string"
+    if not datasets:
+        return spark.createDataFrame([], f"{schema}, records long")
+    layouts: dict[tuple, list[str]] = {}
+    for path, df in datasets.values():
+        layouts.setdefault((_is_hidden(path), *df.columns), []).append(path)
+    counts = []
+    for (hidden, *columns), paths in layouts.items():
+        if hidden:
+            read = read_lines(spark, paths).where((F.col("line_no") > 1) & ~is_blank("line")).select("path")
+        else:
+            read = _read_layout(spark, paths, columns).select(_decoded("_metadata.file_path").alias("path"))
+        counts.append(read.groupBy("path").agg(F.count(F.lit(1)).alias("found")))
+    found = functools.reduce(DataFrame.unionByName, counts).select(
+        F.regexp_replace("path", "^file:/*", "/").alias("at"), "found")
+    kept = spark.createDataFrame([(name, path, _without_scheme(path)) for name, (path, _) in datasets.items()],
+                                 f"{schema}, at string")
+    return kept.join(found, "at", "left").select("name", "path", F.coalesce("found", F.lit(0)).alias("records"))
 
 
 def land_dataset(spark: SparkSession, manifest: DataFrame, root: str, dest: str,
@@ -271,36 +328,84 @@ def land_dataset(spark: SparkSession, manifest: DataFrame, root: str, dest: str,
     """Land each stem's files as one Parquet table ``dest/stem=<stem>``.
 
     The manifest (path relative to ``root``, stem, length, modified) is
-    returned either way; with ``manifest_only`` nothing is written. The
-    header lines of all files are read in one distributed pass; files that
-    share a header are then read by one scan. The scans are joined by column
-    name, with NULL for what a file lacks, and written by one job partitioned
-    by stem, so files of one stem land together whatever their headers.
-    Landing again replaces the
-    stems it lands and leaves other stems as they are. Source files are only
-    read, never moved.
+    returned either way; with ``manifest_only`` nothing is written. All files
+    are written by one job partitioned by stem (see ``delivered_rows``), so files
+    of one stem land together whatever their headers. Landing again replaces
+    the stems it lands and leaves other stems as they are; ``land_new_files`` adds to
+    them instead. Source files are only read, never moved.
     """
     if manifest_only:
         return manifest
     prefix = f"{root.rstrip('/')}/"
-    files = [prefix + r.path for r in manifest.select("path").collect()]
-    heads = {r.path: r.line for r in read_lines(spark, files, max_lines=1).collect()}
-    layouts: dict[str, list[str]] = {}
-    for f in sorted(files):
-        if f in heads:
-            layouts.setdefault(heads[f], []).append(f)
-    landed: DataFrame | None = None
-    for group in layouts.values():
-        df = read_csv(spark, group, multiline=True, enforceSchema=False)
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        part = df.select(*df.columns, F.substring_index(file_name(path), ".", 1).alias("stem"))
-        landed = part if landed is None else landed.unionByName(part, allowMissingColumns=True)
+    landed = delivered_rows(spark, {prefix + r.path: r.length for r in manifest.select("path", "length").collect()})
     if landed is not None:
-        (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (landed.drop(LANDED_FROM).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("stem").parquet(dest))
     return manifest
 
 
+# The column of a landed row that names its file.
+LANDED_FROM = "_landed_from"
+
+
+def delivered_rows(spark: SparkSession, files: dict[str, int]) -> DataFrame | None:
+    """The records of CSV files (path and length) with any headers, joined by column name, with NULL
+    for what a file lacks, each with its file's stem and path. The header lines are read in one distributed
+    pass, and files that share a header by the same scans. None without records."""
+    heads = {r.path: r.line for r in read_lines(spark, list(files), max_lines=1).collect()}
+    layouts: dict[str, dict[str, int]] = {}
+    for path in sorted(files):
+        if path in heads:
+            layouts.setdefault(heads[path], {})[path] = files[path]
+    path = _decoded("_metadata.file_path")
+    parts = [df.select(*df.columns, F.substring_index(file_name(path), ".", 1).alias("stem"), path.alias(LANDED_FROM))
+             for layout in layouts.values() for df in quoted_csv_scans(spark, layout)]
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
+
+
+def land_new_files(spark: SparkSession, root: str, dest: str) -> DataFrame:
+    """Land the CSV files under ``root`` that no earlier run has landed.
+
+    Spark's file stream finds them, and its checkpoint remembers them by path; a file
+    that is written again under its old path counts as landed. Each run's files are one batch, written to
+    ``dest/tables/stem=<stem>/batch=<n>`` and listed in ``dest/files``. A run that
+    stops half-way is repeated by the next one: its batch holds the same files
+    and replaces what was written, so none is lost and none lands twice. Source files
+    are only read. Empty files and names that start with '_' or '.' don't land.
+
+    Returns ``landed_files``. ``dest`` belongs to one ``root`` and is written by one run at a time.
+    """
+    def land(batch: DataFrame, number: int) -> None:
+        files = {r.path: r.length for r in batch.where("length > 0").collect()}
+        rows = delivered_rows(spark, files)
+        if rows is not None:
+            (rows.withColumn(LANDED_FROM, _after_root(F.regexp_replace(LANDED_FROM, "^file:/*", "/"), root))
+             .withColumn("batch", F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("stem", "batch").parquet(f"{dest}/tables"))
+        listed = spark.createDataFrame([(f,) for f in files], "path string").select(
+            _after_root(F.col("path"), root).alias("path"),
+            F.substring_index(file_name(F.col("path")), ".", 1).alias("stem"))
+        listed.write.mode("overwrite").parquet(f"{dest}/files/batch={number}")
+
+    found = (spark.readStream.format("binaryFile")
+             .schema("path string, modificationTime timestamp, length long, content binary").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.[cC][sS][vV]").option("maxFileAge", "36500d")  # however late a file comes
+             .load(root).select("path", "length"))
+    (found.writeStream.foreachBatch(land).option("checkpointLocation", f"{dest}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return landed_files(spark, dest)
+
+
+def landed_files(spark: SparkSession, dest: str) -> DataFrame:
+    """(path, stem, run, records) of every file that ``land_new_files`` landed in ``dest``: the path
+    below the root, the run that landed it, from 1, and its records in the landed tables."""
+    files = spark.read.schema("path string, stem string, batch int").parquet(f"{dest}/files")
+    rows = spark.read.schema(f"{LANDED_FROM} string, stem string, batch int").parquet(f"{dest}/tables")
+    records = rows.groupBy(F.col(LANDED_FROM).alias("path")).agg(F.count(F.lit(1)).alias("records"))
+    return files.join(records, "path", "left").select(
+        "path", "stem", (F.col("batch") + 1).alias("run"), F.coalesce("records", F.lit(0)).alias("records"))
+
+
 # Schema of a change-feed line read by the JSON source. Text fields keep JSON
 # numbers as written; arrays keep their order.
 FEED_JSON_SCHEMA = StructType([

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from marquee.functions.feed import parse_feed_lines, payload_columns
 from marquee.plans import feed_jobs as fj
 
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$")
@@ -244,3 +245,16 @@ def test_feed_day_is_written_as_its_own_partition(spark):
     fj.write_feed_snapshot_day(spark, snaps, lines, 20240102, target)
     got = sorted((r.date_issued, r.title) for r in read_partitioned(spark, target, SNAPSHOT_COLUMNS).collect())
     assert got == [(20240101, "A"), (20240102, "A2")]
+
+
+def test_a_repeated_field_keeps_a_line_valid(spark):
+    """Made-up lines: the last value counts, and its type is checked like any other."""
+    text = '{"show_id":"a","op":"upsert","updated_at":"2024-01-01 00:00:00","title":"x","title":"y","extra":{"k":1,"k":2}%s}'
+    values = [text % "", text % ',"show_id":5', text % ',"release_year":2019.5', text % ',"release_year":2019', "{'a':1,'a':2}"]
+    lines = spark.createDataFrame([("f", i, dt.datetime(2024, 1, 2), v) for i, v in enumerate(values)],
+                                  "path string, line_no long, arrived_at timestamp_ntz, value string")
+    parsed = parse_feed_lines(lines)
+    got = {r.line_no: r for r in parsed.select("line_no", "reason", *payload_columns()).collect()}
+    assert [got[i].reason for i in range(5)] == [None, "missing_show_id", None, None, "not_json"]
+    assert got[0].title == "y"
+    assert (got[2].release_year, got[3].release_year) == (None, 2019)

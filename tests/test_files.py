@@ -186,3 +186,78 @@ def test_tree_scan_keeps_file_names_and_compares_headers_exactly(spark):
 def test_unseen_file_with_a_good_header_is_set_aside(spark, tree):
     rows, bad = fs.load_checked_catalog(spark, tree, ["catalog/a.csv", "catalog/_h.csv"])
     assert rows.count() == 1 and [r.path for r in bad.collect()] == ["catalog/_h.csv"]
+
+
+def test_only_new_files_land(spark, tree):
+    dest = new_run_dir(spark, "landed-runs")
+
+    def landed():
+        return sorted(tuple(r) for r in fs.land_new_files(spark, tree, dest).collect())
+
+    first = [("catalog/a.csv", "a", 1, 1), ("catalog/sub/B.CSV", "B", 1, 3), ("legacy/old.csv", "old", 1, 1)]
+    assert landed() == first
+    assert landed() == first
+    _write(tree, "other/a.csv", "Title,show_id\nnew,s8\nnew,s8\n")
+    _write(tree, "other/only header.csv", HEADER + "\n")
+    os.utime(os.path.join(local_path(tree), "other/a.csv"), (1, 1))  # delivered late, with an old date
+    more = sorted([*first, ("other/a.csv", "a", 2, 2), ("other/only header.csv", "only header", 2, 0)])
+    assert landed() == more
+    assert sorted((r.stem, r.show_id) for r in fs.read_landed(spark, f"{dest}/tables", ["show_id", "title"]).collect()) == [
+        ("B", "s1"), ("B", "s2"), ("B", "s3"), ("a", "s1"), ("a", "s8"), ("a", "s8"), ("old", "Movie")]
+
+
+@pytest.mark.parametrize("stops_in", ["delivered_rows", "createDataFrame"])
+def test_a_stopped_landing_is_repeated(spark, tree, monkeypatch, stops_in):
+    """The run stops before or after its tables are written."""
+    dest, target = new_run_dir(spark, "landed-stopped"), fs if stops_in == "delivered_rows" else type(spark)
+    whole = getattr(target, stops_in)
+
+    def stop(*args, **kwargs):
+        if stops_in == "delivered_rows" or "path string" in args:
+            raise RuntimeError("stopped for this test")
+        return whole(*args, **kwargs)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(target, stops_in, stop)
+        with pytest.raises(Exception, match="stopped for this test"):
+            fs.land_new_files(spark, tree, dest)
+    _write(tree, "catalog/c.csv", HEADER + "\ns5,Movie\n")
+    got = sorted((r.path, r.records) for r in fs.land_new_files(spark, tree, dest).collect())
+    assert got == [("catalog/a.csv", 1), ("catalog/c.csv", 1), ("catalog/sub/B.CSV", 3), ("legacy/old.csv", 1)]
+
+
+def test_large_files_are_split_where_records_allow_it(spark, tree):
+    line = 's{0},Movie,"say ""{0}"", ok",,,"A, B",,2021,80 min,Dramas,plain,PG\n'
+    _write(tree, "catalog/large.csv", HEADER + "\n" + "\n".join(line.format(i) for i in range(400)))
+    _write(tree, "catalog/spanning.csv", HEADER + "\n" + "".join(line.format(i) for i in range(400)) + 's9,Movie,"a\nb"\n \n')
+    expected = sorted(map(repr, fs.scan_csv_tree(spark, tree).collect()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        large = [p for p in fs.catalog_file_paths(spark, tree) if "large" in p or "spanning" in p]
+        assert [p.split("/")[-1] for p in fs.files_to_read_whole(spark, large)] == ["spanning.csv"]
+        found = fs.scan_csv_tree(spark, tree)
+        assert sorted(map(repr, found.collect())) == expected
+        assert found.where("source_file = 'catalog/large.csv'").rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_report_scans_each_header_once(spark, tree):
+    for i in range(6):
+        _write(tree, f"more/f {i}.csv", HEADER + "\n" + "s1,Movie\n" * i)
+    paths = [f"{local_path(tree)}/more/f {i}.csv" for i in range(6)]
+    report = fs.dataset_report(spark, fs.named_extract(spark, paths))
+    assert {r.path: r.records for r in report.collect()} == {p: i for i, p in enumerate(paths)}
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
+def test_json_objects_may_repeat_a_field(spark):
+    root = new_run_dir(spark, "test-json-repeated")
+    # Made-up feed lines: the last value of a repeated field counts, at any depth.
+    _write(root, "f.jsonl", '{"show_id":"a","title":"x","title":"y","extra":{"score":1,"score":2.50}}\n'
+           '{"show_id":"b","title":"x","title":null}\n{"title":1,"title":2} {}\n')
+    rows = sorted(fs.read_feed_json(spark, root).collect(), key=lambda r: r.show_id or "")
+    assert rows[0]._corrupt_record == '{"title":1,"title":2} {}'
+    assert (rows[1].title, rows[1].extra.score, rows[1]._corrupt_record) == ("y", "2.50", None)
+    assert (rows[2].show_id, rows[2].title, rows[2]._corrupt_record) == ("b", None, None)
