@@ -10,18 +10,18 @@ Semantics, on a composite key whose parts must all be non-NULL to match:
   either fails before anything is written or sets those source rows aside.
 * nothing is deleted.
 
-Plan: the key multiplicities of both sides are counted with one aggregation
-(combined map-side, so a hot key costs one partial row per task) and joined
-back to each side; the joins are sort-merge joins on the key that AQE can
-split when a key is skewed. Rows with a NULL key part never match, so they
-bypass every shuffle and are unioned back at the end.
+Plan: both sides are read once and meet in one shuffle on the key, where a
+window counts each key's target and source rows; every row then decides for
+itself whether it stays, is inserted or replaces. A key held by very many rows is
+sorted by one task, on disk where it doesn't fit in memory. Rows with a NULL key part never
+match, so they are dealt out by their content instead.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -59,35 +59,27 @@ def plan_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> Upsert
     fail on conflicts check ``conflicts`` first.
     """
     columns = target.columns
-    source = source.select(*columns)
-    present = _all_present(keys)
-    counts = key_counts(target, source, keys)
-
-    t_keyed = target.where(present).join(counts, keys, "inner")
-    s_keyed = source.where(present).join(counts, keys, "inner")
-
-    conflict = (F.col("target_rows") >= 1) & (F.col("source_rows") >= 2)
-    kept_target = t_keyed.where((F.col("source_rows") == 0) | conflict).select(*columns)
-    # One pass over the source side: a row matching no target key is
-    # inserted once; a row that is its key's only source row replaces each
-    # target row of that key (a key held by several target rows is replaced
-    # in each of them); conflicting rows give no row here.
-    copies = (F.when(F.col("target_rows") == 0, F.lit(1))
-              .when(F.col("source_rows") == 1, F.col("target_rows"))
-              .otherwise(F.lit(0))).cast("int")
-    from_source = (s_keyed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
-                   .select(*columns))
-    merged = (
-        kept_target.unionByName(from_source)
-        .unionByName(target.where(~present)).unionByName(source.where(~present))
-    )
-    conflicts = s_keyed.where(conflict).select(*columns, "target_rows", "source_rows")
+    rows = (target.select(*columns, F.lit(0).alias("_new"))
+            .unionByName(source.select(*columns, F.lit(1).alias("_new"))))
+    keyed = _all_present(keys)
+    same_key = Window.partitionBy(*keys, F.when(~keyed, F.xxhash64(*columns)))
+    rows = rows.select("*", F.sum("_new").over(same_key).alias("source_rows"),
+                       F.sum(1 - F.col("_new")).over(same_key).alias("target_rows"))
+    conflict = keyed & (F.col("target_rows") >= 1) & (F.col("source_rows") >= 2)
+    # A source row that is its key's only one replaces each target row of
+    # that key; one that matches no target row is inserted once.
+    copies = (F.when(~keyed, 1)
+              .when(F.col("_new") == 0, F.when((F.col("source_rows") == 0) | conflict, 1).otherwise(0))
+              .when(F.col("target_rows") == 0, 1)
+              .when(F.col("source_rows") == 1, F.col("target_rows")).otherwise(0)).cast("int")
+    merged = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*columns)
+    conflicts = rows.where((F.col("_new") == 1) & conflict).select(*columns, "target_rows", "source_rows")
     return UpsertPlan(merged=merged, conflicts=conflicts)
 
 
 def keyed_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """The merged table; raises UpsertConflictError when any target key is
-    matched by several source rows (checked with one small aggregation)."""
+    matched by several source rows (checked first, by a pass of its own)."""
     plan = plan_upsert(target, source, keys)
     ensure_no_conflicts(plan, keys)
     return plan.merged

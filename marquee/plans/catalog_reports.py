@@ -715,12 +715,12 @@ def approx_top_countries_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# The cumulative-mean report written in Spark SQL over a named view, for teams
+# The cumulative-mean report written in Spark SQL, for teams
 # that keep their reports as SQL text. Same result as running_avg_range.
 
 SPARK_SQL_RUNNING_AVG_RANGE = """
 WITH triples AS (
-  SELECT DISTINCT type, country, duration FROM {view}
+  SELECT DISTINCT type, country, duration FROM {titles}
   WHERE country IS NOT NULL AND duration LIKE '%min%'),
 minutes AS (
   SELECT type, country, duration,
@@ -745,11 +745,10 @@ FROM means GROUP BY type, country
 """
 
 
-def running_avg_range_sql(spark: SparkSession, titles: DataFrame,
-                          view: str = "catalog_titles") -> DataFrame:
-    """``running_avg_range`` through a temporary view and Spark SQL text."""
-    titles.createOrReplaceTempView(view)
-    return spark.sql(SPARK_SQL_RUNNING_AVG_RANGE.format(view=view))
+def running_avg_range_sql(spark: SparkSession, titles: DataFrame) -> DataFrame:
+    """``running_avg_range`` as Spark SQL text. The table is a parameter of the
+    statement, so reports on several catalogs can run side by side in a session."""
+    return spark.sql(SPARK_SQL_RUNNING_AVG_RANGE, titles=titles)
 
 
 def running_avg_range_sql_job(spark: SparkSession, base: str) -> DataFrame:

@@ -254,3 +254,8 @@ def test_swap_that_stopped_half_way_is_finished_by_the_next_load(spark, monkeypa
     assert partitioned.finish_interrupted_swaps(spark, target) == 1
     assert [r.title for r in read_partitioned(spark, target, SNAPSHOT_COLUMNS).collect()] == ["new"]
     assert partitioned.finish_interrupted_swaps(spark, target) == 0
+
+
+def test_upsert_reads_each_side_once(spark, data_root):
+    plan = sj.keyed_upsert_job(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
