@@ -6,11 +6,13 @@ P(grade > k) = 1 / (1 + exp(threshold_k - score)). All thresholds share the
 word weights, so a grade with few examples learns from the others. The result
 is the expected grade.
 
-The score adds, for each known word, its weight times 1 + ln of its count, so
-a few insults count in a long text too. Words that few texts of the sample use
-aren't known, which keeps wrong labels from teaching rare words. The model is fitted on the driver, on a bounded
-sample of graded texts of which it gets the word counts; prediction reads
-every word of every text and keeps one Arrow batch in memory.
+Features are words and their beginnings, so forms of an insult that the model never saw
+count too. The score adds, for each known feature, its weight times 1 + ln of its count, so
+a few insults count in a long text as well. Known are the features that occur in several toxic
+texts and whose share among them differs from that among clean ones by far more than chance; wrong labels
+thus teach nothing. The model is fitted on the driver, on bounded samples of toxic and of
+clean texts, of which it gets the word counts; prediction reads every word of
+every text and keeps one Arrow batch in memory.
 """
 
 from __future__ import annotations
@@ -26,12 +28,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE = 8000
-LEAST_SHARE = 0.005  # of the sample's texts, that a known word must occur in
+# Labelled texts to learn from, at most twice as many each.
+TOXIC_SAMPLE, CLEAN_SAMPLE = 4000, 8000
+BEGINNINGS = (3, 5, 7)  # letters
+LEAST_TOXIC = 5  # toxic texts that a known feature occurs in
+DISTINCT = 6.0  # standard errors between its shares
 STEPS = 200
 CHANCE = 0.15
-MARKER_RATE = 8.0  # how much more often a marker word occurs in toxic texts
+MARKER_RATE = 8.0  # how much more often a marker occurs in toxic texts
 GRADES_OF_TOXIC = 3
+NOTHING_KNOWN = ""  # the only feature of texts without a known one
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -39,8 +45,31 @@ def word_counts(text: str | None) -> Counter[str]:
     return Counter(WORD.findall((text or "").lower()))
 
 
-def least_texts(sample: int) -> float:
-    return max(2.0, LEAST_SHARE * sample)
+def features(word: str) -> list[str]:
+    """The word and its beginnings, marked by a star."""
+    return [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) > n)]
+
+
+def feature_counts(words: Counter[str]) -> Counter[str]:
+    found: Counter[str] = Counter()
+    for word, times in words.items():
+        for feature in features(word):
+            found[feature] += times
+    return found
+
+
+def telling_features(texts: list[tuple[bool, Counter[str]]]) -> set[str]:
+    """The features that tell toxic texts from clean ones beyond chance."""
+    toxic, clean = (Counter(f for label, counts in texts if label == side for f in counts) for side in (True, False))
+    n_toxic = sum(label for label, _ in texts)
+    n_clean, known = len(texts) - n_toxic, set()
+    for feature, times in toxic.items():
+        if times >= LEAST_TOXIC and n_clean:
+            share = (times + clean[feature]) / len(texts)
+            error = math.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
+            if abs(times / n_toxic - clean[feature] / n_clean) > DISTINCT * error:
+                known.add(feature)
+    return known
 
 
 @dataclass
@@ -52,34 +81,42 @@ class SeverityModel:
         """The expected grade of a text with these word counts; 0 without words."""
         if not counts:
             return 0.0
-        score = sum(self.weights[w] * (1 + math.log(counts[w])) for w in self.weights.keys() & counts.keys())
+        known: Counter[str] = Counter()
+        for word, times in counts.items():
+            for feature in features(word):
+                if feature in self.weights:
+                    known[feature] += times
+        if not known:
+            known[NOTHING_KNOWN] = 1
+        score = sum(self.weights.get(f, 0) * (1 + math.log(times)) for f, times in known.items())
         return float((1 / (1 + np.exp(np.clip(self.thresholds - score, -50, 50)))).sum())
 
 
-def fit(texts: list[tuple[int, Counter[str]]]) -> SeverityModel:
-    """A model from (grade, word counts), by gradient steps on the likelihood."""
-    texts = [(grade, counts) for grade, counts in texts if counts]
-    used = Counter(w for _, counts in texts for w in counts)
-    number = {w: i for i, w in enumerate(sorted(w for w, n in used.items() if n >= least_texts(len(texts))))}
+def fit(texts: list[tuple[int, Counter[str]]], toxic_weight: float = 1.0) -> SeverityModel:
+    """A model from (grade, feature counts), by gradient steps on the likelihood. ``toxic_weight``
+    is how many texts each one above grade 0 stands for, if a clean one stands for one."""
+    number = {f: i for i, f in enumerate(sorted({f for _, counts in texts for f in counts}))}
     top = max((grade for grade, _ in texts), default=0)
     if not number or not top:
         return SeverityModel({}, np.full(max(top, 1), 50.0))
     grade = np.array([g for g, _ in texts])
+    stands_for = np.where(grade > 0, toxic_weight, 1.0)
+    stands_for = (stands_for / stands_for.mean())[:, None]
     owner, word, value = [], [], []
     for i, (_, counts) in enumerate(texts):
-        for w in number.keys() & counts.keys():
+        for f, times in counts.items():
             owner.append(i)
-            word.append(number[w])
-            value.append(1 + math.log(counts[w]))
+            word.append(number[f])
+            value.append(1 + math.log(times))
     owner, word, value = np.array(owner), np.array(word), np.array(value)
     weights, squares = np.zeros(len(number)), np.full(len(number), 1e-8)
     above = (grade[:, None] > np.arange(top)).astype(float)
-    share = np.clip(above.mean(axis=0), 1e-4, 1 - 1e-4)
+    share = np.clip((above * stands_for).mean(axis=0), 1e-4, 1 - 1e-4)
     thresholds, threshold_squares = -np.log(share / (1 - share)), np.full(top, 1e-8)
-    chance = CHANCE * len(texts) ** 0.5  # words with less evidence get no weight
+    chance = CHANCE * len(texts) ** 0.5  # features with less evidence get no weight
     for _ in range(STEPS):
         score = np.bincount(owner, value * weights[word], len(texts))
-        error = above - 1 / (1 + np.exp(np.clip(thresholds - score[:, None], -50, 50)))
+        error = stands_for * (above - 1 / (1 + np.exp(np.clip(thresholds - score[:, None], -50, 50))))
         slope = np.bincount(word, value * error.sum(axis=1)[owner], len(number))
         squares += slope ** 2
         rate = 0.3 / np.sqrt(squares)
@@ -88,38 +125,44 @@ def fit(texts: list[tuple[int, Counter[str]]]) -> SeverityModel:
         slope = -error.sum(axis=0)
         threshold_squares += slope ** 2
         thresholds = np.maximum.accumulate(thresholds + 0.3 * slope / np.sqrt(threshold_squares))
-    return SeverityModel(dict(zip(number, weights.tolist(), strict=True)), thresholds)
+    return SeverityModel({f: w for f, w in zip(number, weights.tolist(), strict=True) if w}, thresholds)
 
 
 def graded(texts: list[tuple[bool, Counter[str]]]) -> list[tuple[int, Counter[str]]]:
-    """Grades for texts that are only labelled toxic or not.
+    """Grades and known features of texts that are only labelled toxic or not.
 
-    Marker words occur much more often in toxic texts than in others. Toxic
-    texts are ranked by their share of marker words and dealt into grades of
+    Markers are known features that occur much more often in toxic texts than in others. Toxic
+    texts are ranked by their share of markers and dealt into grades of
     equal size; clean ones have grade 0.
     """
-    sides = [Counter(w for toxic, counts in texts if toxic == side for w in counts) for side in (False, True)]
+    known = telling_features(texts)
+    sides = [Counter(f for toxic, counts in texts if toxic == side for f in known & counts.keys()) for side in (False, True)]
     sizes = [sum(toxic == side for toxic, _ in texts) + 1 for side in (False, True)]
-    markers = {w for w, n in sides[1].items() if n >= least_texts(len(texts))
-               and (n + 0.5) / sizes[1] >= MARKER_RATE * (sides[0][w] + 0.5) / sizes[0]}
-    shares = [sum(counts[w] for w in markers & counts.keys()) / max(1, sum(counts.values()))
+    markers = {f for f, n in sides[1].items()
+               if (n + 0.5) / sizes[1] >= MARKER_RATE * (sides[0][f] + 0.5) / sizes[0]}
+    shares = [sum(counts[f] for f in markers & counts.keys()) / max(1, sum(counts.values()))
               for toxic, counts in texts if toxic]
     cuts = np.quantile(shares, np.arange(1, GRADES_OF_TOXIC) / GRADES_OF_TOXIC) if shares else []
     rank = iter(1 + np.searchsorted(cuts, shares, side="left"))
-    return [(int(next(rank)) if toxic else 0, counts) for toxic, counts in texts]
+    return [(int(next(rank)) if toxic else 0,
+             Counter({f: counts[f] for f in known & counts.keys()} or {NOTHING_KNOWN: 1})) for toxic, counts in texts]
 
 
 def trained(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
-            toxic: str = "toxic", sample: int = SAMPLE) -> SeverityModel:
+            toxic: str = "toxic", samples: tuple[int, int] = (TOXIC_SAMPLE, CLEAN_SAMPLE)) -> SeverityModel:
     """A model from documents with labels (id, toxic 0 or 1).
 
-    The driver gets the word counts of about ``sample`` labelled documents,
-    chosen by a hash of the id, and never more than twice as many. Copies of a
-    text count once; null labels and texts don't take part.
+    The driver gets the word counts of about as many toxic and clean documents as ``samples``
+    says, chosen by a hash of the id, and never more than twice as many; the thresholds
+    are fitted to the true shares of both. Copies of a text count once; null labels and texts don't take part.
     """
-    labelled = labels.select(F.col(id_column).alias("id"), F.col(toxic).alias("toxic")).dropna()
-    share = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * sample)
+    labelled = labels.select(F.col(id_column).alias("id"), (F.col(toxic) > 0).cast("int").alias("toxic")).dropna()
+    sizes = {r.toxic: r.n for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    rates = {side: min(1.0, most / max(1, sizes.get(side, 0))) for side, most in zip((1, 0), samples, strict=True)}
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 20))
+    sides = [labelled.where((F.col("toxic") == side) & (drawn < rates[side] * (1 << 20))).limit(2 * most)
+             for side, most in zip((1, 0), samples, strict=True)]
+    chosen = sides[0].unionByName(sides[1])
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).dropna().join(F.broadcast(chosen), "id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,9 +172,11 @@ def trained(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text:
                                    pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))],
                                   ["toxic", "words", "counts"])
 
-    rows = texts.select(F.col("toxic").cast("int").alias("toxic"), "text").dropDuplicates(["text"]).mapInArrow(
+    rows = texts.select("toxic", "text").dropDuplicates(["text"]).mapInArrow(
         count, "toxic int, words array<string>, counts array<int>").toArrow().to_pylist()
-    return fit(graded([(r["toxic"] > 0, Counter(dict(zip(r["words"], r["counts"], strict=True)))) for r in rows]))
+    counted = [(r["toxic"] > 0, feature_counts(Counter(dict(zip(r["words"], r["counts"], strict=True)))))
+               for r in rows if r["words"]]
+    return fit(graded(counted), rates[0] / rates[1])
 
 
 def rated(docs: DataFrame, model: SeverityModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:
