@@ -98,7 +98,7 @@ def in_id_blocks(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     known = ids.agg(F.count("*").alias("n"), F.min("at").alias("first")).first()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     every = max(1, known.n // (parts * SAMPLED_IDS))
-    chosen = sorted({row["at"] for row in ids.where(F.pmod(F.xxhash64("at"), F.lit(every)) == 0).collect()})
+    chosen = sorted({row["at"] for row in ids.where(F.pmod(F.xxhash64("at"), F.lit(every)) == 0).distinct().collect()})
     starts = [b for b in chosen[SAMPLED_IDS::SAMPLED_IDS] if b != known.first]
 
     bounds = F.lit(starts) if starts else F.array().cast("array<long>")
@@ -112,7 +112,8 @@ def in_id_blocks(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     placed = (docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(lowest)).alias("at"),
                           F.col(id_column).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
               .select("*", F.inline(places)).repartition("block"))
-    order = Window.partitionBy("block").orderBy("turn", "at", F.xxhash64("text"))
+    # With the id in it, all that is made of these rows needs the same columns, so Spark shuffles the texts once.
+    order = Window.partitionBy("block").orderBy("turn", "at", "id", F.xxhash64("text"))
     return placed.select("block", F.row_number().over(order).alias("place"), "id", "text",
                          F.lead("text").over(order).alias("next_text"), "guest")
 
