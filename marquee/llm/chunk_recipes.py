@@ -1,10 +1,9 @@
 """Exact copies, found by recipes of content-defined chunks.
 
 A text is cut where its own content says so, so the same passage gives the
-same chunks wherever it stands. Each distinct chunk travels through one
-shuffle and is compared byte by byte with those of the same 64-bit hash. A
-hash that stands for one content only is a verified identifier; where two
-contents share a hash, their SHA-256 tells them apart. Documents are then
+same chunks wherever it stands. A chunk's 64-bit hash is checked against the SHA-256 of every
+chunk that has it. A hash that stands for one content only is a verified
+identifier; where two contents share a hash, their SHA-256 tells them apart. Documents are then
 compared by their ordered lists of identifiers, eight bytes a chunk, and the
 texts themselves don't move again.
 
@@ -38,8 +37,9 @@ def chunks(text: Column) -> Column:
 def ambiguous_hashes(texts: DataFrame, text: str) -> list[int]:
     """Chunk hashes that stand for more than one content. A million million
     distinct chunks have about 27,000 of them, so the driver can hold them."""
-    pieces = texts.select(F.explode(chunks(F.col(text))).alias("chunk"))
-    contents = pieces.groupBy(F.xxhash64("chunk").alias("hash"), "chunk").agg(F.count("*").alias("uses"))
+    digests = F.transform(chunks(F.col(text)), lambda c: F.struct(
+        F.xxhash64(c).alias("hash"), F.unhex(F.sha2(c, 256)).alias("content")))
+    contents = texts.select(F.inline(digests)).distinct()
     several = contents.groupBy("hash").agg(F.count("*").alias("contents")).where("contents > 1")
     return [row.hash for row in several.collect()]
 
@@ -63,7 +63,7 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
     this text), ``group_size``, ``kept`` (whether the row has that id) and
     ``text_sha256`` of the text with single spaces. A null text counts as
     empty, and all empty texts are copies of each other. Rows that repeat an
-    id and its text are kept or dropped together. A row with a null id stays
+    id and its text have the same result. A row with a null id stays
     only if none of its copies has an id.
     """
     texts = docs.select(F.col(id_column).alias("id"), one_spaced(F.col(text)).alias("text"))
@@ -81,11 +81,23 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
 
 
 def without_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows that ``copy_groups`` doesn't keep, all
-    columns unchanged. An id alone doesn't tell a row: null ids and repeated
-    ones have several texts, so the text's hash decides with it."""
-    dropped = saved(copy_groups(docs, id_column, text).where("NOT kept")
-                    .select(F.col(id_column).alias("dropped_id"), F.col("text_sha256").alias("dropped_text")).distinct(),
-                    "copies")
-    same_text = F.sha2(one_spaced(docs[text]), 256) == dropped["dropped_text"]
-    return docs.join(dropped, docs[id_column].eqNullSafe(dropped["dropped_id"]) & same_text, "left_anti")
+    """``docs`` with one row of each group of equal texts, all columns
+    unchanged. An id alone doesn't tell a row: null ids and repeated ones have
+    several texts, so the text's hash decides with it. Of rows that repeat
+    the id and the text that ``copy_groups`` keeps, any one stays."""
+    found = saved(copy_groups(docs, id_column, text).select(
+        F.col(id_column).alias("found_id"), F.col("text_sha256").alias("found_text"), "kept"), "copies")
+
+    def among(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        same_text = F.sha2(one_spaced(rows[text]), 256) == keys["found_text"]
+        return rows.join(keys, rows[id_column].eqNullSafe(keys["found_id"]) & same_text, how)
+
+    stay = among(docs, found.where("NOT kept").select("found_id", "found_text").distinct(), "left_anti")
+    repeated = (found.where("kept").groupBy("found_id", "found_text").agg(F.count("*").alias("n"))
+                .where("n > 1").drop("n"))
+    if repeated.isEmpty():
+        return stay
+    digest = "_digest"
+    one_each = (among(stay, repeated, "left_semi").withColumn(digest, F.sha2(one_spaced(F.col(text)), 256))
+                .dropDuplicates([id_column, digest]).drop(digest))
+    return among(stay, repeated, "left_anti").unionByName(one_each)
