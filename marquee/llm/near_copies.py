@@ -115,8 +115,9 @@ def most_different_bits(similar_percent: int) -> int:
 
 
 def described(docs: DataFrame, id_column: str, text: str, words: int) -> DataFrame:
-    """(id, n_shingles, digest of the set, band keys, odd sketch)."""
-    schema = "id long, n_shingles long, digest binary, bands array<long>, sketch binary"
+    """(id, text_hash, n_shingles, digest of the set, band keys, odd sketch)."""
+    id_type = docs.schema[id_column].dataType.simpleString()
+    schema = (f"id {id_type}, text_hash long, n_shingles long, digest binary, bands array<long>, sketch binary")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -130,12 +131,16 @@ def described(docs: DataFrame, id_column: str, text: str, words: int) -> DataFra
                 else:
                     rows.append((0, None, None, None))
             n, digest, bands, sketch = zip(*rows, strict=True) if rows else ((),) * 4
-            yield pa.record_batch([batch["id"], pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
+            yield pa.record_batch([batch["id"], batch["text_hash"], pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
                                    pa.array(bands, pa.list_(pa.int64())), pa.array(sketch, pa.binary())],
-                                  ["id", "n_shingles", "digest", "bands", "sketch"])
+                                  ["id", "text_hash", "n_shingles", "digest", "bands", "sketch"])
 
-    return docs.select(F.col(id_column).cast("long").alias("id"),
-                       F.col(text).alias("text")).mapInArrow(describe, schema)
+    return _identified(docs, id_column, text).mapInArrow(describe, schema)
+
+
+def _identified(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    """(id, text, text_hash): an id may be null or repeated, so the text's hash tells rows apart with it."""
+    return docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
 
 
 def links_in_block(ids: np.ndarray, sides: np.ndarray, sketches: np.ndarray, most: int,
@@ -242,18 +247,18 @@ def similar_sets(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     Two documents are linked if 100 times the size of the sets' intersection
     is at least ``similar_percent`` times that of their union. Returns one row
     per input row: the id, ``n_shingles``, ``component_id`` (the smallest id
-    that links lead to, its own included) and ``kept`` (whether that is its
-    own). Null, empty and blank texts have no shingles and no links; of equal
-    ones each stays. A row with a null id has a null component, is never
-    linked and always kept. Rows that repeat an id share its component.
+    that links lead to, its own included), ``kept`` (whether that is its
+    own) and ``text_hash``. Null, empty and blank texts have no shingles and no links; of equal
+    ones each stays. Every text of a repeated or null id is compared. A null id is
+    no group's smallest unless the group has no other.
     """
     sets = saved(described(docs, id_column, text, words), "shingle-sets")
-    equal = saved(sets.where("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest")
-                  .agg(F.min("id").alias("set_id")), "equal-sets")
-    one_each = saved(sets.join(equal, "digest")
-                     .where("id = set_id").dropDuplicates(["digest"])
-                     .select("id", "n_shingles", "bands", "sketch"),
-                     "distinct-sets")
+    row = F.struct("text_hash", "id")
+    equal = saved(sets.where("digest IS NOT NULL").groupBy("digest")
+                  .agg(F.min("id").alias("least_id"), F.min(row).alias("row"))
+                  .withColumn("set_id", F.monotonically_increasing_id()), "equal-sets")
+    one_each = saved(sets.join(equal, "digest").where(row.eqNullSafe(F.col("row"))).dropDuplicates(["digest"])
+                     .select(F.col("set_id").alias("id"), "n_shingles", "bands", "sketch"), "distinct-sets")
 
     in_bands = one_each.select("id", F.explode("bands").alias("band"))
     shared = in_bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -264,28 +269,36 @@ def similar_sets(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
 
     sizes = (clusters.join(one_each.select("id", "n_shingles"), "id").groupBy("component")
              .agg(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_ITEMS).alias("size")))
-    full_sets = saved(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
-                      .join(clusters, "id").dropDuplicates(["id"])
-                      .select("id", "component", _shingle_array(words)("text").alias("items")), "cluster-sets")
+    wanted = (equal.join(clusters, F.col("set_id") == F.col("id"))
+              .select("set_id", "component", F.col("row.id").alias("row_id"), F.col("row.text_hash").alias("row_hash")))
+    full_sets = saved(_identified(docs, id_column, text)
+                      .join(wanted, (F.col("text_hash") == F.col("row_hash")) & F.col("id").eqNullSafe(F.col("row_id")))
+                      .dropDuplicates(["set_id"])
+                      .select(F.col("set_id").alias("id"), "component", _shingle_array(words)("text").alias("items")),
+                      "cluster-sets")
     compared = (in_blocks(full_sets.join(sizes, "component"), F.ceil("size"))
                 .join(one_each.select("id", "sketch").dropDuplicates(["id"]), "id"))
     groups = _groups(saved(links(compared, "component", most, similar_percent), "links"))
 
-    found = equal.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-        "digest", F.coalesce("component", "set_id").alias("component"))
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return (sets.select("id", "n_shingles", "digest").join(found, "digest", "left")
+    linked = groups.select(F.col("id").alias("set_id"), "component")
+    smallest = (equal.join(linked, "set_id").groupBy("component").agg(F.min("least_id").alias("component_id")))
+    found = (equal.join(linked.join(smallest, "component"), "set_id", "left")
+             .select("digest", F.coalesce("component_id", "least_id").alias("component_id")))
+    component = F.when(F.col("digest").isNull(), F.col("id")).otherwise(F.col("component_id"))
+    return (sets.select("id", "text_hash", "n_shingles", "digest").join(found, "digest", "left")
             .select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
-                    component.eqNullSafe(F.col("id")).alias("kept")))
+                    component.eqNullSafe(F.col("id")).alias("kept"), "text_hash"))
 
 
 def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                         **limits: int) -> DataFrame:
-    """``docs`` with one document of each group of ``similar_sets``, the one
-    with the smallest id; all columns unchanged."""
+    """``docs`` with the documents that ``similar_sets`` keeps: of each group
+    the one with the smallest id; all columns unchanged."""
     dropped = saved(similar_sets(docs, id_column, text, **limits).where("NOT kept")
-                    .select(F.col(id_column).alias("dropped_id")).distinct(), "near-copies")
-    return docs.join(dropped, docs[id_column] == dropped["dropped_id"], "left_anti")
+                    .select(F.col(id_column).alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct(),
+                    "near-copies")
+    return docs.join(dropped, docs[id_column].eqNullSafe(dropped["dropped_id"])
+                     & (F.xxhash64(docs[text]) == dropped["dropped_hash"]), "left_anti")
 
 
 def _groups(pairs: DataFrame) -> DataFrame:
