@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from marquee.llm.storage import saved
 from marquee.operators.components import connected_components
 
-TRACKING = r"[?&](?:utm_[^=&#]*|fbclid|gclid|ref)=[^&#]*"
-TAG = r"(?is)<(?:link|meta|base)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+TRACKING = r"(?<=[?&])(?:utm_[^=&#]*|fbclid|gclid|ref)=[^&#]*(?:&|\z)"
+TAG = r"(?is)<(?:link|meta|base)\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -47,6 +47,7 @@ def path_of(url: Column) -> Column:
 def plain_form(url: Column) -> Column:
     """The URL without fragment, tracking parameters and final slash."""
     kept = F.regexp_replace(F.regexp_replace(url, r"(?s)#.*", ""), TRACKING, "")
+    kept = F.regexp_replace(kept, r"[?&]\z", "")
     return F.regexp_replace(kept, r"(?<=[^/:])/\z", "")
 
 
