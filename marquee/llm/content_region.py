@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 
 SAMPLE_PAGES = 1000
 
-# Comments, raw elements as a whole, and tags with quoted attributes.
+# Comments, raw elements as a whole, and tags. A quote opens a value only after an equals sign.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?>=\s*(?>\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 BLOCKS = frozenset("address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure "
@@ -111,10 +111,11 @@ def counted(page: str) -> Counter[tuple[str, bool]]:
 
 def learned_weights(pages: DataFrame, html_column: str = "html", sample: int = SAMPLE_PAGES) -> dict[str, float]:
     """The weight of each kind of token, from about ``sample`` of the pages
-    with one ``article``. Without such pages words weigh 1, tags -1."""
+    with one ``article``, chosen by a hash of the page. Without such pages words weigh 1, tags -1."""
     marks = F.size(F.regexp_extract_all(F.lower(html_column), F.lit("<article[\\s>]"), F.lit(0)))
     labelled = pages.select(F.col(html_column).alias("html")).where(F.col("html").isNotNull() & (marks == 1))
-    some = labelled.limit(sample)
+    share = min(1.0, sample / max(1, labelled.count()))
+    some = labelled.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < share * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

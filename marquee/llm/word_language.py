@@ -248,8 +248,8 @@ def trained(docs: DataFrame, id_column: str = "doc_id", text: str = "text", lang
     return fit(sorted((r.lang, r.tokens) for r in sample.collect()))
 
 
-def predicted(docs: DataFrame, model: Model, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, ``lang_pred``, ``score``) of every row.
+def tagged(docs: DataFrame, model: Model, text: str = "text", into: str = "language") -> DataFrame:
+    """``docs`` with a struct of ``lang_pred`` and ``score`` for each text.
 
     ``score`` is the share of the text that the predicted language holds. A
     text that is null or has no letter is ``und`` with score 0, and so is
@@ -270,4 +270,10 @@ def predicted(docs: DataFrame, model: Model, id_column: str = "doc_id", text: st
                 [pa.array(names[np.where(score > 0, best, -1)], pa.string()), pa.array(np.minimum(score, 1.0))],
                 ["lang_pred", "score"])
 
-    return docs.select(F.col(id_column), tag(F.col(text)).alias("tag")).select(id_column, "tag.*")
+    return docs.withColumn(into, tag(F.col(text)))
+
+
+def predicted(docs: DataFrame, model: Model, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, ``lang_pred``, ``score``) of every row, as ``tagged`` gives them."""
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    return tagged(rows, model).select(F.col("id").alias(id_column), "language.*")
