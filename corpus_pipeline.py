@@ -9,6 +9,7 @@ repeats a part of one step only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.llm import byte_pair, chunk_recipes, jobs, near_copies, source_mixing, word_language
 from marquee.llm.storage import saved
@@ -21,10 +22,9 @@ LEAST_SHARE = 0.4
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those that no language leads in.
     The model learns from the documents' own language labels."""
-    found = saved(word_language.predicted(docs, word_language.trained(docs)), "languages")
-    rejected = saved(found.where((found.lang_pred == word_language.UNDETERMINED) | (found.score < LEAST_SHARE))
-                     .select(found.doc_id.alias("rejected_id")).distinct(), "rejected")
-    return docs.join(rejected, docs.doc_id == rejected.rejected_id, "left_anti")
+    found = word_language.tagged(docs, word_language.trained(docs), into="_language")
+    known = (F.col("_language.lang_pred") != word_language.UNDETERMINED) & (F.col("_language.score") >= LEAST_SHARE)
+    return found.where(known).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
