@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,12 +28,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.byte_pair import Remembered
+from marquee.llm.storage import in_slices
+
 # Labelled texts to learn from, at most twice as many each.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 4000, 8000
 BEGINNINGS = (3, 5, 7)  # letters
 LEAST_TOXIC = 5  # toxic texts that a known feature occurs in
 DISTINCT = 6.0  # standard errors between its shares
 STEPS = 200
+REMEMBERED = 200_000  # words whose known features a task keeps at hand
 CHANCE = 0.15
 MARKER_RATE = 8.0  # how much more often a marker occurs in toxic texts
 GRADES_OF_TOXIC = 3
@@ -77,15 +81,17 @@ class SeverityModel:
     weights: dict[str, float]
     thresholds: np.ndarray
 
-    def expected(self, counts: Counter[str]) -> float:
+    def known_features(self, word: str) -> list[str]:
+        return [f for f in features(word) if f in self.weights]
+
+    def expected(self, counts: Counter[str], known_features: Callable[[str], list[str]] | None = None) -> float:
         """The expected grade of a text with these word counts; 0 without words."""
         if not counts:
             return 0.0
         known: Counter[str] = Counter()
-        for word, times in counts.items():
-            for feature in features(word):
-                if feature in self.weights:
-                    known[feature] += times
+        for word, features_of_word in zip(counts, map(known_features or self.known_features, counts), strict=True):
+            for feature in features_of_word:
+                known[feature] += counts[word]
         if not known:
             known[NOTHING_KNOWN] = 1
         score = sum(self.weights.get(f, 0) * (1 + math.log(times)) for f, times in known.items())
@@ -186,8 +192,11 @@ def rated(docs: DataFrame, model: SeverityModel, id_column: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def rate(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.expected(word_counts(t.as_py())) for t in texts], pa.float64())
+    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = shared.value
+        known = Remembered(model.known_features, REMEMBERED).__getitem__
+        for texts in in_slices(batches):
+            yield pa.array([model.expected(word_counts(t.as_py()), known) for t in texts], pa.float64())
 
     return (docs.select(F.col(id_column), rate(F.col(text)).alias("severity"))
             .withColumn("toxic", F.col("severity") >= 0.5))
