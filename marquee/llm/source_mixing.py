@@ -82,15 +82,15 @@ def mixed(docs: DataFrame, source: str = "source", id_column: str = "doc_id",
     rates = repetition_rates(docs, source, weights, rows, temperature)
     steps = saved(rates.select(F.col("source").alias("rate_source"),
                                poisson_steps(F.col("rate")).alias("steps")), "poisson-steps")
-    draw = uniform(F.col(id_column), seed=seed)
+    # The documents' columns stay together, so that none can clash with the helpers.
+    together = docs.drop("copy", "position").select(F.struct("*").alias("doc"))
+    doc_id = F.col("doc")[id_column]
     times = F.size(F.filter("steps", lambda step: step <= F.col("draw")))
-    return (docs.drop("copy", "position")
-            .join(steps, F.col(source).eqNullSafe(F.col("rate_source")))
+    return (together.join(steps, F.col("doc")[source].eqNullSafe(F.col("rate_source")))
             .where(F.col("steps").isNotNull())
-            .withColumn("draw", draw)
+            .withColumn("draw", uniform(doc_id, seed=seed))
             .withColumn("copy", F.explode(F.sequence(F.lit(0), times)))
             .where("copy > 0")
-            .withColumn("position", F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col("copy")))
-            .drop("rate_source", "steps", "draw")
+            .select("doc.*", "copy", F.xxhash64(F.lit(seed + 1), doc_id, F.col("copy")).alias("position"))
             .repartition("position")
             .sortWithinPartitions("position"))

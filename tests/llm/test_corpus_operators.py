@@ -264,3 +264,23 @@ def test_findings_of_both_labels_teach_whatever_comes_first(spark):
     assert [r.secret for r in secret_findings.judged(found.where("id IN (5, 2950)"), model).orderBy("id").collect()] == [
         False, True]
     assert model.featureImportances.numNonzeros() > 0
+
+
+def test_mixing_keeps_columns_of_any_name(spark):
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.lit("s").alias("steps"),
+                                   F.lit("d").alias("draw"), F.lit("r").alias("rate_source"), F.lit("x").alias("doc"))
+    mix = source_mixing.mixed(docs)
+    assert mix.columns == [*docs.columns, "copy", "position"]
+    assert mix.select("steps", "draw", "rate_source", "doc").distinct().collect() == [("s", "d", "r", "x")]
+    assert source_mixing.mixed(docs.limit(0)).count() == 0
+
+
+def test_secret_scan_of_one_label_and_short_values(spark):
+    # Passwords made up for the test.
+    rows_ = [(i, f"password = {hashlib.sha256(str(i).encode()).hexdigest()[:24]}", None) for i in range(30)]
+    rows_ += [(99, "secret: k0z", "notes"), (100, None, None), (101, "", "notes")]
+    got = secret_findings.scanned(spark.createDataFrame(rows_, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in got if r.secret} >= set(range(30)) and {r.doc_id for r in got} == {*range(30), 99}
+    assert {r.masked for r in got if r.doc_id == 99} == {"..."}
+    none = spark.createDataFrame([], "doc_id long, text string, source string")
+    assert secret_findings.scanned(none).count() == 0
