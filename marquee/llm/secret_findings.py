@@ -51,6 +51,9 @@ KNOWN_OTHER = (r"\A(?:[A-Za-z0-9._+-]+@[A-Za-z0-9.-]+|[0-9]{1,3}(?:[.][0-9]{1,3}
 DICTIONARY = 400
 TRAINING_FINDINGS = 20_000
 FEATURES = ["length", "changes", "covered", "test_path", "secret_word", "example_word", "digits"]
+# A random key that is called secret, and a word with a number: one finding of
+# each label (the last figure) that every forest starts from.
+PRIOR_FINDINGS = [(32.0, 0.5, 0.0, 0.0, 1.0, 0.0, 0.3, 1.0), (12.0, 0.1, 0.6, 0.0, 0.0, 0.0, 0.2, 0.0)]
 
 
 def candidates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
@@ -102,49 +105,46 @@ def labelled_by_format(found: DataFrame) -> DataFrame:
     return found.withColumn("label", label).where("label IS NOT NULL")
 
 
-def trained(findings: DataFrame, most: int = TRAINING_FINDINGS) -> RandomForestClassificationModel | None:
-    """A forest from described findings with a ``label``. None unless there are
-    findings of both labels.
+def trained(findings: DataFrame, most: int = TRAINING_FINDINGS) -> RandomForestClassificationModel:
+    """A forest from described findings with a ``label``.
 
     It learns from about half of ``most`` findings of each label, chosen by a
-    hash over all of them, and weighs them by the labels' true shares."""
+    hash over all of them, and weighs them by the labels' true shares. The two
+    ``PRIOR_FINDINGS`` join them, so that findings of one label, or none, give a
+    forest too."""
     labelled = saved(findings.select(*FEATURES, "label", F.xxhash64(*findings.columns).alias("hash")), "labelled-findings")
-    sizes = {r.label: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(sizes) < 2:
-        return None
     share = F.lit(1.0)
-    for label, size in sizes.items():
+    for label, size in labelled.groupBy("label").count().collect():
         share = F.when(F.col("label") == label, min(1.0, most / 2 / size)).otherwise(share)
     sample = labelled.withColumn("weight", 1 / share).where(F.pmod("hash", F.lit(1 << 20)) < share * (1 << 20))
+    prior = findings.sparkSession.createDataFrame(PRIOR_FINDINGS, ", ".join(f"{c} double" for c in [*FEATURES, "label"]))
+    sample = sample.drop("hash").unionByName(prior.withColumn("weight", F.lit(1.0)))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample)
     return RandomForestClassifier(numTrees=30, maxDepth=6, seed=1, weightCol="weight").fit(vectors)
 
 
-def judged(found: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
-    """Described candidates with ``probability`` and ``secret``. Without a
-    model, a candidate is a secret if a word next to it says so."""
-    if model is None:
-        scored = found.withColumn("probability", F.col("secret_word"))
-    else:
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)
-        scored = (model.transform(vectors).drop("features", "rawPrediction", "prediction")
-                  .withColumn("probability", vector_to_array("probability")[1]))
-    return scored.withColumn("secret", F.col("probability") >= 0.5)
+def judged(found: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+    """Described candidates with ``probability`` and ``secret``."""
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)
+    return (model.transform(vectors).drop("features", "rawPrediction", "prediction")
+            .withColumn("probability", vector_to_array("probability")[1])
+            .withColumn("secret", F.col("probability") >= 0.5))
 
 
 def scanned(docs: DataFrame, labelled: DataFrame | None = None, id_column: str = "doc_id", text: str = "text",
             path: str = "source") -> DataFrame:
     """Every candidate of ``docs`` with its verdict: (id, ``place`` in the
     text's order, ``masked`` value, ``value_sha256``, ``probability``,
-    ``secret``).
+    ``secret``). Masked values show a quarter of their characters, four at most.
 
     ``labelled`` has findings (value, before, after, path, label); by default
     those of ``docs`` in known formats serve. Null and empty texts have no
     candidates, a null path speaks of nothing, and repeated rows are repeated.
     """
     dictionary = frequent_words(docs, text)
-    found = described(candidates(docs, id_column, text, path), dictionary)
+    found = saved(described(candidates(docs, id_column, text, path), dictionary), "candidates")
     teaching = labelled_by_format(found) if labelled is None else described(labelled, dictionary)
+    shown = F.least(F.lit(4), F.floor(F.length("value") / 4)).cast("int")
     return judged(found, trained(teaching)).select(
-        F.col("id").alias(id_column), "place", F.concat(F.substring("value", 1, 4), F.lit("...")).alias("masked"),
+        F.col("id").alias(id_column), "place", F.concat(F.left("value", shown), F.lit("...")).alias("masked"),
         F.sha2("value", 256).alias("value_sha256"), "probability", "secret")
