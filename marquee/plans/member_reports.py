@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.columns import full_name, is_uuid_v4, run_date_text, strip_whitespace
+from marquee.operators.components import connected_components
 from marquee.session import new_run_dir
 from marquee.sources.tables import read_table
 
@@ -213,6 +214,29 @@ def quarantine_lookup(spark: SparkSession, lookup: DataFrame, out_dir: str) -> D
     return spark.read.parquet(f"{out_dir}/quarantine")
 
 
+def person_lookup(members: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per member id of either table, with the person it belongs to
+    and one UUID for all ids of that person.
+
+    Ids are one person's if members with them share an e-mail address (case and
+    outer white space don't matter) or if they spell the same number, as '7'
+    and ' 007' do, through any number of steps. ``person_id`` is the
+    person's smallest id, ``uuid`` the smallest that the lookup has for any of
+    the ids, in lower case; NULL if it has none.
+    """
+    ids = members.select("id").unionByName(lookup.select("id")).where("id IS NOT NULL").distinct()
+    trimmed = strip_whitespace("id")
+    number = F.when(trimmed.rlike(r"\A[0-9]+\z"), F.regexp_replace(trimmed, r"\A0+(?=[0-9])", ""))
+    # An id that spells no number is linked with itself, so that none is left out.
+    spelled = ids.select("id", F.coalesce(F.concat(F.lit("number "), number), F.concat(F.lit("id "), "id")).alias("key"))
+    email = F.lower(strip_whitespace("email"))
+    written = members.where(email != "").select("id", F.concat(F.lit("email "), email).alias("key"))
+    people = connected_components(spelled.unionByName(written))
+    uuids = (lookup.where("uuid IS NOT NULL").join(people, "id").groupBy("component")
+             .agg(F.min(F.lower("uuid")).alias("uuid")))
+    return people.join(uuids, "component", "left").select("id", F.col("component").alias("person_id"), "uuid")
+
+
 # ---------------------------------------------------------------------------
 # Runners over a warehouse folder.
 
@@ -266,3 +290,7 @@ def member_daily_load_job(spark: SparkSession, base: str) -> DataFrame:
 
 def uuid_format_check_job(spark: SparkSession, base: str) -> DataFrame:
     return quarantine_lookup(spark, _lookup(spark, base), new_run_dir(spark, "lookup-check"))
+
+
+def person_lookup_job(spark: SparkSession, base: str) -> DataFrame:
+    return person_lookup(_members(spark, base), _lookup(spark, base))

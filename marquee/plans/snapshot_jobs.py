@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import int_in_text, row_digest, run_date_int
+from marquee.functions.columns import int_in_text, percent_half_up, row_digest, run_date_int
 from marquee.operators.upsert import (
     UpsertConflictError,
     ensure_no_conflicts,
@@ -39,20 +39,20 @@ SNAPSHOT_KEY = ["show_id", "date_issued"]
 RUN_DATE = dt.date(2024, 1, 1)
 
 
+def normalized_columns() -> list[Column]:
+    """The snapshot layout of raw catalog rows, without the day."""
+    return [F.col("show_id"), F.col("type").alias("media_type"), F.col("title"), F.col("country"),
+            int_in_text("release_year").alias("release_year"),
+            F.col("duration"), F.col("listed_in"), F.col("description"), F.col("rating")]
+
+
 def normalize_catalog(titles: DataFrame, run_date: dt.date) -> DataFrame:
     """The ten-column dated snapshot layout of raw catalog rows; every row kept.
 
     ``release_year`` becomes the integer in its trimmed text or NULL; text
     columns are copied exactly as delivered.
     """
-    return titles.select(
-        run_date_int(run_date).alias("date_issued"),
-        "show_id",
-        F.col("type").alias("media_type"),
-        "title", "country",
-        int_in_text("release_year").alias("release_year"),
-        "duration", "listed_in", "description", "rating",
-    )
+    return titles.select(run_date_int(run_date).alias("date_issued"), *normalized_columns())
 
 
 NORMALIZE_CATALOG_SQL = """
@@ -135,19 +135,30 @@ def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str
     return result
 
 
+def _is_date(day: str) -> bool:
+    try:
+        return bool(dt.datetime.strptime(day, "%Y%m%d"))
+    except ValueError:
+        return False
+
+
 def load_landed_days(spark: SparkSession, root: str, target_path: str,
                      quarantine_path: str) -> list[LoadResult]:
     """Load every delivery below ``root``/.../catalog/yyyy/MM/dd into the
     snapshot table, each under the day of its folder, in date order.
 
-    A file without the expected header is set aside whole and listed, with its
-    header, in ``quarantine_path/files``; source rows that share a key the
+    A file without the expected header, or below a folder that is no calendar
+    date, is set aside whole and listed, with its header and the reason, in
+    ``quarantine_path/files`` before the first load; source rows that share a key the
     target holds go to ``quarantine_path/rows``. A day without a good file
     changes nothing.
     """
     days = delivery_days(spark, root)
-    bad = header_mismatches(spark, root, [p for paths in days.values() for p in paths])
+    undated = [p for day in days if not _is_date(day) for p in days[day]]
+    bad = header_mismatches(spark, root, [p for day in days if _is_date(day) for p in days[day]])
     (bad.withColumn("reason", F.lit("unexpected_header"))
+     .unionByName(spark.createDataFrame([(p, None, "impossible_date") for p in undated],
+                                        "path string, header string, reason string"))
      .write.mode("overwrite").parquet(f"{quarantine_path}/files"))
     aside = {r.path for r in spark.read.parquet(f"{quarantine_path}/files").select("path").collect()}
     results = []
@@ -476,6 +487,101 @@ HAVING show_id IS NULL OR count(*) > 1
 """
 
 
+def catalog_cohorts(snapshots: DataFrame) -> DataFrame:
+    """Of the shows first seen on each snapshot day, how many are present on
+    each later day of the table, and their percentage.
+
+    A show's days are gathered first, at most one per snapshot day; all that
+    follows works on counts per pair of days.
+    """
+    seen = _non_null_show(snapshots)
+    all_days = seen.select(F.collect_set("date_issued")).scalar()
+    of_show = seen.groupBy("show_id").agg(F.collect_set("date_issued").alias("days"))
+    counts = (of_show.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+              .groupBy("first_day", "day").agg(F.count(F.lit(1)).alias("present")))
+    cohorts = counts.groupBy("first_day").agg(F.map_from_entries(F.collect_list(F.struct("day", "present"))).alias("present"))
+    return (cohorts.withColumn("shows", F.col("present")[F.col("first_day")])
+            .withColumn("date_issued", F.explode(all_days)).where("date_issued >= first_day")
+            .withColumn("present", F.coalesce(F.try_element_at("present", F.col("date_issued")), F.lit(0).cast("long")))
+            .select("first_day", "date_issued", "shows", "present",
+                    percent_half_up("present", "shows").alias("percentage")))
+
+
+CATALOG_COHORTS_SQL = """
+WITH days AS (SELECT DISTINCT show_id, date_issued FROM snapshots WHERE show_id IS NOT NULL),
+firsts AS (SELECT show_id, min(date_issued) AS first_day FROM days GROUP BY show_id),
+cohorts AS (SELECT first_day, count(*) AS shows FROM firsts GROUP BY first_day),
+counts AS (SELECT first_day, date_issued, count(*) AS present FROM days JOIN firsts USING (show_id) GROUP BY ALL),
+filled AS (SELECT c.first_day, d.date_issued, c.shows, coalesce(n.present, 0) AS present
+           FROM cohorts c JOIN (SELECT DISTINCT date_issued FROM days) d ON d.date_issued >= c.first_day
+           LEFT JOIN counts n ON n.first_day = c.first_day AND n.date_issued = d.date_issued)
+SELECT first_day, date_issued, shows, present, ((present * 20000 + shows) // (shows * 2)) / 100.0 AS percentage
+FROM filled
+"""
+
+
+DRIFT_COLUMNS = ["media_type", "country", "release_year", "duration", "listed_in", "rating"]
+
+
+def delivery_drift(titles: DataFrame, snapshots: DataFrame, run_date: dt.date,
+                   columns: list[str] = DRIFT_COLUMNS) -> DataFrame:
+    """Before a load: how differently each column's values are distributed in
+    the normalised delivery and in the last snapshot day before it.
+
+    ``drift`` is half the sum of the differences between each value's shares of
+    the two, from 0 (alike) to 1 (no value in common). ``unseen`` is the
+    fraction of delivered rows with a value that the day lacks. NULL is a value.
+    Both are NULL if either side has no rows.
+
+    Rows are counted by value before the shuffle; the differences are exact
+    integers until the last division.
+    """
+    delivery = normalize_catalog(titles, run_date)
+    earlier = snapshots.where(F.col("date_issued") < run_date_int(run_date))
+    base = snapshots.where(F.col("date_issued") == earlier.select(F.max("date_issued")).scalar())
+
+    def values(rows: DataFrame, new: int) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+        return rows.select(F.inline(pairs)).withColumn("new", F.lit(new)).withColumn("old", F.lit(1 - new))
+
+    def size(rows: DataFrame) -> Column:
+        return rows.select(F.count(F.lit(1)).cast("decimal(18,0)")).scalar()
+
+    counts = (values(delivery, 1).unionByName(values(base, 0)).groupBy("column_name", "value")
+              .agg(F.sum("new").cast("decimal(18,0)").alias("new"), F.sum("old").cast("decimal(18,0)").alias("old"))
+              .withColumn("new_rows", size(delivery)).withColumn("old_rows", size(base)))
+    difference = F.abs(F.col("new") * F.col("old_rows") - F.col("old") * F.col("new_rows")).cast("decimal(38,0)")
+    drift = counts.groupBy("column_name").agg(
+        F.sum(difference).cast("double").alias("difference"),
+        F.sum(F.when(F.col("old") == 0, F.col("new")).otherwise(0)).cast("double").alias("unseen"),
+        F.max("new_rows").cast("double").alias("new_rows"), F.max("old_rows").cast("double").alias("old_rows"))
+    both = (F.col("new_rows") > 0) & (F.col("old_rows") > 0)
+    every = snapshots.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return every.join(drift, "column_name", "left").select(
+        "column_name",
+        F.when(both, F.col("difference") / (2 * F.col("new_rows") * F.col("old_rows"))).alias("drift"),
+        F.when(both, F.col("unseen") / F.col("new_rows")).alias("unseen"))
+
+
+SHARES_SQL = """
+  SELECT '{c}' AS column_name, coalesce(a.share, 0) AS a, coalesce(b.share, 0) AS b
+  FROM (SELECT {c} AS v, count(*) / (SELECT count(*) FROM new) AS share FROM new GROUP BY {c}) a
+  FULL JOIN (SELECT {c} AS v, count(*) / (SELECT count(*) FROM old) AS share FROM old GROUP BY {c}) b
+    ON a.v IS NOT DISTINCT FROM b.v"""
+
+DELIVERY_DRIFT_SQL = f"""
+WITH new AS (SELECT type AS media_type, country,
+                    CASE WHEN regexp_full_match(trim(release_year), '[+-]?[0-9]+')
+                         THEN TRY_CAST(trim(release_year) AS INTEGER) END AS release_year,
+                    duration, listed_in, rating FROM titles),
+old AS (SELECT * FROM snapshots
+        WHERE date_issued = (SELECT max(date_issued) FROM snapshots WHERE date_issued < 20240101)),
+shares AS ({" UNION ALL ".join(SHARES_SQL.format(c=c) for c in DRIFT_COLUMNS)})
+SELECT column_name, sum(abs(a - b)) / 2 AS drift, coalesce(sum(a) FILTER (b = 0), 0) AS unseen
+FROM shares GROUP BY column_name
+"""
+
+
 # ---------------------------------------------------------------------------
 # Runners over a warehouse folder.
 
@@ -539,3 +645,11 @@ def snapshot_day_counts_job(spark: SparkSession, base: str) -> DataFrame:
 
 def snapshot_key_audit_job(spark: SparkSession, base: str) -> DataFrame:
     return snapshot_key_audit(_snapshots(spark, base))
+
+
+def catalog_cohorts_job(spark: SparkSession, base: str) -> DataFrame:
+    return catalog_cohorts(_snapshots(spark, base))
+
+
+def delivery_drift_job(spark: SparkSession, base: str) -> DataFrame:
+    return delivery_drift(_titles(spark, base), _snapshots(spark, base), RUN_DATE)

@@ -65,11 +65,13 @@ def test_landed_days_load_in_order(spark, tmp_path):
     csv_file(tmp_path, "in/catalog/2024/01/01/sub/b.CSV", header, f"s1,Movie,first{rest}")
     csv_file(tmp_path, "in/catalog/2024/01/01/_c.csv", header, f"s2,Movie,hidden{rest}")
     csv_file(tmp_path, "in/catalog/2024/01/03/d.csv", header.upper(), f"s3,Movie,odd{rest}")
+    csv_file(tmp_path, "in/catalog/2024/02/30/e.csv", header, f"s4,Movie,no such day{rest}")
     target, aside = new_run_dir(spark, "test-days"), new_run_dir(spark, "test-aside")
     assert main(["load-landed", str(tmp_path / "in"), target, aside]) == 0
     got = read_partitioned(spark, target, SNAPSHOT_COLUMNS).orderBy("date_issued").collect()
     assert [(r.date_issued, r.title) for r in got] == [(20240101, "first"), (20240102, "second")]
-    assert [r.path for r in spark.read.parquet(f"{aside}/files").collect()] == ["catalog/2024/01/03/d.csv"]
+    assert {(r.path, r.reason) for r in spark.read.parquet(f"{aside}/files").collect()} == {
+        ("catalog/2024/01/03/d.csv", "unexpected_header"), ("catalog/2024/02/30/e.csv", "impossible_date")}
 
 
 def test_command_loads_the_day_it_is_given(spark, tmp_path):
