@@ -10,8 +10,8 @@ Features are words and their beginnings, so forms of an insult that the model ne
 count too. The score adds, for each known feature, its weight times 1 + ln of its count, so
 a few insults count in a long text as well. Known are the features that occur in several toxic
 texts and whose share among them differs from that among clean ones by far more than chance; wrong labels
-thus teach nothing. The model is fitted on the driver, on bounded samples of toxic and of
-clean texts, of which it gets the word counts; prediction reads every word of
+thus teach nothing. Tasks find them in bounded samples of toxic and of clean texts. The model is
+fitted on the driver, which gets the counts of known features only; prediction reads every word of
 every text and keeps one Arrow batch in memory.
 """
 
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.byte_pair import Remembered
-from marquee.llm.storage import in_slices
+from marquee.llm.storage import in_slices, saved
 
 # Labelled texts to learn from, at most twice as many each.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 4000, 8000
@@ -62,18 +62,20 @@ def feature_counts(words: Counter[str]) -> Counter[str]:
     return found
 
 
-def telling_features(texts: list[tuple[bool, Counter[str]]]) -> set[str]:
-    """The features that tell toxic texts from clean ones beyond chance."""
-    toxic, clean = (Counter(f for label, counts in texts if label == side for f in counts) for side in (True, False))
-    n_toxic = sum(label for label, _ in texts)
-    n_clean, known = len(texts) - n_toxic, set()
-    for feature, times in toxic.items():
-        if times >= LEAST_TOXIC and n_clean:
-            share = (times + clean[feature]) / len(texts)
-            error = math.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
-            if abs(times / n_toxic - clean[feature] / n_clean) > DISTINCT * error:
-                known.add(feature)
-    return known
+def telling_features(texts: DataFrame) -> set[str]:
+    """The features that tell toxic texts from clean ones beyond chance, of
+    texts (toxic 0 or 1, features)."""
+    sizes = texts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts")).first()
+    n_toxic, n_clean = sizes.toxic or 0, sizes.texts - (sizes.toxic or 0)
+    if not n_toxic or not n_clean:
+        return set()
+    share = (F.col("in_toxic") + F.col("in_clean")) / sizes.texts
+    error = F.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
+    return {r.feature for r in texts.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+            .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
+            .where((F.col("in_toxic") >= LEAST_TOXIC)
+                   & (F.abs(F.col("in_toxic") / n_toxic - F.col("in_clean") / n_clean) > DISTINCT * error))
+            .select("feature").collect()}
 
 
 @dataclass
@@ -134,32 +136,30 @@ def fit(texts: list[tuple[int, Counter[str]]], toxic_weight: float = 1.0) -> Sev
     return SeverityModel({f: w for f, w in zip(number, weights.tolist(), strict=True) if w}, thresholds)
 
 
-def graded(texts: list[tuple[bool, Counter[str]]]) -> list[tuple[int, Counter[str]]]:
+def graded(texts: list[tuple[bool, int, Counter[str]]]) -> list[tuple[int, Counter[str]]]:
     """Grades and known features of texts that are only labelled toxic or not.
+    Each comes with the number of all its features and the counts of the known ones.
 
     Markers are known features that occur much more often in toxic texts than in others. Toxic
     texts are ranked by their share of markers and dealt into grades of
     equal size; clean ones have grade 0.
     """
-    known = telling_features(texts)
-    sides = [Counter(f for toxic, counts in texts if toxic == side for f in known & counts.keys()) for side in (False, True)]
-    sizes = [sum(toxic == side for toxic, _ in texts) + 1 for side in (False, True)]
+    sides = [Counter(f for toxic, _, counts in texts if toxic == side for f in counts) for side in (False, True)]
+    sizes = [sum(toxic == side for toxic, _, _ in texts) + 1 for side in (False, True)]
     markers = {f for f, n in sides[1].items()
                if (n + 0.5) / sizes[1] >= MARKER_RATE * (sides[0][f] + 0.5) / sizes[0]}
-    shares = [sum(counts[f] for f in markers & counts.keys()) / max(1, sum(counts.values()))
-              for toxic, counts in texts if toxic]
+    shares = [sum(counts[f] for f in markers & counts.keys()) / max(1, total) for toxic, total, counts in texts if toxic]
     cuts = np.quantile(shares, np.arange(1, GRADES_OF_TOXIC) / GRADES_OF_TOXIC) if shares else []
     rank = iter(1 + np.searchsorted(cuts, shares, side="left"))
-    return [(int(next(rank)) if toxic else 0,
-             Counter({f: counts[f] for f in known & counts.keys()} or {NOTHING_KNOWN: 1})) for toxic, counts in texts]
+    return [(int(next(rank)) if toxic else 0, counts or Counter({NOTHING_KNOWN: 1})) for toxic, _, counts in texts]
 
 
 def trained(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
             toxic: str = "toxic", samples: tuple[int, int] = (TOXIC_SAMPLE, CLEAN_SAMPLE)) -> SeverityModel:
     """A model from documents with labels (id, toxic 0 or 1).
 
-    The driver gets the word counts of about as many toxic and clean documents as ``samples``
-    says, chosen by a hash of the id, and never more than twice as many; the thresholds
+    It learns from about as many toxic and clean documents as ``samples`` says,
+    chosen by a hash of the id, and never more than twice as many; the thresholds
     are fitted to the true shares of both. Copies of a text count once; null labels and texts don't take part.
     """
     labelled = labels.select(F.col(id_column).alias("id"), (F.col(toxic) > 0).cast("int").alias("toxic")).dropna()
@@ -172,17 +172,28 @@ def trained(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text:
     texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).dropna().join(F.broadcast(chosen), "id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [word_counts(t) for t in batch["text"].to_pylist()]
+        for batch in in_slices(batches):
+            counts = [feature_counts(word_counts(t.as_py())) for t in batch["text"]]
             yield pa.record_batch([batch["toxic"], pa.array([list(c) for c in counts], pa.list_(pa.string())),
                                    pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))],
-                                  ["toxic", "words", "counts"])
-
-    rows = texts.select("toxic", "text").dropDuplicates(["text"]).mapInArrow(
-        count, "toxic int, words array<string>, counts array<int>").toArrow().to_pylist()
-    counted = [(r["toxic"] > 0, feature_counts(Counter(dict(zip(r["words"], r["counts"], strict=True)))))
-               for r in rows if r["words"]]
-    return fit(graded(counted), rates[0] / rates[1])
+                                  ["toxic", "features", "counts"])
+
+    counted = saved(texts.select("toxic", "text").dropDuplicates(["text"]).mapInArrow(
+        count, "toxic int, features array<string>, counts array<int>").where(F.size("features") > 0), "severity-sample")
+    known = telling_features(counted)
+
+    def keep_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            rows = [(sum(c), [(f, n) for f, n in zip(fs, c, strict=True) if f in known])
+                    for fs, c in zip(batch["features"].to_pylist(), batch["counts"].to_pylist(), strict=True)]
+            yield pa.record_batch([batch["toxic"], pa.array([total for total, _ in rows], pa.int64()),
+                                   pa.array([[f for f, _ in found] for _, found in rows], pa.list_(pa.string())),
+                                   pa.array([[n for _, n in found] for _, found in rows], pa.list_(pa.int32()))],
+                                  ["toxic", "total", "features", "counts"])
+
+    rows = counted.mapInArrow(keep_known, "toxic int, total long, features array<string>, counts array<int>").collect()
+    return fit(graded([(r.toxic > 0, r.total, Counter(dict(zip(r.features, r.counts, strict=True)))) for r in rows]),
+               rates[0] / rates[1])
 
 
 def rated(docs: DataFrame, model: SeverityModel, id_column: str = "doc_id", text: str = "text") -> DataFrame:

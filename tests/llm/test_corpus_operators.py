@@ -221,7 +221,7 @@ def test_severity_rises_with_insults():
     def text(insults):  # made-up insults
         return severity.word_counts(" ".join(draw.choices(plain, k=40) + draw.choices(["dolt", "oaf"], k=insults)))
 
-    labelled = [(n > 0, text(n)) for n in [0] * 300 + [1, 3, 9] * 30]
+    labelled = [(n > 0, 40 + n, text(n)) for n in [0] * 300 + [1, 3, 9] * 30]
     model = severity.fit(severity.graded(labelled))
     levels = [model.expected(text(n)) for n in (0, 2, 12)]
     assert levels[0] < 0.5 < levels[1] < levels[2]
