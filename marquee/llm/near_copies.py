@@ -15,6 +15,11 @@
    band. There the sets decide, and again a block reports only the links that
    connect something new. So neither step writes all pairs of a large group.
 
+In both steps each text of a large group first meets one block, and a few hubs
+that all blocks share. Only texts that this leaves outside the group's largest
+part then meet the whole group. So a group of copies costs in proportion to its
+size, and no link between different parts is missed.
+
 A pair of similarity 0.8 shares no band with probability 3 in a million. The
 threshold of the estimate lies four standard deviations below the limit.
 
@@ -40,9 +45,11 @@ SIMILAR_PERCENT = 85
 VALUES = 512
 BANDS, ROWS = 32, 5
 BITS = 1024
-BLOCK = 4096
-# Hashes of full sets on each side of a block, 8 MB.
+# Hashes of full sets on each side of a block, 8 MB. A text counts for at least
+# 256 of them, so that a side has 4,096 texts at most.
 BLOCK_ITEMS = 1 << 20
+LEAST_ITEMS = 256
+HUB_SHARE = 16  # hubs fill about this part of a block
 
 # A-Z to lower case, white space to a space, all other bytes to themselves.
 PLAIN_BYTES = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -180,21 +187,51 @@ def similar_to(items: np.ndarray, ends: np.ndarray, similar_percent: int) -> Cal
     return linked
 
 
-def in_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
-    """The rows of groups that are dealt to ``blocks`` sides each, once for
-    every two sides (``low``, ``high``) that include their own (``side``)."""
-    return (rows.withColumn("blocks", blocks.cast("int"))
-            .withColumn("side", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other"))
-            .drop("blocks", "other"))
-
-
-def links(members: DataFrame, group: str, most: int, similar_percent: int | None = None) -> DataFrame:
-    """(a, b) with a < b: connecting pairs among ``members`` (group, low, high,
+def connecting_links(rows: DataFrame, contents: DataFrame, most: int,
+                     similar_percent: int | None = None) -> DataFrame:
+    """(a, b): links that connect what all pairs within each group connect.
+
+    ``rows`` (group, id, weight) says who meets whom and what share of a block
+    an id takes, ``contents`` has each id's sketch and, with
+    ``similar_percent``, its set (``items``)."""
+    def dealt(parts: str) -> Column:
+        return F.pmod(F.xxhash64("id"), parts).cast("int")
+
+    def every(parts: str) -> Column:
+        return F.sequence(F.lit(0), F.col(parts) - 1)
+
+    def found(blocks: DataFrame) -> DataFrame:
+        met = blocks.select("group", "low", "high", "side", "id").join(contents, "id")
+        return links(met, most, similar_percent).where("a <> b")
+
+    sizes = (rows.groupBy("group")
+             .agg(F.count("*").alias("n"), F.ceil(F.sum("weight") / BLOCK_ITEMS).cast("int").alias("blocks"))
+             .where("n > 1").drop("n"))
+    sized = rows.join(sizes, "group")
+    hub = F.pmod(F.xxhash64("id", F.lit("hub")), F.col("blocks") * HUB_SHARE) == 0
+    near = saved(found(sized.withColumn("low", F.explode(F.when(hub, every("blocks")).otherwise(F.array(dealt("blocks")))))
+                       .withColumn("high", F.col("low")).withColumn("side", F.lit(0))), "links-in-blocks")
+    large = sized.where("blocks > 1")
+    if large.isEmpty():
+        return near
+
+    labelled = saved(large.join(_groups(near), "id", "left").select(
+        "group", "id", "weight", "blocks", F.coalesce("component", "id").alias("label")), "large-groups")
+    parts = (labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight")).groupBy("group")
+             .agg(F.max_by("label", F.struct("weight", "label")).alias("largest"),
+                  F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_ITEMS).cast("int").alias("parts")).where("parts > 0"))
+    apart = labelled.join(parts, "group")
+    whole = apart.withColumn("low", dealt("blocks")).withColumn("high", F.explode(every("parts"))).withColumn("side", F.lit(0))
+    rest = (apart.where("label <> largest").withColumn("low", F.explode(every("blocks")))
+            .withColumn("high", dealt("parts")).withColumn("side", F.lit(1)))
+    return near.unionByName(saved(found(whole.unionByName(rest)), "links-between-blocks"))
+
+
+def links(members: DataFrame, most: int, similar_percent: int | None = None) -> DataFrame:
+    """(a, b) with a <= b: connecting pairs among ``members`` (group, low, high,
     side, id, sketch), of which the first three name a block. With
     ``similar_percent``, their sets (``items``) decide."""
-    blocks = [group, "low", "high"]
+    blocks = ["group", "low", "high"]
     columns = [*blocks, "side", "id", "sketch", *(["items"] if similar_percent else [])]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,25 +297,21 @@ def similar_sets(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     one_each = saved(sets.join(equal, "digest").where(row.eqNullSafe(F.col("row"))).dropDuplicates(["digest"])
                      .select(F.col("set_id").alias("id"), "n_shingles", "bands", "sketch"), "distinct-sets")
 
-    in_bands = one_each.select("id", F.explode("bands").alias("band"))
-    shared = in_bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = (in_blocks(in_bands.join(shared, "band"), F.ceil(F.col("n") / BLOCK))
-               .join(one_each.select("id", "sketch"), "id"))
+    sketches = one_each.select("id", "sketch")
+    in_bands = one_each.select(F.explode("bands").alias("group"), "id", F.lit(LEAST_ITEMS).alias("weight"))
     most = most_different_bits(similar_percent)
-    clusters = saved(_groups(saved(links(members, "band", most), "alike")), "clusters")
+    clusters = saved(_groups(connecting_links(in_bands, sketches, most)), "clusters")
 
-    sizes = (clusters.join(one_each.select("id", "n_shingles"), "id").groupBy("component")
-             .agg(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_ITEMS).alias("size")))
+    in_clusters = (clusters.join(one_each.select("id", "n_shingles"), "id")
+                   .select(F.col("component").alias("group"), "id", F.greatest("n_shingles", F.lit(LEAST_ITEMS)).alias("weight")))
     wanted = (equal.join(clusters, F.col("set_id") == F.col("id"))
-              .select("set_id", "component", F.col("row.id").alias("row_id"), F.col("row.text_hash").alias("row_hash")))
+              .select("set_id", F.col("row.id").alias("row_id"), F.col("row.text_hash").alias("row_hash")))
     full_sets = saved(_identified(docs, id_column, text)
                       .join(wanted, (F.col("text_hash") == F.col("row_hash")) & F.col("id").eqNullSafe(F.col("row_id")))
                       .dropDuplicates(["set_id"])
-                      .select(F.col("set_id").alias("id"), "component", _shingle_array(words)("text").alias("items")),
+                      .select(F.col("set_id").alias("id"), _shingle_array(words)("text").alias("items")),
                       "cluster-sets")
-    compared = (in_blocks(full_sets.join(sizes, "component"), F.ceil("size"))
-                .join(one_each.select("id", "sketch").dropDuplicates(["id"]), "id"))
-    groups = _groups(saved(links(compared, "component", most, similar_percent), "links"))
+    groups = _groups(connecting_links(in_clusters, full_sets.join(sketches, "id"), most, similar_percent))
 
     linked = groups.select(F.col("id").alias("set_id"), "component")
     smallest = (equal.join(linked, "set_id").groupBy("component").agg(F.min("least_id").alias("component_id")))

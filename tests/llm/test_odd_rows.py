@@ -81,3 +81,24 @@ def test_severity_learns_beginnings_in_spite_of_wrong_labels(spark):
     assert sum(right) / len(right) > 0.95
     assert severity.rated(docs.where("false"), model).collect() == []
     assert severity.trained(docs.where("false"), docs.where("false")).weights == {}
+
+
+def test_large_groups_of_near_copies_lose_no_link(spark, monkeypatch):
+    """Blocks of ten texts: a chain in which only neighbours are linked, a group
+    of variants of one text, and texts of their own."""
+    monkeypatch.setattr(near_copies, "BLOCK_ITEMS", 10 * near_copies.LEAST_ITEMS)
+    words, base = prose(1, 700).split(), prose(2, 120).split()
+    texts = [" ".join(words[3 * i:3 * i + 60]) for i in range(90)]
+    texts += [" ".join([*base[:i], f"changed{i}", *base[i + 1:]]) for i in range(60)]
+    texts += [prose(100 + i, 40) for i in range(20)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_copies.similar_sets(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+    assert len(set(group)) < 60
