@@ -92,7 +92,10 @@ class TwoTokenizers:
         if not text:
             return None
         by_words = text[0] != " " and not SPACE_AFTER_SPACE(text)
-        found = list(map(self.word.__getitem__, text.split(" "))) if by_words else [self.encode_whole(text)]
+        words = text.split(" ") if by_words else []
+        if by_words and not words[-1]:  # a space at the text's end stays with the last word
+            words[-2:] = [words[-2] + " "]
+        found = list(map(self.word.__getitem__, words)) if by_words else [self.encode_whole(text)]
         if None in found:
             return None
         a, b = map(b"".join, zip(*found, strict=True))

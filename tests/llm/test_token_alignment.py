@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from marquee.llm import token_alignment
 
 TEXTS = ["The cat's 3 hats, unbelievably", "The cat sat.\nOn  the mat ", None, "", " ", "the <|endoftext|> <s> token",
-         "a ▁ b", "日本語のテキスト és naïve 😀", "x" * 3000, "-=" * 900, " leading", "The cat's 3 hats, unbelievably", "\x00 ﻿"]
+         "a ▁ b", "日本語のテキスト és naïve 😀", "x" * 3000, "-=" * 900, " leading", "The cat's 3 hats, unbelievably", "\x00 ﻿",
+         "The cat sat on the mat ", "mat ", "mat\n "]
 
 
 @pytest.fixture(scope="module")
