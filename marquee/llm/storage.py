@@ -5,22 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from marquee.session import new_run_dir
+from marquee.sources.tables import saved
 
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet under the session's checkpoint folder
-    and read back.
-
-    Later steps don't repeat the work, lost executors cost nothing, and Spark
-    knows the size of what it reads: a join broadcasts it only if it is below
-    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["in_slices", "saved"]
 
 
 def in_slices(batches: Iterator[pa.Array | pa.RecordBatch],

@@ -1,15 +1,14 @@
-"""Connected components of an id - key graph, by iterated minimum labels.
+"""Connected components of an id - key graph, by contraction.
 
-Two ids are linked when they share a key. Each round gives every key the
-smallest label among its ids, then every id the smallest label among its
-keys; labels start as the ids themselves, so at convergence each id carries
-the smallest id of its component. A label is itself an id of the same
-component, so each round also lets an id take its label's label (pointer
-jumping), which shortens long chains in a logarithmic number of rounds
-rather than one round per link. The steps are hash aggregations combined
-map-side, so a key shared by a large share of the ids costs one partial row
-per task. Labels are checkpointed each round to keep the plan short, and a
-round ends with one count of the ids whose label changed.
+Two ids are linked when they share a key. Every key first links its ids to the
+smallest of them, which leaves ids that share no key out of all further work.
+Then each id is replaced by the first, in the order of a hash, of itself and the ids it is
+linked to. That keeps linked ids linked and merges a constant share of
+them, so the links shrink from round to round until none is left, and all rounds together
+move about as much as the first. Going back over the rounds gives every id the
+one its component ended in. The steps are hash aggregations combined
+map-side, so an id or key with very many links costs one partial row per
+task. Each round's results are saved to keep the plan short.
 """
 
 from __future__ import annotations
@@ -17,28 +16,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.session import shared_root
+from marquee.sources.tables import saved
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component) for every id of ``edges`` (id, key); the component is
     the smallest id reachable through shared keys. Rows with a null id or key
     link nothing and are left out."""
-    shared_root(edges.sparkSession)
-    edges = edges.select("id", "key").dropna().distinct().checkpoint()
-    labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    while True:
-        key_min = (edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label")))
-        hop = (edges.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("new"))
-               .join(labels, "id")
-               .select("id", "label", F.least("label", "new").alias("hop")))
-        parent = labels.select(F.col("id").alias("hop"), F.col("label").alias("hop_label"))
-        fresh = (hop.join(parent, "hop", "left")
-                 .select("id", F.least("hop", F.coalesce("hop_label", "hop")).alias("next"), "label")
-                 .select("id", F.col("next").alias("label"),
-                         (F.col("next") < F.col("label")).alias("changed"))
-                 .checkpoint())
-        changed = fresh.where("changed").count()
-        labels = fresh.select("id", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    edges = saved(edges.select("id", "key").dropna(), "component-edges")
+    shared = edges.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
+    links = saved(edges.join(shared, "key").where("id <> b").select(F.col("id").alias("a"), "b").distinct(), "links")
+    rounds = []
+    while not links.isEmpty():
+        either = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = F.least(F.min(F.struct(F.xxhash64("b"), F.col("b").alias("id"))),
+                        F.struct(F.xxhash64("a"), F.col("a").alias("id")))
+        rounds.append(saved(either.groupBy("a").agg(first.alias("first")).select(F.col("a").alias("id"), "first.id")
+                            .toDF("id", "root"), "roots"))
+        a, b = rounds[-1].toDF("a", "root_a"), rounds[-1].toDF("b", "root_b")
+        links = saved(links.join(a, "a").join(b, "b").where("root_a <> root_b")
+                      .select(F.least("root_a", "root_b").alias("a"), F.greatest("root_a", "root_b").alias("b"))
+                      .distinct(), "links")
+    ids = edges.select("id").distinct()
+    if not rounds:
+        return ids.withColumn("component", F.col("id"))
+    ends = rounds.pop()
+    while rounds:
+        ends = saved(rounds.pop().join(ends.toDF("root", "end"), "root", "left")
+                     .select("id", F.coalesce("end", "root").alias("root")), "roots")
+    smallest = ends.groupBy("root").agg(F.min("id").alias("component"))
+    return (ids.join(ends.join(smallest, "root").select("id", "component"), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
