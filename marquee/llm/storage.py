@@ -1,14 +1,15 @@
-"""Results of a step in the shared folder, and Arrow batches in small parts."""
+"""Results of a step in the shared folder, and helpers for Arrow batches."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
 from marquee.sources.tables import saved
 
-__all__ = ["in_slices", "saved"]
+__all__ = ["in_slices", "joined", "saved"]
 
 
 def in_slices(batches: Iterator[pa.Array | pa.RecordBatch],
@@ -18,3 +19,10 @@ def in_slices(batches: Iterator[pa.Array | pa.RecordBatch],
     for batch in batches:
         for at in range(0, max(1, len(batch)), rows):
             yield batch.slice(at, rows)
+
+
+def joined(parts: pa.BinaryArray, places: np.ndarray) -> bytes:
+    """The parts at these places as one byte string. A place outside the parts
+    fails."""
+    _, ends, content = parts.take(pa.array(places)).buffers()
+    return content.to_pybytes()[:np.frombuffer(ends, np.int32)[len(places)]] if len(places) else b""

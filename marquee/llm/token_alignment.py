@@ -21,8 +21,6 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
-import re
-from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,17 +33,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.byte_pair import SPLIT_PATTERN, Remembered
-from marquee.llm.storage import in_slices, saved
+from marquee.llm.byte_pair import SPLIT_PATTERN
+from marquee.llm.storage import in_slices, joined, saved
 
-REMEMBERED = 300_000
 # Groups with more links than this are counted by distinct ids.
 LARGE_GROUP = 4096
 # Pairs of a block, summed over its documents.
 BLOCK_PAIRS = 1 << 20
 
-SPACE_AFTER_SPACE = re.compile(r"\s ").search
-
 
 def byte_letters() -> dict[str, int]:
     """The characters that stand for bytes in a byte-level vocabulary: printable
@@ -59,9 +54,8 @@ class TwoTokenizers:
     """A byte-level BPE vocabulary (A) and a piece model that adds a leading
     space (B), each with the bytes of its tokens.
 
-    In a text whose words are parted by single spaces, no token of either
-    spans the place before a space. So the ids of each word with its space are
-    remembered, in a table of bounded size; other texts are encoded whole.
+    Texts are encoded whole: both libraries take less time for a text than for
+    the words of it that a table of known words would lack.
     """
 
     def __init__(self, tokenizer_json: str, piece_model: bytes):
@@ -70,36 +64,24 @@ class TwoTokenizers:
                  if letters.keys() >= set(token)}
         self.a = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, special_tokens={}, mergeable_ranks=ranks)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        a_bytes = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
-            self.a_bytes[rank] = token
-        self.b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
-                        else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(len(self.b))]
-        self.a_lengths = np.array([len(t) for t in self.a_bytes])
-        self.b_lengths = np.array([len(t) for t in self.b_bytes])
-        self.word = Remembered(self.encode_whole, REMEMBERED)
-
-    def encode_whole(self, text: str) -> tuple[bytes, bytes] | None:
-        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text, num_threads=1)
-        whole = b" " + text.encode()
-        if any(b"".join(map(t.__getitem__, ids)) != whole for t, ids in ((self.a_bytes, a), (self.b_bytes, b))):
-            return None
-        return array("i", a).tobytes(), array("i", b).tobytes()
+            a_bytes[rank] = token
+        b_bytes = [bytes([int(self.b.id_to_piece(i)[3:5], 16)]) if self.b.is_byte(i)
+                   else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(len(self.b))]
+        self.a_bytes, self.b_bytes = pa.array(a_bytes, pa.binary()), pa.array(b_bytes, pa.binary())
+        self.a_lengths = np.array([len(t) for t in a_bytes])
+        self.b_lengths = np.array([len(t) for t in b_bytes])
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """The ids of a space and the text by both, or None where there are
         none or the tokens don't give these bytes back."""
         if not text:
             return None
-        by_words = text[0] != " " and not SPACE_AFTER_SPACE(text)
-        words = text.split(" ") if by_words else []
-        if by_words and not words[-1]:  # a space at the text's end stays with the last word
-            words[-2:] = [words[-2] + " "]
-        found = list(map(self.word.__getitem__, words)) if by_words else [self.encode_whole(text)]
-        if None in found:
-            return None
-        a, b = map(b"".join, zip(*found, strict=True))
-        return np.frombuffer(a, np.int32), np.frombuffer(b, np.int32)
+        a = np.array(self.a.encode_ordinary(" " + text), np.int32)
+        b = np.array(self.b.encode(text, num_threads=1), np.int32)
+        whole = b" " + text.encode()
+        return (a, b) if joined(self.a_bytes, a) == whole == joined(self.b_bytes, b) else None
 
 
 @functools.lru_cache(maxsize=2)
@@ -114,10 +96,12 @@ def common_ends(short: list[int], long: list[int]) -> tuple[list[int], list[int]
     in_short, in_long, at = [], [], 0
     for rank, end in enumerate(short):
         if long[at] < end:
-            step = 1
-            while at + step < len(long) and long[at + step] < end:
-                step *= 2
-            at = bisect_left(long, end, at + step // 2 + 1, min(at + step, len(long) - 1))
+            at += 1
+            if long[at] < end:  # mostly, the next one is far enough
+                step = 1
+                while at + step < len(long) and long[at + step] < end:
+                    step *= 2
+                at = bisect_left(long, end, at + step // 2 + 1, min(at + step, len(long) - 1))
         if long[at] == end:
             in_short.append(rank)
             in_long.append(at)
@@ -162,19 +146,20 @@ class Alignment:
         width = (self.b_to - self.b_from)[group]
         a, b = self.a.astype(np.int64), self.b.astype(np.int64)
         found = [(a[self.a_from[group] + nth // width] << 32) + b[self.b_from[group] + nth % width]]
+        if not len(large):
+            return np.unique(found[0], return_counts=True)
         links = [np.ones(len(group), np.int64)]
         for g in large:
             a_ids, a_times = np.unique(a[self.a_from[g]:self.a_to[g]], return_counts=True)
             b_ids, b_times = np.unique(b[self.b_from[g]:self.b_to[g]], return_counts=True)
             found.append(((a_ids[:, None] << 32) + b_ids).ravel())
             links.append((a_times[:, None] * b_times).ravel())
-        distinct, place, times = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-        if len(large):
-            times = np.zeros(len(distinct), np.int64)
-            np.add.at(times, place, np.concatenate(links))
+        distinct, place = np.unique(np.concatenate(found), return_inverse=True)
+        times = np.zeros(len(distinct), np.int64)
+        np.add.at(times, place, np.concatenate(links))
         return distinct, times
 
-    def text(self, written: list[bytes], a_kinds: int, b_kinds: int) -> bytes:
+    def text(self, written: pa.BinaryArray, a_kinds: int, b_kinds: int) -> bytes:
         """The groups as ``a1,a2|b1;a3|b2,b3``. ``written`` is ``written_ids``."""
         order = np.empty(len(self.a) + len(self.b), np.int64)
         a_code, b_code = self.a.astype(np.int64), self.b + np.int64(2 * a_kinds)
@@ -182,13 +167,13 @@ class Alignment:
         b_code[self.b_to - 1] += b_kinds
         order[np.arange(len(self.a)) + np.repeat(self.b_from, self.a_to - self.a_from)] = a_code
         order[np.arange(len(self.b)) + np.repeat(self.a_to, self.b_to - self.b_from)] = b_code
-        return b"".join(map(written.__getitem__, order.tolist()))[:-1]
+        return joined(written, order)[:-1]
 
 
-def written_ids(a_kinds: int, b_kinds: int) -> list[bytes]:
+def written_ids(a_kinds: int, b_kinds: int) -> pa.BinaryArray:
     """Every A id with a comma, with a bar, every B id with a comma, with a semicolon."""
-    return [b"%d%c" % (i, sign) for kinds, signs in ((a_kinds, b",|"), (b_kinds, b",;"))
-            for sign in signs for i in range(kinds)]
+    return pa.array([b"%d%c" % (i, sign) for kinds, signs in ((a_kinds, b",|"), (b_kinds, b",;"))
+                     for sign in signs for i in range(kinds)], pa.binary())
 
 
 def aligned(docs: DataFrame, tokenizer_json: str, piece_model: bytes,

@@ -80,6 +80,14 @@ def test_groups_slice_both_id_lists(spark, vocabularies):
                 ] == plain_groups(TEXTS[row.doc_id], vocabularies)
 
 
+def test_a_text_is_encoded_in_one_call(vocabularies, monkeypatch):
+    both, calls = token_alignment.TwoTokenizers(*vocabularies), []
+    encode = both.b.encode
+    monkeypatch.setattr(both.b, "encode", lambda text, **how: calls.append(text) or encode(text, **how))
+    assert both.encode("many words that no earlier text had")
+    assert calls == ["many words that no earlier text had"]
+
+
 def test_galloping_finds_all_common_ends():
     draw = np.random.default_rng(5)
     for size in (1, 3, 50, 400):
