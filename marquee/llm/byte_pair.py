@@ -33,7 +33,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.storage import in_slices
+from marquee.llm.storage import in_slices, joined
 
 # Pieces that are encoded separately: contractions, words, numbers, other
 # characters and white space.
@@ -72,7 +72,7 @@ class Vocabulary:
                 self.automaton.add_word(token, rank)
         self.automaton.make_automaton()
         self.lengths = [len(t) for t in self.tokens]
-        self.token_bytes = [t.encode("latin-1") for t in self.tokens]
+        self.token_bytes = pa.array([t.encode("latin-1") for t in self.tokens], pa.binary())
         self._compatible: dict[int, bool] = {}
 
     def merge(self, piece: str) -> list[int]:
@@ -221,10 +221,9 @@ def decoder(spark: SparkSession, rank_file: bytes):
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = text_encoder(shared.value).vocabulary.token_bytes.__getitem__
+        tokens = text_encoder(shared.value).vocabulary.token_bytes
         for ids in in_slices(batches):
-            yield pa.array([None if i is None else b"".join(map(token, i)) for i in ids.to_pylist()],
-                           pa.binary())
+            yield pa.array([joined(tokens, i.values.to_numpy()) if i.is_valid else None for i in ids], pa.binary())
 
     return decode
 

@@ -68,6 +68,15 @@ def test_tokens_equal_the_library_and_decode_to_the_text(docs, texts):
         assert list(memoryview(encoder.encode(text)).cast("i")) == library.encode_ordinary(text)
 
 
+def test_ids_decode_by_rank_or_fail(spark):
+    decode = byte_pair.decoder(spark, b"YQ== 0\nYg== 1\nYWI= 3\n")
+    ids = spark.createDataFrame([([3, 0, 1],), ([],), (None,)], "ids array<int>")
+    assert [r[0] for r in ids.select(decode("ids")).collect()] == [b"abab", b"", None]
+    for wrong in (-1, 4):
+        with pytest.raises(Exception, match="out of bounds"):
+            spark.createDataFrame([([0, wrong],)], "ids array<int>").select(decode("ids")).collect()
+
+
 def test_exact_copies(docs, texts):
     plain = {i: re.sub("[\x20\x09-\x0D]+", " ", t or "") for i, t in texts.items()}
     got = rows(chunk_recipes.copy_groups(docs))
