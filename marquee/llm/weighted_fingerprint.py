op10_weighted_fingerprint: count phrases in the text's own row

Symptom: Computing fingerprints spilled to disk, 317 MB for 0.51 GB of documents and 39 MB for 0.10 GB.
Evidence: One stage made all the spill. Its tasks kept every phrase of their texts, then 32 rows for each text, in aggregation tables, up to 1294 MB in a task. The phrase pattern also ran twice over each text.
Fix: Equal phrases are counted in a sorted array of the text's own row, and the smallest pick of each sample is a column of one aggregate by text. The pattern also covers blank texts, so it runs once.
Effect: at 0.6 GB of input CPU 1048 -> 587 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 75 -> 36 s, peak JVM execution memory of a task 2016 -> 208 MB; at 6 GB of input CPU 7565 -> 4471 s, shuffle 8.37 -> 8.37 GB, spill 7.58 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 136 -> 68 s, peak JVM execution memory of a task 2748 -> 350 MB; with hot keys, at 0.6 GB of input CPU 475 -> 310 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 1077 -> 141 MB.

@@ -13,8 +13,9 @@ samples estimates it.
 Phrases end where their own content says so, hence an edit changes the phrases
 around it only.
 
-Only Spark's own functions are used. Phrases are counted and sampled in the
-partition that holds the text; no shuffle moves them.
+Only Spark's own functions are used. Phrases are counted in the text's own row
+and sampled in the partition that holds it; no shuffle moves them, and a task
+keeps the picks of its texts, not their phrases.
 """
 
 from __future__ import annotations
@@ -26,14 +27,14 @@ SAMPLES = 32
 SAMPLED_IDS = 20  # ids that the driver gets for each block of documents
 
 # Up to eight words, ending at the first one that ends in s, t or punctuation.
+# In a blank text, the empty string at its start.
 WORD, SPACE = r"[^\x20\x09-\x0D]++", r"[\x20\x09-\x0D]++"
-PHRASE = rf"{WORD}(?:{SPACE}{WORD}){{0,7}}?(?<=[st.,;:!?])|{WORD}(?:{SPACE}{WORD}){{0,7}}"
+PHRASE = rf"{WORD}(?:{SPACE}{WORD}){{0,7}}?(?<=[st.,;:!?])|{WORD}(?:{SPACE}{WORD}){{0,7}}|\A(?=(?:{SPACE})?\z)"
 
 
 def phrases(text: Column) -> Column:
     """The text's phrases in lower case. A blank text has one empty phrase."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(PHRASE), F.lit(0))
-    return F.when(F.size(found) > 0, found).otherwise(F.array(F.lit("")))
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(PHRASE), F.lit(0))
 
 
 def fraction(bits: Column, from_bit: int) -> Column:
@@ -61,15 +62,20 @@ def signatures(texts: DataFrame, keys: list[str], text: str, samples: int = SAMP
     """(keys, ``signature``): the picks of each text, an array of 24-bit
     numbers. The keys tell the rows of ``texts`` apart. If ``texts`` is
     partitioned by some of them, nothing is shuffled."""
-    counted = (texts.select(*keys, F.explode(phrases(F.col(text))).alias("phrase"))
-               .select(*keys, F.xxhash64("phrase").alias("phrase"), F.length("phrase").alias("size"))
-               .groupBy(*keys, "phrase").agg(F.sum("size").alias("size")))
-    picked = (counted.select(*keys, "phrase", F.ln(F.greatest("size", F.lit(1)).cast("double")).alias("weight"),
-                             F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("sample"))
-              .groupBy(*keys, "sample").agg(F.min(pick(F.col("phrase"), F.col("weight"), F.col("sample"))).alias("pick")))
-    in_order = F.array_sort(F.collect_list(F.struct("sample", "pick")))
-    return picked.groupBy(*keys).agg(F.transform(
-        in_order, lambda x: x["pick"].bitwiseAND(F.lit((1 << 24) - 1)).cast("int")).alias("signature"))
+    # Equal phrases stand next to each other in the sorted array: a run's length is their number.
+    hashed = texts.select(*keys, F.sort_array(F.transform(phrases(F.col(text)), lambda p: F.struct(
+        F.xxhash64(p).alias("phrase"), F.length(p).alias("size")))).alias("found"))
+    runs = hashed.select("*", F.expr(
+        "filter(transform(found, (p, i) -> IF(i > 0 AND p.phrase = get(found, i - 1).phrase, NULL, i)),"
+        " i -> i IS NOT NULL)").alias("starts"))
+    counted = runs.select(*keys, F.expr(
+        "inline(transform(starts, (at, i) -> struct(found[at].phrase AS phrase,"
+        " found[at].size * (coalesce(get(starts, i + 1), size(found)) - at) AS size)))"))
+    weighted = counted.select(*keys, "phrase", F.ln(F.greatest("size", F.lit(1)).cast("double")).alias("weight"))
+    # One column for each sample: a text's picks are one row of fixed width, updated in place.
+    picks = [F.min(pick(F.col("phrase"), F.col("weight"), F.lit(k))) for k in range(samples)]
+    return weighted.groupBy(*keys).agg(F.array(
+        *(p.bitwiseAND(F.lit((1 << 24) - 1)).cast("int") for p in picks)).alias("signature"))
 
 
 def as_text(signature: Column) -> Column:

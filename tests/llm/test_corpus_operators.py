@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,6 +143,26 @@ def test_fingerprints(docs, texts):
     assert got[1].near_next > 0.6 and got[9].near_next == 0
 
 
+def test_signatures_weigh_phrases_by_all_their_characters(spark, docs, texts):
+    some = docs.unionByName(spark.createDataFrame([(20, "so it is. so  it is. So it is. no", "aa", "s", "r", 1)], SCHEMA))
+    signed = weighted_fingerprint.signatures(some, ["doc_id"], "text", samples=8)
+    word, space = r"[^ \t-\r]+", r"[ \t-\r]+"
+    phrase = rf"{word}(?:{space}{word}){{0,7}}?(?<=[st.,;:!?])(?![^ \t-\r])|{word}(?:{space}{word}){{0,7}}"
+    weights = [(i, p, n * len(p)) for i, t in {**texts, 20: "so it is. so  it is. So it is. no"}.items()
+               for p, n in Counter(re.findall(phrase, (t or "").lower()) or [""]).items()]
+    plain = (spark.createDataFrame(weights, "doc_id long, phrase string, size long").crossJoin(spark.range(8).selectExpr("int(id) AS k"))
+             .groupBy("doc_id", "k").agg(F.min(weighted_fingerprint.pick(
+                 F.xxhash64("phrase"), F.ln(F.greatest("size", F.lit(1)).cast("double")), F.col("k"))).alias("pick")))
+    expected = {(r.doc_id, r.k): r.pick % (1 << 24) for r in plain.collect()}
+    assert {(i, k): p for i, r in rows(signed).items() for k, p in enumerate(r.signature)} == expected
+
+
+def test_signatures_keep_no_phrases_in_a_task(docs):
+    """Every aggregate has one row for each text."""
+    plan = weighted_fingerprint.signatures(docs, ["doc_id"], "text")._jdf.queryExecution().executedPlan().toString()
+    assert {re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Aggregate\(keys=\[(.*?)\]", plan)} == {"doc_id"}
+
+
 def test_language_of_switching_texts():
     draw = random.Random(3)
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["schu", "wer", "ung"]}
