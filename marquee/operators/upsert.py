@@ -33,6 +33,7 @@ class UpsertConflictError(RuntimeError):
 class UpsertPlan:
     merged: DataFrame
     conflicts: DataFrame
+    decided: DataFrame  # the rows of both, told apart by set_aside, for callers that write both in one pass
 
 
 def _all_present(keys: list[str]) -> Column:
@@ -73,8 +74,12 @@ def plan_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> Upsert
               .when(F.col("target_rows") == 0, 1)
               .when(F.col("source_rows") == 1, F.col("target_rows")).otherwise(0)).cast("int")
     merged = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*columns)
-    conflicts = rows.where((F.col("_new") == 1) & conflict).select(*columns, "target_rows", "source_rows")
-    return UpsertPlan(merged=merged, conflicts=conflicts)
+    set_aside = (F.col("_new") == 1) & conflict
+    conflicts = rows.where(set_aside).select(*columns, "target_rows", "source_rows")
+    decided = (rows.withColumn("set_aside", set_aside)
+               .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.when(set_aside, 1).otherwise(copies))))
+               .select(*columns, "target_rows", "source_rows", "set_aside"))
+    return UpsertPlan(merged=merged, conflicts=conflicts, decided=decided)
 
 
 def keyed_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:

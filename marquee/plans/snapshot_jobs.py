@@ -26,6 +26,7 @@ from marquee.sinks.partitioned import (
     finish_interrupted_swaps,
     finished_swaps,
     read_partitioned,
+    remove_own_folder,
     replace_partitions,
     table_exists,
 )
@@ -125,13 +126,19 @@ def load_snapshot_day(spark: SparkSession, delivery: DataFrame, target_path: str
     plan = plan_upsert(current, source, SNAPSHOT_KEY)
     if quarantine_path is None:
         ensure_no_conflicts(plan, SNAPSHOT_KEY)
-    else:
-        set_aside = plan.conflicts.withColumn("reason", F.lit("several_source_rows_for_target_key"))
-        (set_aside.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date_issued").parquet(quarantine_path))
-        # A clean delivery writes no file, so the schema is given.
-        result.quarantined = spark.read.schema(set_aside.schema).parquet(quarantine_path)
-    replace_partitions(spark, plan.merged, target_path, "date_issued")
+        replace_partitions(spark, plan.merged, target_path, "date_issued")
+        return result
+    # One pass over the delivery stages the merged rows and those set aside, in a folder each.
+    staged = new_run_dir(spark, "merge-staging")
+    plan.decided.write.partitionBy("set_aside", "date_issued").parquet(staged)
+    set_aside = (spark.read.schema(plan.decided.schema).parquet(staged).where("set_aside").select(plan.conflicts.columns)
+                 .withColumn("reason", F.lit("several_source_rows_for_target_key")))
+    (set_aside.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date_issued").parquet(quarantine_path))
+    # A clean delivery writes no file, so the schema is given.
+    result.quarantined = spark.read.schema(set_aside.schema).parquet(quarantine_path)
+    replace_partitions(spark, plan.merged, target_path, "date_issued", staged=f"{staged}/set_aside=false")
+    remove_own_folder(staged)
     return result
 
 

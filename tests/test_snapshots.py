@@ -256,6 +256,36 @@ def test_swap_that_stopped_half_way_is_finished_by_the_next_load(spark, monkeypa
     assert partitioned.finish_interrupted_swaps(spark, target) == 0
 
 
+def test_quarantine_load_reads_the_delivery_once_and_can_be_finished(spark, monkeypatch):
+    from marquee.sinks import partitioned
+
+    target, aside, day = new_run_dir(spark, "test-target"), new_run_dir(spark, "test-aside"), dt.date(2024, 1, 1)
+    sj.load_snapshot_day(spark, _catalog(spark, [("s1", "old"), ("s2", "old"), (None, "old")]), target, day)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    delivery = _catalog(spark, [("s1", "x"), ("s1", "y"), ("s2", "new"), ("s3", "z"), ("s3", "z"), (None, "new")])
+    delivery = delivery.mapInArrow(counted, delivery.schema)
+    after = ["new", "new", "old", "old", "z", "z"]
+    with monkeypatch.context() as patched:
+        patched.setattr(partitioned, "_swap_in", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            sj.load_snapshot_day(spark, delivery, target, day, quarantine_path=aside)
+    assert read.value == 6
+    set_aside = spark.read.parquet(aside).select("show_id", "title", "target_rows", "source_rows", "reason")
+    reason = "several_source_rows_for_target_key"
+    assert {tuple(r) for r in set_aside.collect()} == {("s1", "x", 1, 2, reason), ("s1", "y", 1, 2, reason)}
+    assert {r.title for r in read_partitioned(spark, target, SNAPSHOT_COLUMNS).collect()} == {"old"}
+    assert partitioned.finish_interrupted_swaps(spark, target) == 1
+    assert sorted(r.title for r in read_partitioned(spark, target, SNAPSHOT_COLUMNS).collect()) == after
+    assert all(set(spark.read.parquet(f).columns) == set(SNAPSHOT_COLUMNS) - {"date_issued"}
+               for f in spark.read.parquet(target).inputFiles())
+
+
 def test_upsert_reads_each_side_once(spark, data_root):
     plan = sj.keyed_upsert_job(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 2
